@@ -17,13 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1 << 20
+
+
+def _all_set(keys: Sequence[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
 DEFAULT_MAX_HOT = 10_000
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], min_rows: int, max_hot: int = DEFAULT_MAX_HOT) -> list[tuple]:
     """Keys with at least ``min_rows`` facts, the heaviest first, at most ``max_hot``."""
     counts = (
-        facts.filter(F.greatest(*[F.col(k).isNotNull() for k in keys]))
+        facts.filter(_all_set(keys))
         .groupBy(*keys)
         .count()
         .filter(F.col("count") >= min_rows)

@@ -258,10 +258,10 @@ def masked_write(t: DataFrame, changes: DataFrame, spec: TableSpec, order: str =
     op = F.col("_op")
     live = changes.filter(op.isin(0, 1) & _all_set(kc))
     per_key = live.groupBy(*kc).agg(
-        F.min(F.when(op == 0, F.struct(F.col(order).alias("p"), *[F.col(c).cast(sch[c].dataType) for c in ins]))).alias(
+        F.min(F.when(op == 0, F.struct(F.col(order).alias("p"), *[F.col(c).cast(sch[c].dataType).alias(c) for c in ins]))).alias(
             "_f0"
         ),
-        F.max(F.when(op == 1, F.struct(F.col(order).alias("p"), *[F.col(c).cast(sch[c].dataType) for c in upd]))).alias(
+        F.max(F.when(op == 1, F.struct(F.col(order).alias("p"), *[F.col(c).cast(sch[c].dataType).alias(c) for c in upd]))).alias(
             "_l1"
         ),
     )

@@ -216,3 +216,32 @@ DESK_EDIT_APPLY = replay_ctes(
        CAST(NULL AS BIGINT) AS moduser, shop_id, channel, arrived
      FROM goods_changes WHERE channel = 'desk')"""
 ) + f"SELECT {GOODS_COLS} FROM result"
+
+# Combined-call inserts and updates writing only their flagged columns, unstamped.
+GOODS_MASKED_WRITE = """
+WITH calls AS (SELECT DISTINCT ON (_seq) * FROM goods_changes),
+f0 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _seq) AS rn FROM calls WHERE _op = 0 AND id IS NOT NULL)
+  WHERE rn = 1 AND id NOT IN (SELECT id FROM goods)
+),
+base AS (
+  SELECT id, name, unit, price, qty, state, moddt, log_user, moduser, CAST(-1 AS BIGINT) AS p FROM goods
+  UNION ALL
+  SELECT id, name, (SELECT default_value FROM column_specs WHERE table_name = 'goods' AND col_name = 'unit'),
+    price, qty, state, moddt, log_user, moduser, _seq FROM f0
+),
+l1 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _seq DESC) AS rn FROM calls WHERE _op = 1 AND id IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT b.id,
+  CASE WHEN l._seq > b.p THEN l.name ELSE b.name END AS name, b.unit,
+  CASE WHEN l._seq > b.p THEN l.price ELSE b.price END AS price,
+  CASE WHEN l._seq > b.p THEN l.qty ELSE b.qty END AS qty,
+  CASE WHEN l._seq > b.p THEN l.state ELSE b.state END AS state,
+  CASE WHEN l._seq > b.p THEN l.moddt ELSE b.moddt END AS moddt,
+  CASE WHEN l._seq > b.p THEN l.log_user ELSE b.log_user END AS log_user,
+  CASE WHEN l._seq > b.p THEN l.moduser ELSE b.moduser END AS moduser
+FROM base b LEFT JOIN l1 l USING (id)"""
