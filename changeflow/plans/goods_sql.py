@@ -245,3 +245,14 @@ SELECT b.id,
   CASE WHEN l._seq > b.p THEN l.log_user ELSE b.log_user END AS log_user,
   CASE WHEN l._seq > b.p THEN l.moduser ELSE b.moduser END AS moduser
 FROM base b LEFT JOIN l1 l USING (id)"""
+
+# Both logs merged by time (inbound first on ties, then _seq) and replayed as one;
+# the merged position stands in for _seq, so keyless inserts share one numbering.
+_ROW = "_op, id, name, unit, price, qty, state, moddt, log_user, moduser"
+_MERGED = f"""(
+  SELECT row_number() OVER (ORDER BY _ts, _src, _seq) AS _seq, {_ROW}, channel FROM (
+    (SELECT DISTINCT ON (_seq) 0 AS _src, _seq, {_ROW}, CAST(NULL AS VARCHAR) AS channel, sent_at AS _ts
+     FROM inbound_feed)
+    UNION ALL
+    (SELECT DISTINCT ON (_seq) 1 AS _src, _seq, {_ROW}, channel, arrived AS _ts FROM goods_changes)))"""
+EXCHANGE_CYCLE = replay_ctes(log=_MERGED) + f"SELECT {GOODS_COLS} FROM result"
