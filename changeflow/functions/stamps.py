@@ -6,9 +6,10 @@ Each rule is a column expression over a frame that holds the operation code in
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..spec import AuditContext, TableSpec
 from .bits import set_bit
@@ -17,18 +18,19 @@ LOCAL_OPS = (0, 1, 2)
 LOGIN_OPS = (0, 1)
 
 
-def _typed_lit(value, schema: StructType | None, name: str) -> Column:
+def typed_lit(value, dtype=None) -> Column:
+    """A literal of ``dtype``.  Date-times go through their text form, so the value
+    does not move with the session or machine time zone."""
+    if isinstance(value, _dt.datetime):
+        lit = F.lit(value.isoformat(sep=" ")).cast(dtype or "timestamp_ntz")
+        return lit
     lit = F.lit(value)
-    if schema is not None and name in schema.fieldNames():
-        lit = lit.cast(schema[name].dataType)
-    return lit
+    return lit.cast(dtype) if dtype is not None else lit
 
 
 def stamp_time(op: Column, current: Column, ctx: AuditContext, dtype=None) -> Column:
     """The modification time a call writes: the run's clock for ops 0-2, the sender's for op 3."""
-    now = F.lit(ctx.now)
-    if dtype is not None:
-        now = now.cast(dtype)
+    now = typed_lit(ctx.now, dtype)
     return F.when(op.isin(*LOCAL_OPS), now).otherwise(current)
 
 

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.bits import clear_bit_when, set_bit
+from ..functions.stamps import typed_lit
 from ..spec import AuditContext, TableSpec
 from .keys import DEFAULT_MAX_BUCKETS, assign_sequence_keys, assign_uuid_keys
 from .ordering import as_long, position
@@ -52,7 +53,7 @@ CHUNK = "_chunk"
 
 
 def _lit_typed(value, dtype) -> Column:
-    return F.lit(value).cast(dtype)
+    return typed_lit(value, dtype)
 
 
 def align_calls(calls: DataFrame, target: DataFrame) -> DataFrame:

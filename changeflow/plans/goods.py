@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bits import has_bit, set_bit
-from ..functions.stamps import stamp_author, stamp_login, stamp_time, state_after_call
+from ..functions.stamps import stamp_author, stamp_login, stamp_time, state_after_call, typed_lit
 from ..operators.audited import edit, exchange_upsert, patch_rows, soft_delete
 from ..operators.keys import assign_sequence_keys
 from ..operators.lookup import lookup_join
@@ -352,7 +352,7 @@ def purge_soft_deleted(spark: SparkSession, base: str, *, cutoff: _dt.datetime |
     cutoff = cutoff or params.CUTOFF
     run = new_run_dir(spark, "purge_soft_deleted")
     g = table(spark, base, "goods")
-    gone = has_bit(F.col("state"), 0) & F.col("moddt").isNotNull() & (F.col("moddt") < F.lit(cutoff).cast("timestamp_ntz"))
+    gone = has_bit(F.col("state"), 0) & F.col("moddt").isNotNull() & (F.col("moddt") < typed_lit(cutoff, "timestamp_ntz"))
     gone = F.coalesce(gone, F.lit(False))
     append_batch(g.filter(gone).select("id", "moddt"), f"{run}/purge_list", "1")
     kept = g.filter(~gone)
