@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.uuids import uuid_from_name
@@ -42,10 +42,15 @@ def assign_sequence_keys(
     last_key: int,
     order: Sequence[str] = ("_seq",),
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    bucket: Column | None = None,
 ) -> Numbered:
     """Give ``rows`` (all keyless) keys ``last_key+1, last_key+2, ...`` in ``order``.
 
     Rows that tie on every ordering column are copies of one call and share a key.
+    ``bucket`` optionally gives the ranges to rank in (any column that never
+    decreases along ``order`` and takes at most about ``max_buckets`` values,
+    since their counts are broadcast); by default the first ordering column is
+    cut into at most ``max_buckets`` equal ranges.
     Returns the numbered rows, the number of keys used and the new last key.
     """
     order = list(order)
@@ -58,8 +63,10 @@ def assign_sequence_keys(
     if stats is None or stats["n"] == 0:
         return Numbered(rows.withColumn(key, F.lit(None).cast("long")), 0, int(last_key))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    width = max(1, -(-(hi - lo + 1) // max_buckets))
-    b = rows.withColumn("_nb", ((lv - F.lit(lo)) / F.lit(width)).cast("long"))
+    if bucket is None:
+        width = max(1, -(-(hi - lo + 1) // max_buckets))
+        bucket = ((lv - F.lit(lo)) / F.lit(width)).cast("long")
+    b = rows.withColumn("_nb", bucket)
     ranked = b.withColumn(
         "_nr", F.dense_rank().over(Window.partitionBy("_nb").orderBy(*order))
     )

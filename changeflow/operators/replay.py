@@ -183,6 +183,7 @@ def apply_changes(
     reject: Column | None = None,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    chunk: Column | None = None,
 ) -> Replay:
     """Replay ``changes`` onto ``target`` in ``order`` and return the lazy outputs.
 
@@ -194,6 +195,10 @@ def apply_changes(
     the operation code.  Keyless inserts get sequence keys from ``last_key + 1``
     (default: the largest stored key) or, for a UUID key, keys hashed from
     ``namespace`` and the call.
+
+    ``chunk`` cuts each key's history into ordered pieces for the running scans
+    and for key numbering; it must never decrease along ``order``.  By default
+    it is the first ordering column in steps of ``chunk_width``.
     """
     spec.require_audited()
     key = spec.key
@@ -208,7 +213,9 @@ def apply_changes(
         reason = reason.when(reject.isNotNull(), reject)
     reason = reason.when((op == 3) & F.col(key).isNull(), F.lit("null_key"))
     calls = calls.withColumn("_reason", reason).withColumn(POS, position(order))
-    calls = calls.withColumn(CHUNK, (as_long(calls, order[0]) / F.lit(chunk_width)).cast("long"))
+    if chunk is None:
+        chunk = (as_long(calls, order[0]) / F.lit(chunk_width)).cast("long")
+    calls = calls.withColumn(CHUNK, chunk)
 
     pre = calls.filter(F.col("_reason").isNotNull() | (op.isin(1, 2) & F.col(key).isNull()))
     pre = pre.dropDuplicates(list(call_cols)).select(
@@ -227,7 +234,9 @@ def apply_changes(
     else:
         if last_key is None:
             last_key = target.agg(F.max(F.col(key))).first()[0] or 0
-        numbered = assign_sequence_keys(keyless, KEY, int(last_key), order, max_buckets)
+        numbered = assign_sequence_keys(
+            keyless, KEY, int(last_key), order, max_buckets, bucket=None if chunk is None else F.col(CHUNK)
+        )
         gen, new_last = numbered.rows, numbered.last_key
     valid = keyed.unionByName(gen.select(*keyed.columns))
 
@@ -295,8 +304,9 @@ def _versions(rp: Replay) -> DataFrame:
     )
     scanned = scanned.filter(_outcome().isin(*EFFECTIVE))
     kind, vals = _finalize(spec, tsch, rp.ctx)
+    ids = list(dict.fromkeys([*rp.call_cols, *rp.order]))
     return scanned.select(
-        *[F.col(c) for c in rp.call_cols],
+        *[F.col(c) for c in ids],
         *[
             (F.col(KEY) if c == key else vals.get(c, F.col(f"_s_{c}"))).cast(tsch[c].dataType).alias(c)
             for c in target.columns

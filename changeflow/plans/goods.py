@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.bits import has_bit, set_bit
@@ -172,29 +172,75 @@ def goods_snapshot_publish(spark: SparkSession, base: str, **kw) -> DataFrame:
     return view
 
 
-def daily_batch_replay(spark: SparkSession, base: str, *, last_key: int | None = None, **kw) -> DataFrame:
-    """Replay the log one arrival day at a time, each day onto the previous day's snapshot.
+def daily_chunk(day: str = "_day", seq: str = "_seq", width: int = 1 << 16) -> Column:
+    """Pieces of the (day, _seq) order: a day's calls in ``_seq`` ranges of ``width``."""
+    return F.struct(F.col(day).alias("d"), F.floor(F.col(seq) / F.lit(width)).alias("s"))
+
 
-    Every day writes a complete snapshot with the sequence value reached, and
-    the next day reads that snapshot, so lineage never grows across days.
+def daily_batch_replay(spark: SparkSession, base: str, *, last_key: int | None = None, **kw) -> DataFrame:
+    """Replay the log one arrival day at a time, each day onto the previous day's table.
+
+    Applying the days one after another is the same fold as one replay ordered
+    by (day, _seq), with the key numbering carried across days; so the whole
+    year is computed in one distributed pass instead of a job per day.  Each
+    day's snapshot is stored as the end-of-day rows of the keys that day
+    changed (``days/_day=<date>/``, one partitioned write for all days); the
+    snapshot of day D is the source table overlaid with the days up to D (see
+    :func:`daily_snapshot`).  ``days_index`` records, per day with calls, the
+    sequence value reached after it.  The last day is also written whole, with
+    its sequence value, as the current snapshot.
     """
     run = new_run_dir(spark, "daily_batch_replay")
-    log = table(spark, base, "goods_changes").withColumn("_day", F.to_date("arrived"))
-    log_path = f"{run}/log"
-    write_table(log, log_path, partition_by=["_day"])
-    days = [r[0] for r in spark.read.parquet(log_path).select("_day").distinct().orderBy("_day").collect()]
-    current = table(spark, base, "goods")
-    key = last_key
     source = table_path(base, "goods")
-    for d in days:
-        day_calls = spark.read.parquet(log_path).filter(F.col("_day") == F.lit(d)).drop("_day")
-        rp = goods_replay(spark, base, target=current, changes=day_calls, last_key=key, **kw)
-        snap = write_snapshot(
-            spark, rp.table, f"{run}/days/{d.isoformat()}", source=source, last_key=rp.last_key, extra={"day": d.isoformat()}
-        )
-        key, source = rp.last_key, snap.data
-        current = spark.read.parquet(snap.data)
-    return current.select(*GOODS_COLS)
+    g = table(spark, base, "goods")
+    log = table(spark, base, "goods_changes").withColumn("_day", F.to_date("arrived"))
+    start = last_key if last_key is not None else (g.agg(F.max("id")).first()[0] or 0)
+    span = log.agg(F.min("_seq").alias("lo"), F.max("_seq").alias("hi")).first()
+    width = max(1 << 16, -(-((span["hi"] or 0) - (span["lo"] or 0) + 1) // (1 << 16)))
+    rp = apply_changes(
+        g,
+        log,
+        spec(spark, base, "goods"),
+        _ctx(**kw),
+        last_key=int(start),
+        order=("_day", "_seq"),
+        call_cols=("_seq",),
+        reject=desk_op3(),
+        chunk=daily_chunk(width=width),
+    )
+    row = F.struct(*[F.col(c) for c in GOODS_COLS])
+    day_rows = (
+        rp.versions()
+        .groupBy("_day", "id")
+        .agg(F.max_by(row, F.col("_seq")).alias("r"))
+        .select("_day", *[F.col("r")[c].alias(c) for c in GOODS_COLS])
+    )
+    write_table(day_rows, f"{run}/days", source=source, partition_by=["_day"])
+    keyless = distinct_calls(log).filter((F.col("_op") == 0) & F.col("id").isNull())
+    per_day = log.select("_day").distinct().join(
+        keyless.groupBy("_day").agg(F.count(F.lit(1)).alias("_n")), "_day", "left"
+    )
+    after = F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(
+        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    write_table(
+        per_day.select(F.col("_day").alias("day"), (F.lit(int(start)) + after).cast("long").alias("last_key")),
+        f"{run}/days_index",
+    )
+    snap = write_snapshot(spark, rp.table, f"{run}/goods", source=source, last_key=rp.last_key)
+    return spark.read.parquet(snap.data).select(*GOODS_COLS)
+
+
+def daily_snapshot(spark: SparkSession, run: str, base: str, day: _dt.date) -> DataFrame:
+    """The goods table as it stood after ``day`` in a daily replay written under ``run``."""
+    days = spark.read.parquet(f"{run}/days").filter(F.col("_day") <= F.lit(day))
+    before = table(spark, base, "goods").select(F.lit(None).cast("date").alias("_day"), *GOODS_COLS)
+    both = before.unionByName(days.select("_day", *GOODS_COLS))
+    row = F.struct(*[F.col(c) for c in GOODS_COLS])
+    latest = both.groupBy("id").agg(
+        F.max_by(row, F.coalesce(F.col("_day"), F.lit(_dt.date(1, 1, 1)))).alias("r")
+    )
+    return latest.select(*[F.col("r")[c].alias(c) for c in GOODS_COLS])
 
 
 # ---------------------------------------------------------- single-code calls

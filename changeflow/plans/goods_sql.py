@@ -256,3 +256,38 @@ _MERGED = f"""(
     UNION ALL
     (SELECT DISTINCT ON (_seq) 1 AS _src, _seq, {_ROW}, channel, arrived AS _ts FROM goods_changes)))"""
 EXCHANGE_CYCLE = replay_ctes(log=_MERGED) + f"SELECT {GOODS_COLS} FROM result"
+
+# The row of each key right after every effective call: the calls from the last
+# insert or image up to that call, aggregated like the final table.
+GOODS_VERSION_HISTORY = replay_ctes() + f""",
+va AS (
+  SELECT *, max(CASE WHEN _op IN (0, 3) THEN _seq END) OVER (
+      PARTITION BY k ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v_anchor
+  FROM eff
+),
+pairs AS (
+  SELECT v._seq AS vseq, v.v_anchor,
+    t.* REPLACE (CASE WHEN t._op = 0 THEN coalesce(t.state, 0) ELSE t.state END AS state)
+  FROM va v JOIN eff t ON t.k = v.k AND t._seq <= v._seq AND t._seq >= v.v_anchor
+  WHERE NOT v.is_stored
+),
+vagg AS (
+  SELECT vseq, k,
+    {", ".join(f"arg_max({c}, _seq) FILTER (WHERE _op <> 2 AND {c} IS NOT NULL) AS {c}" for c in PAYLOAD)},
+    arg_max(state, _seq) FILTER (WHERE _op <> 2 AND state IS NOT NULL) AS sv,
+    max(_seq) FILTER (WHERE _op <> 2 AND state IS NOT NULL) AS sp,
+    max(_seq) FILTER (WHERE _op = 2) AS d2,
+    coalesce(bool_or(_op IN (0, 1, 2)), FALSE) AS loc,
+    coalesce(bool_or(_op IN (0, 1)), FALSE) AS logloc,
+    first(moddt) FILTER (WHERE _seq = v_anchor) AS a_moddt,
+    first(log_user) FILTER (WHERE _seq = v_anchor) AS a_log_user,
+    first(moduser) FILTER (WHERE _seq = v_anchor) AS a_moduser
+  FROM pairs GROUP BY vseq, k
+)
+SELECT vseq AS _seq, k AS id, name, unit, price, qty,
+  CAST(CASE WHEN sv IS NULL THEN NULL
+       ELSE (CASE WHEN d2 > sp THEN sv | 1 ELSE sv END) & (CASE WHEN loc THEN ~4 ELSE ~0 END) END AS INTEGER) AS state,
+  CASE WHEN loc THEN {_NOW} ELSE a_moddt END AS moddt,
+  CASE WHEN logloc THEN {_LOGIN} ELSE a_log_user END AS log_user,
+  CASE WHEN loc THEN {_AUTHOR} ELSE a_moduser END AS moduser
+FROM vagg"""
