@@ -420,12 +420,17 @@ def change_time_stamp(spark: SparkSession, base: str, *, now=None) -> DataFrame:
 
 
 def change_login_stamp(spark: SparkSession, base: str, *, login=None) -> DataFrame:
-    """The login each call of op 0, 1 or 3 writes into the login columns."""
+    """The login each call of op 0, 1 or 3 writes into ``log_user``.
+
+    Ops 0 and 1 write the session login when the column is a login column
+    (domain DUSERNAME); otherwise, and for op 3, the call's own value.
+    """
     ctx = _ctx(login=login)
     sp = spec(spark, base, "goods")
     c = _valid_calls(spark, base).filter(F.col("_op").isin(0, 1, 3))
-    cols = [stamp_login(F.col("_op"), F.col(x), ctx).alias(x) for x in sp.login_cols]
-    return c.select("_seq", "_op", *cols)
+    own = F.col("log_user")
+    value = stamp_login(F.col("_op"), own, ctx) if "log_user" in sp.login_cols else own
+    return c.select("_seq", "_op", value.alias("log_user"))
 
 
 def change_author_stamp(spark: SparkSession, base: str, *, author=None) -> DataFrame:

@@ -15,6 +15,13 @@ _LOGIN = f"'{LOGIN}'"
 _AUTHOR = f"CAST({AUTHOR} AS BIGINT)"
 
 PAYLOAD = ("name", "unit", "price", "qty")
+# Whether goods.log_user is a login column (domain DUSERNAME); otherwise it is payload.
+_IS_LOGIN = (
+    "coalesce((SELECT bool_or(domain_name = 'DUSERNAME') FROM column_specs "
+    "WHERE table_name = 'goods' AND lower(col_name) = 'log_user'), FALSE)"
+)
+_LOG_USER = f"CASE WHEN {_IS_LOGIN} THEN (CASE WHEN logloc THEN {_LOGIN} ELSE a_log_user END) ELSE p_log_user END"
+_P_LOG_USER = "arg_max(log_user, _seq) FILTER (WHERE _op <> 2 AND log_user IS NOT NULL) AS p_log_user"
 
 
 def replay_ctes(log: str = "goods_changes", desk_rule: bool = True, target: str = "goods") -> str:
@@ -72,7 +79,8 @@ agg AS (
     coalesce(bool_or(_op IN (0, 1)), FALSE) AS logloc,
     first(moddt) FILTER (WHERE _seq = a_seq) AS a_moddt,
     first(log_user) FILTER (WHERE _seq = a_seq) AS a_log_user,
-    first(moduser) FILTER (WHERE _seq = a_seq) AS a_moduser
+    first(moduser) FILTER (WHERE _seq = a_seq) AS a_moduser,
+    {_P_LOG_USER}
   FROM tail GROUP BY k
 ),
 final AS (
@@ -80,7 +88,7 @@ final AS (
     CAST(CASE WHEN sv IS NULL THEN NULL
          ELSE (CASE WHEN d2 > sp THEN sv | 1 ELSE sv END) & (CASE WHEN loc THEN ~4 ELSE ~0 END) END AS INTEGER) AS state,
     CASE WHEN loc THEN {_NOW} ELSE a_moddt END AS moddt,
-    CASE WHEN logloc THEN {_LOGIN} ELSE a_log_user END AS log_user,
+    {_LOG_USER} AS log_user,
     CASE WHEN loc THEN {_AUTHOR} ELSE a_moduser END AS moduser
   FROM agg
 ),
@@ -163,7 +171,7 @@ CHANGE_TIME_STAMP = f"""
 SELECT _seq, _op, CASE WHEN _op IN (0, 1, 2) THEN {_NOW} ELSE moddt END AS moddt
 FROM (SELECT DISTINCT ON (_seq) * FROM goods_changes) WHERE _op IN (0, 1, 2, 3)"""
 CHANGE_LOGIN_STAMP = f"""
-SELECT _seq, _op, CASE WHEN _op IN (0, 1) THEN {_LOGIN} ELSE log_user END AS log_user
+SELECT _seq, _op, CASE WHEN _op IN (0, 1) AND {_IS_LOGIN} THEN {_LOGIN} ELSE log_user END AS log_user
 FROM (SELECT DISTINCT ON (_seq) * FROM goods_changes) WHERE _op IN (0, 1, 3)"""
 CHANGE_AUTHOR_STAMP = f"""
 SELECT _seq, _op, CASE WHEN _op IN (0, 1, 2) THEN {_AUTHOR} ELSE moduser END AS moduser
@@ -281,13 +289,14 @@ vagg AS (
     coalesce(bool_or(_op IN (0, 1)), FALSE) AS logloc,
     first(moddt) FILTER (WHERE _seq = v_anchor) AS a_moddt,
     first(log_user) FILTER (WHERE _seq = v_anchor) AS a_log_user,
-    first(moduser) FILTER (WHERE _seq = v_anchor) AS a_moduser
+    first(moduser) FILTER (WHERE _seq = v_anchor) AS a_moduser,
+    {_P_LOG_USER}
   FROM pairs GROUP BY vseq, k
 )
 SELECT vseq AS _seq, k AS id, name, unit, price, qty,
   CAST(CASE WHEN sv IS NULL THEN NULL
        ELSE (CASE WHEN d2 > sp THEN sv | 1 ELSE sv END) & (CASE WHEN loc THEN ~4 ELSE ~0 END) END AS INTEGER) AS state,
   CASE WHEN loc THEN {_NOW} ELSE a_moddt END AS moddt,
-  CASE WHEN logloc THEN {_LOGIN} ELSE a_log_user END AS log_user,
+  {_LOG_USER} AS log_user,
   CASE WHEN loc THEN {_AUTHOR} ELSE a_moduser END AS moduser
 FROM vagg"""
