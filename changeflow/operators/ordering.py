@@ -16,6 +16,21 @@ def position(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
 
 
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Built from the date and time-of-day fields, which a zone-free timestamp
+    holds as written, so no session or machine time zone (and no daylight
+    saving shift) enters the value.
+    """
+    return (
+        F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
+
+
 def as_long(df: DataFrame, name: str) -> Column:
     """A monotone 64-bit value of an ordering column, for bucketing.
 
@@ -25,7 +40,7 @@ def as_long(df: DataFrame, name: str) -> Column:
     dt = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dt, TimestampNTZType):
-        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
+        return ntz_micros(c)
     if isinstance(dt, TimestampType):
         return F.unix_micros(c)
     if isinstance(dt, DateType):

@@ -27,5 +27,10 @@ def central_namespace(spark: SparkSession, base: str) -> str:
 
 
 def distinct_calls(df: DataFrame, call_cols=("_seq",)) -> DataFrame:
-    """One row per call: repeated deliveries of a call are identical rows."""
+    """One row per call: repeated deliveries of a call are identical rows.
+
+    Because copies are identical, filtering before or after this gives the same
+    rows; filter first, so that the filter reaches the Parquet scan and only
+    matching rows are shuffled on the call key.
+    """
     return df.dropDuplicates(list(call_cols))

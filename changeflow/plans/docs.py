@@ -97,8 +97,7 @@ def doc_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
 def doc_key_assignment(spark: SparkSession, base: str, *, namespace: str | None = None) -> DataFrame:
     """A repeatable UUID for each distinct keyless insert call."""
     ns = namespace or central_namespace(spark, base)
-    c = distinct_calls(table(spark, base, "doc_changes"))
-    keyless = c.filter((F.col("_op") == 0) & F.col("doc_key").isNull())
+    keyless = distinct_calls(table(spark, base, "doc_changes").filter((F.col("_op") == 0) & F.col("doc_key").isNull()))
     return keyless.select("_seq", uuid_from_name(ns, F.col("_seq")).alias("doc_key"))
 
 

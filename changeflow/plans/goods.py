@@ -216,7 +216,7 @@ def daily_batch_replay(spark: SparkSession, base: str, *, last_key: int | None =
         .select("_day", *[F.col("r")[c].alias(c) for c in GOODS_COLS])
     )
     write_table(day_rows, f"{run}/days", source=source, partition_by=["_day"])
-    keyless = distinct_calls(log).filter((F.col("_op") == 0) & F.col("id").isNull())
+    keyless = distinct_calls(log.filter((F.col("_op") == 0) & F.col("id").isNull()))
     per_day = log.select("_day").distinct().join(
         keyless.groupBy("_day").agg(F.count(F.lit(1)).alias("_n")), "_day", "left"
     )
@@ -408,8 +408,7 @@ def purge_soft_deleted(spark: SparkSession, base: str, *, cutoff: _dt.datetime |
 
 # ------------------------------------------------------ per-call column rules
 def _valid_calls(spark: SparkSession, base: str) -> DataFrame:
-    c = distinct_calls(table(spark, base, "goods_changes"))
-    return c.filter(F.col("_op").isin(0, 1, 2, 3))
+    return distinct_calls(table(spark, base, "goods_changes").filter(F.col("_op").isin(0, 1, 2, 3)))
 
 
 def change_time_stamp(spark: SparkSession, base: str, *, now=None) -> DataFrame:
@@ -449,7 +448,7 @@ def _stored_lookup(spark: SparkSession, base: str, calls: DataFrame, cols, how:
 def patch_fallback_values(spark: SparkSession, base: str) -> DataFrame:
     """Per patch call on a stored good: each value it would write, alone against the store."""
     cols = ["name", "unit", "price", "qty", "state"]
-    c = distinct_calls(table(spark, base, "goods_changes")).filter(F.col("_op") == 1)
+    c = distinct_calls(table(spark, base, "goods_changes").filter(F.col("_op") == 1))
     j = _stored_lookup(spark, base, c, cols, "inner")
     return j.select("_seq", "id", *[F.coalesce(F.col(x), F.col(f"s_{x}")).alias(x) for x in cols])
 

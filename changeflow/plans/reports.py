@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bits import has_bit
 from ..operators.lookup import lookup_join
+from ..operators.ordering import ntz_micros
 from ..sources.snapshots import new_run_dir, write_table
 from ..sources.tables import declared_schema, table_path
 from ..spec import UUID_DOMAIN
@@ -29,17 +30,17 @@ def invalid_op(op: Column) -> Column:
 
 
 def micros_between(start: str, end: str) -> Column:
-    """Microseconds from ``start`` to ``end`` (timestamps without time zone)."""
-    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)")
+    """Microseconds from ``start`` to ``end`` (timestamps without time zone), zone-free."""
+    return ntz_micros(F.col(end)) - ntz_micros(F.col(start))
 
 
 def invalid_op_calls(spark: SparkSession, base: str) -> DataFrame:
     """Distinct calls of both goods logs whose operation code is unknown or NULL."""
     parts = []
     for name in ("goods_changes", "inbound_feed"):
-        c = distinct_calls(table(spark, base, name))
+        c = distinct_calls(table(spark, base, name).filter(invalid_op(F.col("_op"))))
         parts.append(
-            c.filter(invalid_op(F.col("_op"))).select(F.lit(name).alias("source"), "_seq", "_op", "id", "shop_id")
+            c.select(F.lit(name).alias("source"), "_seq", "_op", "id", "shop_id")
         )
     return parts[0].unionByName(parts[1])
 
@@ -79,8 +80,10 @@ def spec_usability(spark: SparkSession, base: str) -> DataFrame:
 
 def stale_image_report(spark: SparkSession, base: str) -> DataFrame:
     """Inbound op 3 images older than the stored goods row they would overwrite."""
-    feed = distinct_calls(table(spark, base, "inbound_feed")).filter(
-        (F.col("_op") == 3) & F.col("id").isNotNull() & F.col("moddt").isNotNull()
+    feed = distinct_calls(
+        table(spark, base, "inbound_feed").filter(
+            (F.col("_op") == 3) & F.col("id").isNotNull() & F.col("moddt").isNotNull()
+        )
     )
     stored = table(spark, base, "goods").filter(F.col("moddt").isNotNull()).select(
         "id", F.col("moddt").alias("stored_moddt")
@@ -152,7 +155,7 @@ def replication_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10
     partitions, so a shop that sends a third of all rows needs no single task to
     hold its rows; its rank error is at most 1/``accuracy`` of the group size.
     """
-    feed = distinct_calls(table(spark, base, "inbound_feed")).filter(F.col("moddt").isNotNull())
+    feed = distinct_calls(table(spark, base, "inbound_feed").filter(F.col("moddt").isNotNull()))
     delay = (micros_between("moddt", "sent_at") / F.lit(1_000_000.0)).alias("delay")
     q = F.percentile_approx(F.col("delay"), [0.5, 0.9, 0.99], accuracy)
     g = feed.select("shop_id", delay).groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))

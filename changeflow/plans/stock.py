@@ -29,8 +29,8 @@ STOCK_COLS = ["shop_id", "good_id", "qty", "note"]
 
 
 def _calls_of(spark: SparkSession, base: str, action: str) -> DataFrame:
-    ops = distinct_calls(table(spark, base, "stock_ops"))
-    return ops.filter(normalise_action(F.col("action")) == action)
+    ops = table(spark, base, "stock_ops").filter(normalise_action(F.col("action")) == action)
+    return distinct_calls(ops)
 
 
 def stock_select(spark: SparkSession, base: str) -> DataFrame:
