@@ -94,6 +94,12 @@ def doc_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
     return msgs
 
 
+def doc_version_history(spark: SparkSession, base: str, **kw) -> DataFrame:
+    """The doc_register row right after each accepted call, as an audit trail."""
+    rp = doc_replay(spark, base, **kw)
+    return rp.versions().select("_seq", *DOC_COLS)
+
+
 def doc_key_assignment(spark: SparkSession, base: str, *, namespace: str | None = None) -> DataFrame:
     """A repeatable UUID for each distinct keyless insert call."""
     ns = namespace or central_namespace(spark, base)

@@ -19,7 +19,7 @@ from ..functions.stamps import stamp_author, stamp_login, stamp_time, state_afte
 from ..operators.audited import edit, exchange_upsert, patch_rows, soft_delete
 from ..operators.keys import assign_sequence_keys
 from ..operators.lookup import lookup_join
-from ..operators.plain import masked_write, table_view
+from ..operators.plain import key_violations, masked_write, table_view
 from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes
 from ..sources.snapshots import append_batch, new_run_dir, publish_snapshot, write_snapshot, write_table
 from ..sources.tables import table_path
@@ -373,6 +373,11 @@ def exchange_cycle(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 
 # ------------------------------------------------------------------ reading
+def goods_key_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Key values of goods that are NULL or held by more than one row (Parquet enforces no key)."""
+    return key_violations(table(spark, base, "goods"), spec(spark, base, "goods"))
+
+
 def goods_view(spark: SparkSession, base: str) -> DataFrame:
     """The whole table, soft-deleted rows included, as the named view ``goods_view``."""
     return table_view(table(spark, base, "goods"), "goods_view")

@@ -300,3 +300,8 @@ SELECT vseq AS _seq, k AS id, name, unit, price, qty,
   {_LOG_USER} AS log_user,
   CASE WHEN loc THEN {_AUTHOR} ELSE a_moduser END AS moduser
 FROM vagg"""
+
+# Key values of goods that are NULL or repeated.
+GOODS_KEY_VIOLATIONS = """
+SELECT id, CASE WHEN id IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS problem, count(*) AS rows
+FROM goods GROUP BY id HAVING id IS NULL OR count(*) > 1"""

@@ -118,3 +118,9 @@ WHERE c.reason IS NOT NULL
 UNION ALL
 SELECT o._seq, o.action, o.shop_id, o.good_id, o.qty, o.note, o.logged_at, o.outcome FROM outc o
 WHERE o.outcome = 'duplicate_key'"""
+
+# Per distinct call: the outcome of the plain replay or the reject reason.
+STOCK_OPS_OUTCOMES = _replay_ctes() + """
+SELECT c._seq, c.action, c.shop_id, c.good_id,
+  coalesce(c.reason, o.outcome, 'no_match') AS outcome
+FROM cls c LEFT JOIN outc o USING (_seq)"""

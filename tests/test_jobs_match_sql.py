@@ -50,6 +50,8 @@ JOBS = {
     "stock_key_violations": (stock.stock_key_violations, stock_sql.STOCK_KEY_VIOLATIONS),
     "stock_ops_apply": (stock.stock_ops_apply, stock_sql.STOCK_OPS_APPLY),
     "stock_ops_rejects": (stock.stock_ops_rejects, stock_sql.STOCK_OPS_REJECTS),
+    "stock_ops_outcomes": (stock.stock_ops_outcomes, stock_sql.STOCK_OPS_OUTCOMES),
+    "goods_key_violations": (goods.goods_key_violations, goods_sql.GOODS_KEY_VIOLATIONS),
     "invalid_op_calls": (reports.invalid_op_calls, reports_sql.INVALID_OP_CALLS),
     "spec_usability": (reports.spec_usability, reports_sql.SPEC_USABILITY),
     "stale_image_report": (reports.stale_image_report, reports_sql.STALE_IMAGE_REPORT),
@@ -80,6 +82,7 @@ ODD = (
     "inbound_feed_receive",
     "stock_ops_apply",
     "stock_ops_rejects",
+    "stock_ops_outcomes",
     "stock_insert",
     "stock_key_violations",
     "doc_change_replay",
@@ -97,3 +100,18 @@ def test_job_matches_reference_sql(spark, data_dir, name, dataset):
     job, sql = JOBS[name]
     problem = diff(job(spark, base), base, sql)
     assert problem is None, problem
+
+
+def test_doc_versions_end_in_the_replayed_register(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    versions = docs.doc_version_history(spark, base)
+    last = {}
+    for r in versions.collect():
+        k = bytes(r["doc_key"])
+        if k not in last or r["_seq"] > last[k][0]:
+            last[k] = (r["_seq"], tuple(r)[2:])
+    final = {bytes(r["doc_key"]): tuple(r)[1:] for r in docs.doc_change_replay(spark, base).collect()}
+    assert all(final[k] == v for k, (_, v) in last.items())
+    outcomes = docs.doc_change_outcomes(spark, base)
+    effective = outcomes.filter("outcome IN ('inserted', 'patched', 'soft_deleted', 'replaced')")
+    assert versions.count() == effective.count()
