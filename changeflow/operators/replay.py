@@ -117,16 +117,30 @@ def _fold_aggregates(spec: TableSpec, row_cols: Sequence[str]) -> list[RunningAg
     return aggs
 
 
+def _with_anchor(df: DataFrame) -> DataFrame:
+    """Add the anchor of each key: its kind (3 image, -1 stored row, 0 first insert,
+    NULL when the key holds no row) and, for kinds 3 and 0, its position.
+
+    Computed once in their own projection, so the per-column rules below refer
+    to two columns instead of repeating the case analysis.
+    """
+    l3, f0 = F.col("_l3"), F.col("_f0")
+    exists = F.col("_s_exists").isNotNull()
+    kind = F.when(l3.isNotNull(), F.lit(3)).when(exists, F.lit(-1)).when(f0.isNotNull(), F.lit(0))
+    df = df.select("*", kind.alias("_kind"))
+    k = F.col("_kind")
+    return df.select("*", F.when(k == 3, l3["p"]).when(k == 0, f0["p"]).alias("_apos"))
+
+
 def _finalize(spec: TableSpec, tsch, ctx: AuditContext) -> tuple[Column, dict[str, Column]]:
-    """Row values from the fold aggregates and the stored row (``_s_*`` columns).
+    """Row values from the fold aggregates, the anchor columns of :func:`_with_anchor`
+    and the stored row (``_s_*`` columns).
 
     Returns the anchor kind (NULL when the key holds no row) and one expression
     per target column except the key.
     """
     l3, f0 = F.col("_l3"), F.col("_f0")
-    exists = F.col("_s_exists").isNotNull()
-    kind = F.when(l3.isNotNull(), F.lit(3)).when(exists, F.lit(-1)).when(f0.isNotNull(), F.lit(0))
-    a_pos = F.when(kind == 3, l3["p"]).when(kind == 0, f0["p"])
+    kind, a_pos = F.col("_kind"), F.col("_apos")
 
     def after(p: Column) -> Column:
         return p.isNotNull() & ((kind == -1) | (p > a_pos))
@@ -184,6 +198,7 @@ def apply_changes(
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     chunk: Column | None = None,
+    stage=None,
 ) -> Replay:
     """Replay ``changes`` onto ``target`` in ``order`` and return the lazy outputs.
 
@@ -199,6 +214,11 @@ def apply_changes(
     ``chunk`` cuts each key's history into ordered pieces for the running scans
     and for key numbering; it must never decrease along ``order``.  By default
     it is the first ordering column in steps of ``chunk_width``.
+
+    ``stage`` optionally materialises the classified, keyed calls (for example
+    by writing them to a run folder and reading them back) so that the table,
+    the results and the versions all start from them instead of each repeating
+    the scan, the classification and the key numbering.
     """
     spec.require_audited()
     key = spec.key
@@ -239,6 +259,8 @@ def apply_changes(
         )
         gen, new_last = numbered.rows, numbered.last_key
     valid = keyed.unionByName(gen.select(*keyed.columns))
+    if stage is not None:
+        valid = stage(valid)
 
     aggs = _fold_aggregates(spec, row_cols)
     per_key = valid.groupBy(KEY).agg(*[a.fn(a.expr).alias(a.name) for a in aggs])
@@ -246,7 +268,7 @@ def apply_changes(
     stored = _stored(target, key, row_cols)
     touched = stored.join(keys_only, KEY, "left_semi")
     untouched = target.join(keys_only.withColumnRenamed(KEY, key), key, "left_anti")
-    merged = touched.join(per_key, KEY, "full_outer")
+    merged = _with_anchor(touched.join(per_key, KEY, "full_outer"))
     kind, vals = _finalize(spec, tsch, ctx)
     new_rows = merged.filter(kind.isNotNull()).select(
         *[
@@ -302,7 +324,7 @@ def _versions(rp: Replay) -> DataFrame:
     scanned = running_aggregates(
         rp.calls, [KEY], [POS], CHUNK, aggs, dedupe_on=rp.call_cols, per_key=stored
     )
-    scanned = scanned.filter(_outcome().isin(*EFFECTIVE))
+    scanned = _with_anchor(scanned.filter(_outcome().isin(*EFFECTIVE)))
     kind, vals = _finalize(spec, tsch, rp.ctx)
     ids = list(dict.fromkeys([*rp.call_cols, *rp.order]))
     return scanned.select(

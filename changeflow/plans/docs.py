@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.uuids import uuid_binary_to_text, uuid_from_name, uuid_text_is_valid, uuid_text_to_binary
 from ..operators.replay import ACCEPTED, Replay, apply_changes
-from ..sources.snapshots import new_run_dir, write_snapshot, write_table
+from ..sources.snapshots import new_run_dir, staged, write_snapshot, write_table
 from ..sources.tables import table_path
 from . import params
 from .common import central_namespace, distinct_calls, spec, table
@@ -48,6 +48,7 @@ def doc_replay(
     changes: DataFrame | None = None,
     target: DataFrame | None = None,
     check: bool = False,
+    stage=None,
 ) -> Replay:
     """doc_changes replayed onto doc_register in ``_seq`` order, as lazy outputs."""
     t = target if target is not None else table(spark, base, "doc_register")
@@ -60,13 +61,14 @@ def doc_replay(
         params.context(now=now),
         namespace=ns,
         reject=malformed_key(),
+        stage=stage,
     )
 
 
 def doc_change_replay(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Replay doc_changes; write the rejected calls and the new register snapshot."""
     run = new_run_dir(spark, "doc_change_replay")
-    rp = doc_replay(spark, base, check=True, **kw)
+    rp = doc_replay(spark, base, check=True, stage=staged(spark, run), **kw)
     write_table(unparse(rp.quarantine()), f"{run}/quarantine")
     snap = write_snapshot(spark, rp.table, f"{run}/doc_register", source=table_path(base, "doc_register"))
     return spark.read.parquet(snap.data).select(*DOC_COLS)

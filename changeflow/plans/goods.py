@@ -21,7 +21,7 @@ from ..operators.keys import assign_sequence_keys
 from ..operators.lookup import lookup_join
 from ..operators.plain import key_violations, masked_write, table_view
 from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes
-from ..sources.snapshots import append_batch, new_run_dir, publish_snapshot, write_snapshot, write_table
+from ..sources.snapshots import append_batch, new_run_dir, publish_snapshot, staged, write_snapshot, write_table
 from ..sources.tables import table_path
 from . import params
 from .common import distinct_calls, spec, table
@@ -50,11 +50,14 @@ def goods_replay(
     changes: DataFrame | None = None,
     target: DataFrame | None = None,
     check: bool = False,
+    stage=None,
 ) -> Replay:
     """The whole goods_changes log replayed onto goods, as lazy outputs."""
     t = target if target is not None else table(spark, base, "goods")
     c = changes if changes is not None else table(spark, base, "goods_changes", check=check)
-    return apply_changes(t, c, spec(spark, base, "goods"), _ctx(now, login, author), last_key=last_key, reject=desk_op3())
+    return apply_changes(
+        t, c, spec(spark, base, "goods"), _ctx(now, login, author), last_key=last_key, reject=desk_op3(), stage=stage
+    )
 
 
 # ---------------------------------------------------------------- replay jobs
@@ -65,7 +68,7 @@ def goods_change_replay(spark: SparkSession, base: str, **kw) -> DataFrame:
     the per-call outcomes and the quarantined calls with their reason.
     """
     run = new_run_dir(spark, "goods_change_replay")
-    rp = goods_replay(spark, base, check=True, **kw)
+    rp = goods_replay(spark, base, check=True, stage=staged(spark, run), **kw)
     write_table(rp.results.withColumnRenamed("_out_key", "out_id"), f"{run}/outcomes")
     outcomes = spark.read.parquet(f"{run}/outcomes")
     rejected = outcomes.filter(~F.col("outcome").isin(*ACCEPTED))
@@ -166,7 +169,7 @@ def snapshot_diff(spark: SparkSession, base: str, **kw) -> DataFrame:
 def goods_snapshot_publish(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Publish the replayed table as the new current snapshot of goods."""
     run = new_run_dir(spark, "goods_snapshot_publish")
-    rp = goods_replay(spark, base, **kw)
+    rp = goods_replay(spark, base, stage=staged(spark, run), **kw)
     snap = publish_snapshot(spark, rp.table, f"{run}/goods", source=table_path(base, "goods"), last_key=rp.last_key)
     view = table_view(spark.read.parquet(snap.data).select(*GOODS_COLS), "goods_current")
     return view
@@ -207,6 +210,7 @@ def daily_batch_replay(spark: SparkSession, base: str, *, last_key: int | None =
         call_cols=("_seq",),
         reject=desk_op3(),
         chunk=daily_chunk(width=width),
+        stage=staged(spark, run),
     )
     row = F.struct(*[F.col(c) for c in GOODS_COLS])
     day_rows = (
@@ -215,7 +219,9 @@ def daily_batch_replay(spark: SparkSession, base: str, *, last_key: int | None =
         .agg(F.max_by(row, F.col("_seq")).alias("r"))
         .select("_day", *[F.col("r")[c].alias(c) for c in GOODS_COLS])
     )
-    write_table(day_rows, f"{run}/days", source=source, partition_by=["_day"])
+    # Range-partitioning by day first gives each day's folder a few files instead of
+    # one per task, while a large day still spreads over several tasks.
+    write_table(day_rows.repartitionByRange("_day", "id"), f"{run}/days", source=source, partition_by=["_day"])
     keyless = distinct_calls(log.filter((F.col("_op") == 0) & F.col("id").isNull()))
     per_day = log.select("_day").distinct().join(
         keyless.groupBy("_day").agg(F.count(F.lit(1)).alias("_n")), "_day", "left"
@@ -292,17 +298,19 @@ def desk_edit_apply(spark: SparkSession, base: str, *, last_key=None, **kw) -> D
 
 
 # ------------------------------------------------------------- inbound feed
-def inbound_replay(spark: SparkSession, base: str, *, last_key=None, check: bool = False, feed=None, target=None, **kw) -> Replay:
+def inbound_replay(
+    spark: SparkSession, base: str, *, last_key=None, check: bool = False, feed=None, target=None, stage=None, **kw
+) -> Replay:
     """The shops' feed applied with each row's own code; ops 0-2 get the receiver's stamps."""
     t = target if target is not None else table(spark, base, "goods")
     f = feed if feed is not None else table(spark, base, "inbound_feed", check=check)
-    return apply_changes(t, f, spec(spark, base, "goods"), _ctx(**kw), last_key=last_key)
+    return apply_changes(t, f, spec(spark, base, "goods"), _ctx(**kw), last_key=last_key, stage=stage)
 
 
 def inbound_feed_receive(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Receive the feed: quarantine rejected rows and publish the new goods snapshot."""
     run = new_run_dir(spark, "inbound_feed_receive")
-    rp = inbound_replay(spark, base, check=True, **kw)
+    rp = inbound_replay(spark, base, check=True, stage=staged(spark, run), **kw)
     write_table(rp.quarantine(), f"{run}/quarantine")
     snap = write_snapshot(spark, rp.table, f"{run}/goods", source=table_path(base, "goods"), last_key=rp.last_key)
     return spark.read.parquet(snap.data).select(*GOODS_COLS)
@@ -340,7 +348,9 @@ def merged_log(spark: SparkSession, base: str, feed: DataFrame | None = None, ch
     return fi.unionByName(ci)
 
 
-def exchange_replay(spark: SparkSession, base: str, *, last_key=None, log: DataFrame | None = None, target=None, **kw) -> Replay:
+def exchange_replay(
+    spark: SparkSession, base: str, *, last_key=None, log: DataFrame | None = None, target=None, stage=None, **kw
+) -> Replay:
     t = target if target is not None else table(spark, base, "goods")
     m = log if log is not None else merged_log(spark, base)
     return apply_changes(
@@ -353,13 +363,14 @@ def exchange_replay(spark: SparkSession, base: str, *, last_key=None, log: DataF
         call_cols=MERGED_CALL,
         reject=F.when(F.col("_src") == 1, desk_op3()),
         chunk_width=3_600_000_000,
+        stage=stage,
     )
 
 
 def exchange_cycle(spark: SparkSession, base: str, **kw) -> DataFrame:
     """One full exchange cycle: merged replay, quarantine, outbox and a new snapshot."""
     run = new_run_dir(spark, "exchange_cycle")
-    rp = exchange_replay(spark, base, **kw)
+    rp = exchange_replay(spark, base, stage=staged(spark, run), **kw)
     write_table(rp.results, f"{run}/results")
     res = spark.read.parquet(f"{run}/results")
     write_table(

@@ -183,3 +183,19 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_batch(df: DataFrame, batch: str) -> DataFrame:
     return df.withColumn("batch", F.lit(batch))
+
+
+def staged(spark: SparkSession, folder: str):
+    """A function that writes a frame under ``folder`` and returns it read back.
+
+    Jobs that derive several outputs from one intermediate frame stage it once:
+    the later plans start from the written files instead of recomputing it,
+    and a lost executor costs a re-read rather than a recomputation.
+    """
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = f"{folder.rstrip('/')}/stage-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return stage

@@ -79,7 +79,11 @@ class StreamTable:
 class Committed:
     batch_id: int
     path: str
-    meta: dict
+    spark: SparkSession
+
+    @property
+    def meta(self) -> dict:
+        return _read_meta(self.spark, f"{self.path}/meta")
 
     @property
     def data(self) -> str:
@@ -102,8 +106,25 @@ def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
+def _read_meta(spark: SparkSession, meta_dir: str) -> dict:
+    """The JSON line of a committed ``meta`` folder, read through the file system (no Spark job)."""
+    fs, p = _fs(spark, meta_dir)
+    jvm = spark.sparkContext._jvm
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("part-"):
+            stream = fs.open(st.getPath())
+            try:
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            if text.strip():
+                return json.loads(text.strip().splitlines()[0])
+    raise ValueError(f"{meta_dir}: no metadata line")
+
+
 def committed_batches(spark: SparkSession, st: StreamTable) -> list[Committed]:
-    """Complete batches in id order (a handful of file-system listings, no Spark job)."""
+    """Complete batches in id order, found by file-system listings alone."""
     if not path_exists(spark, st.batches):
         return []
     fs, p = _fs(spark, st.batches)
@@ -114,8 +135,7 @@ def committed_batches(spark: SparkSession, st: StreamTable) -> list[Committed]:
             continue
         attempt = _committed_attempt(spark, f"{st.batches}/{name}")
         if attempt is not None:
-            meta = json.loads(spark.read.text(f"{attempt}/meta").first()[0])
-            out.append(Committed(int(name), attempt, meta))
+            out.append(Committed(int(name), attempt, spark))
     return sorted(out, key=lambda c: c.batch_id)
 
 
@@ -168,7 +188,7 @@ def apply_micro_batch(spark: SparkSession, st: StreamTable, calls: DataFrame, ba
         _write_meta(spark, f"{attempt}/meta", meta)
     finally:
         fresh.unpersist()
-    return Committed(batch_id, attempt, meta)
+    return Committed(batch_id, attempt, spark)
 
 
 def run_stream(
