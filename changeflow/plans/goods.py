@@ -19,6 +19,7 @@ from ..functions.stamps import stamp_author, stamp_login, stamp_time, state_afte
 from ..operators.audited import edit, exchange_upsert, patch_rows, soft_delete
 from ..operators.keys import assign_sequence_keys
 from ..operators.lookup import lookup_join
+from ..operators.ordering import ntz_micros
 from ..operators.plain import key_violations, masked_write, table_view
 from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes
 from ..sources.snapshots import append_batch, new_run_dir, publish_snapshot, staged, write_snapshot, write_table
@@ -96,10 +97,13 @@ def goods_last_key(spark: SparkSession, base: str, *, last_key: int | None = Non
     """The sequence value reached after the log: the start plus one per keyless insert."""
     g = table(spark, base, "goods")
     c = table(spark, base, "goods_changes")
-    start = last_key if last_key is not None else (g.agg(F.max("id")).first()[0] or 0)
-    op = F.col("_op")
-    n = c.filter((op == 0) & F.col("id").isNull()).select("_seq").distinct().count()
-    return spark.createDataFrame([(int(start) + int(n),)], "last_key BIGINT")
+    if last_key is not None:
+        start = F.lit(int(last_key)).cast("long")
+    else:
+        start = F.coalesce(g.select(F.max("id")).scalar(), F.lit(0).cast("long"))
+    keyless = c.filter((F.col("_op") == 0) & F.col("id").isNull())
+    n = keyless.agg(F.count_distinct("_seq").alias("n"))
+    return n.select((start + F.col("n")).cast("long").alias("last_key"))
 
 
 def goods_key_assignment(spark: SparkSession, base: str, *, last_key: int | None = None) -> DataFrame:
@@ -348,6 +352,18 @@ def merged_log(spark: SparkSession, base: str, feed: DataFrame | None = None, ch
     return fi.unionByName(ci)
 
 
+def merged_chunk_width(log: DataFrame, calls_per_chunk: int = 1 << 16) -> int:
+    """Width, in microseconds of the merged time order, of pieces holding about
+    ``calls_per_chunk`` calls on average, so that a hot key's history is cut into
+    pieces whose size does not grow with the volume per hour."""
+    r = log.agg(
+        F.min(ntz_micros(F.col("_ts"))).alias("lo"), F.max(ntz_micros(F.col("_ts"))).alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    if r is None or not r["n"] or r["lo"] is None:
+        return 1
+    return max(1, int((r["hi"] - r["lo"] + 1) * calls_per_chunk // r["n"]))
+
+
 def exchange_replay(
     spark: SparkSession, base: str, *, last_key=None, log: DataFrame | None = None, target=None, stage=None, **kw
 ) -> Replay:
@@ -362,7 +378,7 @@ def exchange_replay(
         order=MERGED_ORDER,
         call_cols=MERGED_CALL,
         reject=F.when(F.col("_src") == 1, desk_op3()),
-        chunk_width=3_600_000_000,
+        chunk_width=merged_chunk_width(m),
         stage=stage,
     )
 

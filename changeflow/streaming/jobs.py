@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from ..operators.plain import apply_plain_log
 from ..operators.replay import apply_changes
 from ..plans.docs import malformed_key, parse_doc_keys, unparse
-from ..plans.goods import GOODS_COLS, MERGED_CALL, MERGED_ORDER, desk_op3
+from ..plans.goods import GOODS_COLS, MERGED_CALL, MERGED_ORDER, desk_op3, merged_chunk_width
 from ..sources.tables import declared_schema
 from ..spec import AuditContext, TableSpec
 from .batches import BatchOutput, StreamTable, latest_table, run_stream
 
-EXCHANGE_CHUNK = 3_600_000_000  # one hour of the merged time order, in microseconds
 
 
 def file_stream(spark: SparkSession, landing: str, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -175,7 +174,7 @@ def stream_exchange(
             order=MERGED_ORDER,
             call_cols=MERGED_CALL,
             reject=F.when(F.col("_src") == 1, desk_op3()),
-            chunk_width=EXCHANGE_CHUNK,
+            chunk_width=merged_chunk_width(calls),
         )
         return _audited_output(rp)
 
