@@ -8,11 +8,20 @@ from .stamps import (
     stamp_login,
     stamp_time,
     state_after_call,
+    typed_lit,
+    update_state_bits,
+)
+from .uuids import (
+    convert_uuid_columns,
+    uuid_binary_to_text,
+    uuid_from_name,
+    uuid_text_is_valid,
+    uuid_text_to_binary,
 )
-from .uuids import uuid_binary_to_text, uuid_from_name, uuid_text_is_valid, uuid_text_to_binary
 
 __all__ = [
     "clear_bit_when",
+    "convert_uuid_columns",
     "has_bit",
     "keep_stored_values",
     "set_bit",
@@ -21,6 +30,8 @@ __all__ = [
     "stamp_login",
     "stamp_time",
     "state_after_call",
+    "typed_lit",
+    "update_state_bits",
     "uuid_binary_to_text",
     "uuid_from_name",
     "uuid_text_is_valid",

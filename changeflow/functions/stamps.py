@@ -88,3 +88,17 @@ def stamp_calls(calls: DataFrame, spec: TableSpec, ctx: AuditContext) -> DataFra
             c = stamp_author(op, c, ctx, sch[name].dataType)
         cols.append(c.alias(name))
     return calls.select(*cols)
+
+
+def update_state_bits(calls: DataFrame, spec: TableSpec, stored: str | None = None) -> DataFrame:
+    """Replace the state column of each call by the mask the call writes.
+
+    ``stored`` names a column holding the stored row's mask (needed by ops 1
+    and 2); without it the stored mask counts as NULL.  Other bits are left
+    alone and the column keeps its type.
+    """
+    st = spec.state_col
+    dtype = calls.schema[st].dataType
+    old = F.col(stored) if stored else F.lit(None).cast(dtype)
+    new = state_after_call(F.col("_op"), F.col(st), old, spec, dtype).cast(dtype)
+    return calls.select(*[new.alias(c) if c == st else F.col(c) for c in calls.columns])

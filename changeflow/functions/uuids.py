@@ -70,3 +70,23 @@ def uuid_from_name(namespace: str | Column, name: Column) -> Column:
             F.substring(h, 18, 15),
         )
     )
+
+
+def convert_uuid_columns(df, cols, to: str):
+    """Convert a frame's UUID columns between 16-byte binary and text.
+
+    ``to="binary"`` parses each text column in place (malformed text becomes
+    NULL) and keeps the raw text beside it as ``<col>_text``; ``to="text"``
+    adds ``<col>_text`` with the canonical upper-case form and keeps the bytes.
+    """
+    if to not in ("binary", "text"):
+        raise ValueError("to must be 'binary' or 'text'")
+    out = []
+    for c in df.columns:
+        if c not in cols:
+            out.append(F.col(c))
+        elif to == "binary":
+            out += [uuid_text_to_binary(F.col(c)).alias(c), F.col(c).alias(f"{c}_text")]
+        else:
+            out += [F.col(c), uuid_binary_to_text(F.col(c)).alias(f"{c}_text")]
+    return df.select(*out)

@@ -334,3 +334,28 @@ def _versions(rp: Replay) -> DataFrame:
             for c in target.columns
         ],
     )
+
+
+LOCAL_OUTCOMES = ("inserted", "patched", "soft_deleted", "no_match")
+
+
+def invalid_operations(changes: DataFrame, allowed: Sequence[int] = VALID_OPS, op: str = "_op") -> DataFrame:
+    """The calls whose operation code is NULL or not one of ``allowed``.
+
+    A NULL code fails every comparison, so it is tested on its own: ``NOT IN``
+    alone would let it through.
+    """
+    c = F.col(op)
+    return changes.filter(c.isNull() | ~c.isin(*allowed))
+
+
+def outbox_feed(results: DataFrame, table_name: str, key_alias: str = "out_id") -> DataFrame:
+    """Outbound messages: one per local call (op 0-2) that was applied or matched nothing.
+
+    Images (op 3) came from another site and are never echoed; rejected calls
+    changed nothing and are not sent either.
+    """
+    op, o = F.col("_op"), F.col("outcome")
+    return results.filter(op.isin(0, 1, 2) & o.isin(*LOCAL_OUTCOMES)).select(
+        F.lit(table_name).alias("table_name"), "_seq", "_op", F.col("_out_key").alias(key_alias)
+    )

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.uuids import uuid_binary_to_text, uuid_from_name, uuid_text_is_valid, uuid_text_to_binary
-from ..operators.replay import ACCEPTED, Replay, apply_changes
+from ..operators.replay import Replay, apply_changes, outbox_feed
 from ..sources.snapshots import new_run_dir, staged, write_snapshot, write_table
 from ..sources.tables import table_path
 from . import params
 from .common import central_namespace, distinct_calls, spec, table
-from .goods import outbox_messages
 
 DOC_COLS = ["doc_key", "doc_no", "title", "shop_id", "state", "moddt"]
 RAW_KEY = "_key_text"
@@ -92,8 +91,7 @@ def doc_change_quarantine(spark: SparkSession, base: str, **kw) -> DataFrame:
 def doc_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
     """One outbound message per accepted local call of op 0 to 2."""
     rp = doc_replay(spark, base, **kw)
-    msgs = outbox_messages(rp.results.filter(F.col("outcome").isin(*ACCEPTED)), "doc_register", "out_key")
-    return msgs
+    return outbox_feed(rp.results, "doc_register", "out_key")
 
 
 def doc_version_history(spark: SparkSession, base: str, **kw) -> DataFrame:

@@ -15,20 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.bits import has_bit, set_bit
-from ..functions.stamps import stamp_author, stamp_login, stamp_time, state_after_call, typed_lit
+from ..functions.stamps import stamp_author, stamp_login, stamp_time, typed_lit, update_state_bits
 from ..operators.audited import edit, exchange_upsert, patch_rows, soft_delete
 from ..operators.keys import assign_sequence_keys
 from ..operators.lookup import lookup_join
 from ..operators.ordering import ntz_micros
 from ..operators.plain import key_violations, masked_write, table_view
-from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes
+from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes, outbox_feed
 from ..sources.snapshots import append_batch, new_run_dir, publish_snapshot, staged, write_snapshot, write_table
 from ..sources.tables import table_path
 from . import params
 from .common import distinct_calls, spec, table
 
 GOODS_COLS = ["id", "name", "unit", "price", "qty", "state", "moddt", "log_user", "moduser"]
-LOCAL_OUTCOMES = ("inserted", "patched", "soft_deleted", "no_match")
 
 
 def _ctx(now=None, login=None, author=None):
@@ -120,21 +119,11 @@ def goods_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
     """One outbound message per accepted local call of op 0 to 2, appended once per batch."""
     run = new_run_dir(spark, "goods_outbox")
     rp = goods_replay(spark, base, **kw)
-    msgs = outbox_messages(rp.results, "goods")
+    msgs = outbox_feed(rp.results, "goods")
     append_batch(msgs, f"{run}/outbox", "1")
     return spark.read.parquet(f"{run}/outbox").select("table_name", "_seq", "_op", "out_id")
 
 
-def outbox_messages(results: DataFrame, name: str, key_alias: str = "out_id") -> DataFrame:
-    """Messages for ops 0-2 that were applied or matched nothing; never op 3 or rejects."""
-    op = F.col("_op")
-    o = F.col("outcome")
-    keep = (op.isin(0, 1, 2)) & o.isin(*LOCAL_OUTCOMES)
-    return results.filter(keep).select(
-        F.lit(name).alias("table_name"), "_seq", "_op", F.col("_out_key").alias(key_alias)
-    )
-
-
 def goods_delta_images(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Full-row images, as op 3, of every key the replay changed, with its last change."""
     rp = goods_replay(spark, base, **kw)
@@ -394,7 +383,7 @@ def exchange_cycle(spark: SparkSession, base: str, **kw) -> DataFrame:
         f"{run}/quarantine",
         partition_by=["_src"],
     )
-    append_batch(outbox_messages(res.filter(F.col("_src") == 1), "goods"), f"{run}/outbox", "1")
+    append_batch(outbox_feed(res.filter(F.col("_src") == 1), "goods"), f"{run}/outbox", "1")
     snap = write_snapshot(spark, rp.table, f"{run}/goods", source=table_path(base, "goods"), last_key=rp.last_key)
     return spark.read.parquet(snap.data).select(*GOODS_COLS)
 
@@ -494,9 +483,5 @@ def state_bit_update(spark: SparkSession, base: str) -> DataFrame:
     c = _valid_calls(spark, base)
     g = table(spark, base, "goods").select("id", F.col("state").alias("s_state"), F.lit(True).alias("_found"))
     j = lookup_join(c, g, ["id"], "left")
-    op = F.col("_op")
-    dtype = c.schema["state"].dataType
-    keep = op.isin(0, 3) | F.col("_found").isNotNull()
-    return j.filter(keep).select(
-        "_seq", "_op", state_after_call(op, F.col("state"), F.col("s_state"), sp, dtype).cast(dtype).alias("state")
-    )
+    keep = F.col("_op").isin(0, 3) | F.col("_found").isNotNull()
+    return update_state_bits(j.filter(keep), sp, stored="s_state").select("_seq", "_op", "state")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.bits import has_bit
 from ..operators.lookup import lookup_join
 from ..operators.ordering import ntz_micros
+from ..operators.replay import invalid_operations
 from ..sources.snapshots import new_run_dir, write_table
 from ..sources.tables import declared_schema, table_path
 from ..spec import UUID_DOMAIN
@@ -38,7 +39,7 @@ def invalid_op_calls(spark: SparkSession, base: str) -> DataFrame:
     """Distinct calls of both goods logs whose operation code is unknown or NULL."""
     parts = []
     for name in ("goods_changes", "inbound_feed"):
-        c = distinct_calls(table(spark, base, name).filter(invalid_op(F.col("_op"))))
+        c = distinct_calls(invalid_operations(table(spark, base, name)))
         parts.append(
             c.select(F.lit(name).alias("source"), "_seq", "_op", "id", "shop_id")
         )

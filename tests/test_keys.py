@@ -52,3 +52,28 @@ def test_uuid_text_forms(spark):
     assert back == want
     text = df.limit(1).select(uuid_binary_to_text(uuid_text_to_binary(F.col("t")))).first()[0]
     assert text == "01234567-89AB-CDEF-0123-456789ABCDEF"
+
+
+def test_convert_uuid_columns_round_trip(spark):
+    from changeflow.functions.uuids import convert_uuid_columns
+
+    # Made-up keys: one valid in upper case, one malformed, one NULL.
+    df = spark.createDataFrame([("AABBCCDD-0011-2233-4455-66778899AABB", 1), ("not-a-key", 2), (None, 3)], "k string, n int")
+    b = convert_uuid_columns(df, ["k"], "binary")
+    assert b.columns == ["k", "k_text", "n"]
+    rows = b.orderBy("n").collect()
+    assert rows[0]["k"] == bytes.fromhex("aabbccdd00112233445566778899aabb") and rows[1]["k"] is None
+    t = convert_uuid_columns(b.select("k", "n"), ["k"], "text")
+    assert t.orderBy("n").first()["k_text"] == "AABBCCDD-0011-2233-4455-66778899AABB"
+
+
+def test_update_state_bits(spark):
+    from changeflow.functions.stamps import update_state_bits
+    from changeflow.spec import spec_from_flags
+
+    sp = spec_from_flags("t", [("id", "K"), ("state", "SIUNP"), ("moddt", "")])
+    rows = [(0, None, None), (0, 6, None), (1, None, 13), (1, 5, 13), (2, 9, 6), (2, 9, None), (3, 4, 1), (3, None, 1)]
+    df = spark.createDataFrame(rows, "_op int, state smallint, s smallint")
+    got = [r["state"] for r in update_state_bits(df, sp, stored="s").collect()]
+    assert got == [0, 2, 9, 1, 3, None, 4, None]
+    assert update_state_bits(df, sp, stored="s").schema["state"].dataType.simpleString() == "smallint"
