@@ -169,11 +169,12 @@ def current_snapshot(spark: SparkSession, table_root: str) -> Snapshot | None:
 def append_batch(df: DataFrame, folder: str, batch: str) -> str:
     """Append one batch to a feed folder (outbox, quarantine, purge list).
 
-    Each batch lands in its own ``batch=<id>`` sub-folder, so re-sending a batch
-    is detectable and a retried batch replaces only itself.
+    Each batch lands in its own ``batch=<id>`` sub-folder; a batch id that is
+    already there is refused, so a batch is never sent twice and no earlier
+    output is removed.
     """
     dest = f"{folder.rstrip('/')}/batch={batch}"
-    df.write.mode("overwrite").parquet(dest)
+    df.write.mode("errorifexists").parquet(dest)
     return dest
 
 
