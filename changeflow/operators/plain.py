@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..spec import TableSpec
+from .lookup import lookup_join
 from .ordering import as_long
 from .scan import RunningAgg, running_aggregates
 
@@ -111,7 +112,7 @@ def insert_rows(t: DataFrame, rows: DataFrame, spec: TableSpec, order: str = "_s
     first = keyed.groupBy(*kc).agg(F.min(order).alias("_first"))
     stored = t.select(*kc).filter(_all_set(kc)).dropDuplicates()
     winners = first.join(stored, kc, "left_anti")
-    ranked = keyed.join(winners, kc, "left")
+    ranked = lookup_join(keyed, winners, kc, "left")
     accepted = ranked.filter(F.col(order) == F.col("_first"))
     dup = ranked.filter(F.col("_first").isNull() | (F.col(order) != F.col("_first"))).withColumn(
         "reason", F.lit("duplicate_key")

@@ -174,6 +174,15 @@ def daily_chunk(day: str = "_day", seq: str = "_seq", width: int = 1 << 16) -> C
 
 
 def daily_batch_replay(spark: SparkSession, base: str, *, last_key: int | None = None, **kw) -> DataFrame:
+    """Replay goods_changes day by day onto goods and return the table after the last day.
+
+    See :func:`daily_replay_into` for how the days and their snapshots are written.
+    """
+    run = new_run_dir(spark, "daily_batch_replay")
+    return daily_replay_into(spark, base, run, last_key=last_key, **kw)
+
+
+def daily_replay_into(spark: SparkSession, base: str, run: str, *, last_key: int | None = None, **kw) -> DataFrame:
     """Replay the log one arrival day at a time, each day onto the previous day's table.
 
     Applying the days one after another is the same fold as one replay ordered
@@ -186,7 +195,6 @@ def daily_batch_replay(spark: SparkSession, base: str, *, last_key: int | None =
     sequence value reached after it.  The last day is also written whole, with
     its sequence value, as the current snapshot.
     """
-    run = new_run_dir(spark, "daily_batch_replay")
     source = table_path(base, "goods")
     g = table(spark, base, "goods")
     log = table(spark, base, "goods_changes").withColumn("_day", F.to_date("arrived"))
@@ -236,9 +244,9 @@ def daily_snapshot(spark: SparkSession, run: str, base: str, day: _dt.date) -> D
     before = table(spark, base, "goods").select(F.lit(None).cast("date").alias("_day"), *GOODS_COLS)
     both = before.unionByName(days.select("_day", *GOODS_COLS))
     row = F.struct(*[F.col(c) for c in GOODS_COLS])
-    latest = both.groupBy("id").agg(
-        F.max_by(row, F.coalesce(F.col("_day"), F.lit(_dt.date(1, 1, 1)))).alias("r")
-    )
+    # The source row ranks below every day's row of the same key.
+    rank = F.coalesce(F.unix_date(F.col("_day")).cast("long"), F.lit(-(1 << 40)))
+    latest = both.groupBy("id").agg(F.max_by(row, rank).alias("r"))
     return latest.select(*[F.col("r")[c].alias(c) for c in GOODS_COLS])
 
 

@@ -115,3 +115,22 @@ def test_doc_versions_end_in_the_replayed_register(spark, data_dir):
     outcomes = docs.doc_change_outcomes(spark, base)
     effective = outcomes.filter("outcome IN ('inserted', 'patched', 'soft_deleted', 'replaced')")
     assert versions.count() == effective.count()
+
+
+def test_daily_snapshots_equal_replays_up_to_their_day(spark, data_dir, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    base = f"{data_dir}/sf0.001"
+    run = f"{scratch}/daily"
+    goods.daily_replay_into(spark, base, run)
+    index = {r["day"]: r["last_key"] for r in spark.read.parquet(f"{run}/days_index").collect()}
+    day = sorted(index)[len(index) // 2]
+    log = spark.read.parquet(f"{base}/goods_changes.parquet").filter(F.to_date("arrived") <= F.lit(day))
+    rp = goods.goods_replay(spark, base, changes=log)
+    want = sorted(map(tuple, rp.table.collect()), key=repr)
+    got = sorted(map(tuple, goods.daily_snapshot(spark, run, base, day).collect()), key=repr)
+    assert got == want
+    assert index[day] == rp.last_key
+    assert isinstance(day, dt.date)
