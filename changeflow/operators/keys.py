@@ -48,9 +48,9 @@ def assign_sequence_keys(
 
     Rows that tie on every ordering column are copies of one call and share a key.
     ``bucket`` optionally gives the ranges to rank in (any column that never
-    decreases along ``order`` and takes at most about ``max_buckets`` values,
-    since their counts are broadcast); by default the first ordering column is
-    cut into at most ``max_buckets`` equal ranges.
+    decreases along ``order``); by default the first ordering column is cut
+    into at most ``max_buckets`` equal ranges.  The per-range offsets are
+    broadcast only when there are at most ``max_buckets`` ranges.
     Returns the numbered rows, the number of keys used and the new last key.
     """
     order = list(order)
@@ -63,6 +63,7 @@ def assign_sequence_keys(
     if stats is None or stats["n"] == 0:
         return Numbered(rows.withColumn(key, F.lit(None).cast("long")), 0, int(last_key))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    bounded = bucket is None
     if bucket is None:
         width = max(1, -(-(hi - lo + 1) // max_buckets))
         bucket = ((lv - F.lit(lo)) / F.lit(width)).cast("long")
@@ -80,8 +81,10 @@ def assign_sequence_keys(
             F.lit(0),
         ).alias("_noff"),
     )
+    if not bounded:
+        bounded = counts.count() <= max_buckets
     out = (
-        ranked.join(F.broadcast(offsets), "_nb")
+        ranked.join(F.broadcast(offsets) if bounded else offsets, "_nb")
         .withColumn(key, (F.lit(int(last_key)) + F.col("_noff") + F.col("_nr")).cast("long"))
         .drop("_nb", "_nr", "_noff")
     )
