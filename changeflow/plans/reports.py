@@ -205,7 +205,10 @@ def change_log_intake(spark: SparkSession, base: str) -> DataFrame:
     cols = [f.name for f in declared_schema("goods_changes").fields]
     log = distinct_calls(raw).select(*cols, F.to_date("arrived").alias("day"), intake_check().alias("check"))
     log_path = f"{run}/log"
-    write_table(log, log_path, source=table_path(base, "goods_changes"), partition_by=["day"])
+    # Range-partitioned on (day, _seq): a few files per day folder, and a busy day
+    # still spreads over several tasks.
+    ordered = log.repartitionByRange("day", "_seq")
+    write_table(ordered, log_path, source=table_path(base, "goods_changes"), partition_by=["day"])
     landed = spark.read.schema(log.schema).option("basePath", log_path).parquet(log_path)
     write_table(landed.filter(F.col("check") != "ok"), f"{run}/quarantine")
     return landed.select(*cols, "day", "check")
