@@ -92,6 +92,19 @@ class Replay:
         r = self.results.filter(F.col("outcome").isin(*REJECTED))
         return r.withColumnRenamed("outcome", "reason").drop("_out_key")
 
+    def raise_on_reject(self, sample: int = 5) -> "Replay":
+        """Fail, before anything is written, if any call was rejected.
+
+        Runs one job over the per-call results; a few rejected calls are named in
+        the error.  Returns the replay unchanged when every call was accepted.
+        """
+        bad = self.results.filter(F.col("outcome").isin(*REJECTED))
+        rows = bad.select(*self.call_cols, "outcome").limit(sample).collect()
+        if rows:
+            shown = ", ".join(f"{tuple(r)[:-1]}: {r['outcome']}" for r in rows)
+            raise ValueError(f"rejected calls in the batch, for example {shown}")
+        return self
+
     def versions(self) -> DataFrame:
         """The row of the key right after each call that changed it."""
         return _versions(self)
@@ -199,6 +212,7 @@ def apply_changes(
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     chunk: Column | None = None,
     stage=None,
+    on_error: str = "quarantine",
 ) -> Replay:
     """Replay ``changes`` onto ``target`` in ``order`` and return the lazy outputs.
 
@@ -219,7 +233,13 @@ def apply_changes(
     by writing them to a run folder and reading them back) so that the table,
     the results and the versions all start from them instead of each repeating
     the scan, the classification and the key numbering.
+
+    ``on_error="quarantine"`` (the default) sets rejected calls aside in the
+    results; ``"raise"`` fails at once if any call is rejected, so a caller
+    writes nothing from a batch with errors.
     """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
     spec.require_audited()
     key = spec.key
     order = tuple(order)
@@ -285,7 +305,7 @@ def apply_changes(
     )
     scored = scanned.select(*changes.columns, F.col(KEY).alias("_out_key"), _outcome().alias("outcome"))
     results = scored.unionByName(pre)
-    return Replay(
+    replay = Replay(
         table=table,
         results=results,
         last_key=new_last,
@@ -297,6 +317,7 @@ def apply_changes(
         call_cols=call_cols,
         touched_keys=stored_keys,
     )
+    return replay.raise_on_reject() if on_error == "raise" else replay
 
 
 def _outcome() -> Column:

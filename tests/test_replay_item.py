@@ -115,3 +115,14 @@ def test_repeated_delivery_counts_once(spark):
     assert got == EXPECTED
     assert rp.results.count() == len(CHANGES)
     assert rp.last_key == 102
+
+
+def test_raise_mode_fails_before_anything_is_written(spark):
+    target = spark.createDataFrame([r + SEED for r in STORED], TSCHEMA)
+    rows = [c[:6] + c[6] for c in CHANGES]
+    changes = spark.createDataFrame(rows, CSCHEMA)
+    with pytest.raises(ValueError, match="rejected calls"):
+        apply_changes(target, changes, ITEM, LOCAL, last_key=100, on_error="raise")
+    clean = changes.filter("_seq NOT IN (13, 14, 15, 16)")
+    rp = apply_changes(target, clean, ITEM, LOCAL, last_key=100, on_error="raise")
+    assert rp.table.count() == len(EXPECTED)
