@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bits import has_bit, set_bit
 from ..functions.stamps import stamp_author, stamp_login, stamp_time, typed_lit, update_state_bits
-from ..operators.audited import edit, exchange_upsert, patch_rows, soft_delete
+from ..operators.audited import audited_insert, edit, exchange_upsert, patch_rows, soft_delete
 from ..operators.keys import assign_sequence_keys
 from ..operators.lookup import lookup_join
 from ..operators.ordering import ntz_micros
@@ -253,8 +253,9 @@ def daily_snapshot(spark: SparkSession, run: str, base: str, day: _dt.date) -> D
 # ---------------------------------------------------------- single-code calls
 def goods_audited_insert(spark: SparkSession, base: str, *, last_key=None, **kw) -> DataFrame:
     """Op 0 calls only: generated keys, initial state and stamps; existing keys refused."""
-    c = table(spark, base, "goods_changes").filter(F.col("_op") == 0)
-    return goods_replay(spark, base, changes=c, last_key=last_key, **kw).table.select(*GOODS_COLS)
+    c = table(spark, base, "goods_changes").filter(F.col("_op") == 0).drop("_op")
+    rp = audited_insert(table(spark, base, "goods"), c, spec(spark, base, "goods"), _ctx(**kw), last_key=last_key)
+    return rp.table.select(*GOODS_COLS)
 
 
 def goods_patch(spark: SparkSession, base: str, **kw) -> DataFrame:

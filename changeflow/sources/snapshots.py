@@ -23,7 +23,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -178,14 +177,6 @@ def append_batch(df: DataFrame, folder: str, batch: str) -> str:
     return dest
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
-
-
-def stamp_batch(df: DataFrame, batch: str) -> DataFrame:
-    return df.withColumn("batch", F.lit(batch))
-
-
 def staged(spark: SparkSession, folder: str):
     """A function that writes a frame under ``folder`` and returns it read back.
 
