@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from changeflow.operators.replay import apply_changes
 from changeflow.spec import AuditContext, spec_from_flags
