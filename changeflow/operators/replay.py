@@ -31,7 +31,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.bits import clear_bit_when, set_bit
@@ -109,6 +109,10 @@ class Replay:
         """The row of the key right after each call that changed it."""
         return _versions(self)
 
+    def period_end_rows(self, period: str) -> DataFrame:
+        """The row of each key at the end of every period in which it had calls."""
+        return _period_end_rows(self, period)
+
 
 def _row_struct(cols: Sequence[str]) -> Column:
     return F.struct(F.col(POS).alias("p"), *[F.col(c) for c in cols])
@@ -380,3 +384,30 @@ def outbox_feed(results: DataFrame, table_name: str, key_alias: str = "out_id")
     return results.filter(op.isin(0, 1, 2) & o.isin(*LOCAL_OUTCOMES)).select(
         F.lit(table_name).alias("table_name"), "_seq", "_op", F.col("_out_key").alias(key_alias)
     )
+
+
+def _period_end_rows(rp: Replay, period: str) -> DataFrame:
+    """Rows at the end of each period (a call column that never decreases along the order).
+
+    The fold aggregates are taken per key and period (combined map-side, so a
+    hot key costs one row per period), then accumulated over each key's
+    periods by a window that holds one row per period of the key.
+    """
+    spec, target = rp.spec, rp.target
+    key = spec.key
+    tsch = target.schema
+    row_cols = [c for c in target.columns if c != key]
+    aggs = _fold_aggregates(spec, row_cols)
+    per = rp.calls.groupBy(KEY, period).agg(*[a.fn(a.expr).alias(a.name) for a in aggs])
+    upto = Window.partitionBy(KEY).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per = per.select(KEY, period, *[a.fn(F.col(a.name)).over(upto).alias(a.name) for a in aggs])
+    stored = _stored(target, key, row_cols).join(rp.touched_keys.select(KEY), KEY, "left_semi")
+    merged = _with_anchor(per.join(stored, KEY, "left"))
+    kind, vals = _finalize(spec, tsch, rp.ctx)
+    return merged.filter(kind.isNotNull()).select(
+        F.col(period),
+        *[
+            (F.col(KEY) if c == key else vals.get(c, F.col(f"_s_{c}"))).cast(tsch[c].dataType).alias(c)
+            for c in target.columns
+        ],
+    )

@@ -213,13 +213,7 @@ def daily_replay_into(spark: SparkSession, base: str, run: str, *, last_key: int
         chunk=daily_chunk(width=width),
         stage=staged(spark, run),
     )
-    row = F.struct(*[F.col(c) for c in GOODS_COLS])
-    day_rows = (
-        rp.versions()
-        .groupBy("_day", "id")
-        .agg(F.max_by(row, F.col("_seq")).alias("r"))
-        .select("_day", *[F.col("r")[c].alias(c) for c in GOODS_COLS])
-    )
+    day_rows = rp.period_end_rows("_day").select("_day", *GOODS_COLS)
     # Range-partitioning by day first gives each day's folder a few files instead of
     # one per task, while a large day still spreads over several tasks.
     write_table(day_rows.repartitionByRange("_day", "id"), f"{run}/days", source=source, partition_by=["_day"])
