@@ -29,3 +29,26 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "EqualTo(_op,3)" in plan
     scan = [line for line in plan.split("\n") if "inbound_feed.parquet" in line]
     assert scan and all("name" not in line.split("ReadSchema:")[1] for line in scan)
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window specifications whose first argument is an ordering, i.e. with no partition columns."""
+    out = []
+    for spec in plan.split("windowspecdefinition(")[1:]:
+        first = spec.split(",", 1)[0]
+        if " ASC" in first or " DESC" in first:
+            out.append(spec.split(")", 1)[0])
+    return out
+
+
+@pytest.mark.parametrize(
+    "job",
+    [goods.goods_change_outcomes, goods.goods_version_history, docs.doc_change_outcomes, stock.stock_ops_rejects],
+    ids=lambda f: f.__name__,
+)
+def test_only_bounded_windows_lack_partitions(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "windowspecdefinition(" in plan
+    for spec in _unpartitioned_windows(plan):
+        # The key-numbering prefix sum runs over at most max_buckets range counts.
+        assert spec.startswith("_nb"), spec
