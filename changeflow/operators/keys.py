@@ -31,6 +31,7 @@ DEFAULT_MAX_BUCKETS = 1 << 16
 
 @dataclass
 class Numbered:
+    """Rows with their new keys, how many keys were used, and the last key used."""
     rows: DataFrame
     count: int
     last_key: int

@@ -94,6 +94,7 @@ def update_rows(t: DataFrame, rows: DataFrame, spec: TableSpec, order: str = "_s
 
 @dataclass
 class InsertResult:
+    """The table with the accepted inserts appended, and the refused calls with their reason."""
     table: DataFrame
     rejects: DataFrame
 
@@ -145,6 +146,7 @@ def normalise_action(c: Column) -> Column:
 
 @dataclass
 class PlainReplay:
+    """Lazy outputs of a plain replay: the new table and one result per distinct call."""
     table: DataFrame
     results: DataFrame
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class RunningAgg:
+    """One running aggregate: its output name, ``max`` or ``min``, and the expression it aggregates."""
     name: str
     kind: str  # "max" or "min"
     expr: Column

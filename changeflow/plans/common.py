@@ -10,6 +10,7 @@ from ..spec import TableSpec, load_spec
 
 
 def table(spark: SparkSession, base: str, name: str, *, check: bool = False) -> DataFrame:
+    """Table ``name`` of the set in ``base``, read with its declared schema (checked when ``check``)."""
     return read_table(spark, base, name, check=check)
 
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the doc_register jobs.
 
-Keys arrive as text; ``_KEY_BIN`` parses them the way the jobs do, and
+Keys arrive as text; :func:`key_bin` parses them the way the jobs do, and
 ``_GEN_KEY`` is the same repeatable UUID the jobs generate for keyless inserts:
 SHA-256 of ``namespace:_seq``, cut to 16 bytes, with version nibble 8 and the
 RFC variant bits.  The replay walks each key's history with windows, as in
@@ -25,6 +25,7 @@ def key_bin(col: str) -> str:
 
 
 def key_valid(col: str) -> str:
+    """True when the key text in ``col`` spells 16 bytes in an accepted form."""
     return f"regexp_full_match({_norm(col)}, '{_UUID}')"
 
 

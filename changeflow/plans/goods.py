@@ -359,6 +359,7 @@ def merged_chunk_width(log: DataFrame, calls_per_chunk: int = 1 << 16) -> int:
 def exchange_replay(
     spark: SparkSession, base: str, *, last_key=None, log: DataFrame | None = None, target=None, stage=None, **kw
 ) -> Replay:
+    """Inbound images and local calls replayed as one log in merged time order, as lazy outputs."""
     t = target if target is not None else table(spark, base, "goods")
     m = log if log is not None else merged_log(spark, base)
     return apply_changes(
@@ -403,6 +404,7 @@ def goods_view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def not_deleted(state: Column) -> Column:
+    """True unless the deleted bit is set; a NULL mask counts as not deleted."""
     return state.isNull() | ~has_bit(state, 0)
 
 

@@ -18,6 +18,7 @@ CUTOFF = _dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
 def context(now=None, login=None, author=None) -> AuditContext:
+    """The audit context of a batch, with the defaults above for what is not given."""
     return AuditContext(
         now=NOW if now is None else now,
         login=LOGIN if login is None else login,

@@ -69,6 +69,7 @@ def stock_key_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_replay(spark: SparkSession, base: str, *, calls: DataFrame | None = None, target: DataFrame | None = None, check: bool = False):
+    """stock_ops replayed onto stock with the plain rules, as lazy outputs."""
     t = target if target is not None else table(spark, base, "stock")
     c = calls if calls is not None else table(spark, base, "stock_ops", check=check)
     return apply_plain_log(t, c, spec(spark, base, "stock"))

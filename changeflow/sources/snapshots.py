@@ -55,6 +55,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -82,6 +83,7 @@ def write_table(df: DataFrame, dest: str, *, source: str | None = None, partitio
 
 @dataclass(frozen=True)
 class Snapshot:
+    """A written snapshot: its folder, the data folder inside it, and the sequence value stored with it."""
     path: str
     data: str
     last_key: int | None
@@ -94,6 +96,7 @@ def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
 
 
 def read_meta(spark: SparkSession, snapshot_path: str) -> dict | None:
+    """The metadata stored with a snapshot, or None if it is not complete."""
     meta = f"{snapshot_path.rstrip('/')}/meta"
     if not path_exists(spark, meta):
         return None

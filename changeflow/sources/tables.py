@@ -36,10 +36,12 @@ DECLARED = {
 
 
 def declared_schema(name: str) -> StructType:
+    """The declared schema of table ``name``."""
     return StructType.fromDDL(DECLARED[name])
 
 
 def table_path(base: str, name: str) -> str:
+    """Where table ``name`` of the set in ``base`` is stored."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -31,6 +31,7 @@ LOGIN_COLUMN_NAMES = ("log_user", "auser")
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """One column of a table description: name, position, declared type, domain, flags and default."""
     name: str
     pos: int
     sql_type: str = ""

@@ -77,6 +77,7 @@ class StreamTable:
 
 @dataclass(frozen=True)
 class Committed:
+    """A micro-batch whose snapshot is complete: its id and the attempt folder that holds it."""
     batch_id: int
     path: str
     spark: SparkSession
