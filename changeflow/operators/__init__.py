@@ -1,0 +1 @@
+"""DataFrame operators: audited and plain replays, key numbering, running scans and hot-key lookups."""
