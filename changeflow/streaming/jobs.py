@@ -16,6 +16,7 @@ from ..operators.plain import apply_plain_log
 from ..operators.replay import apply_changes
 from ..plans.docs import malformed_key, parse_doc_keys, unparse
 from ..plans.goods import GOODS_COLS, MERGED_CALL, MERGED_ORDER, desk_op3, merged_chunk_width
+from ..sources.snapshots import staged
 from ..sources.tables import declared_schema
 from ..spec import AuditContext, TableSpec
 from .batches import BatchOutput, StreamTable, latest_table, run_stream
@@ -38,6 +39,12 @@ def _audited_output(rp) -> BatchOutput:
     return BatchOutput(rp.table, rp.results, rejects, rp.last_key)
 
 
+def _stage(spark: SparkSession, root: str):
+    """Stage each batch's keyed calls under the stream's state folder, so the new table
+    and the results start from them instead of numbering the keys twice."""
+    return staged(spark, f"{root.rstrip('/')}/staged")
+
+
 def _keep_current(spark: SparkSession, stream: DataFrame, st: StreamTable, available_now: bool) -> DataFrame:
     q = run_stream(spark, stream, st, available_now=available_now)
     return latest_table(spark, st) if available_now else q
@@ -58,7 +65,8 @@ def stream_goods_changes(
     """Keep goods current from goods_changes files, with the batch replay's rules."""
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
-        return _audited_output(apply_changes(current, calls, spec, ctx, last_key=lk, reject=desk_op3()))
+        rp = apply_changes(current, calls, spec, ctx, last_key=lk, reject=desk_op3(), stage=_stage(spark, root))
+        return _audited_output(rp)
 
     st = StreamTable(root, goods_path, declared_schema("goods"), apply, initial_last_key=last_key)
     return _keep_current(spark, file_stream(spark, landing, "goods_changes", max_files_per_trigger), st, available_now)
@@ -79,7 +87,7 @@ def stream_inbound_feed(
     """Receive inbound_feed files into goods, each row with its own operation code."""
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
-        return _audited_output(apply_changes(current, calls, spec, ctx, last_key=lk))
+        return _audited_output(apply_changes(current, calls, spec, ctx, last_key=lk, stage=_stage(spark, root)))
 
     st = StreamTable(root, goods_path, declared_schema("goods"), apply, initial_last_key=last_key)
     return _keep_current(spark, file_stream(spark, landing, "inbound_feed", max_files_per_trigger), st, available_now)
@@ -100,7 +108,9 @@ def stream_doc_changes(
     """Keep doc_register current from doc_changes files; generated keys depend only on the call."""
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
-        rp = apply_changes(current, parse_doc_keys(calls), spec, ctx, namespace=namespace, reject=malformed_key())
+        rp = apply_changes(
+            current, parse_doc_keys(calls), spec, ctx, namespace=namespace, reject=malformed_key(), stage=_stage(spark, root)
+        )
         out = _audited_output(rp)
         return BatchOutput(out.table, out.results, lambda r: unparse(out.rejects(r)), None)
 
@@ -175,6 +185,7 @@ def stream_exchange(
             call_cols=MERGED_CALL,
             reject=F.when(F.col("_src") == 1, desk_op3()),
             chunk_width=merged_chunk_width(calls),
+            stage=_stage(spark, root),
         )
         return _audited_output(rp)
 
