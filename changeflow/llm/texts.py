@@ -27,11 +27,6 @@ _WHITE = bytes([0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 
-def crc_bucket(col: str, n: int):
-    """Remainder of the CRC-32 of a column's text form, as used to hold rows out of training; NULL counts as ''."""
-    return F.crc32(F.coalesce(F.col(col).cast("string"), F.lit("")).cast("binary")) % n
-
-
 def slices(texts: Sequence[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive groups of texts of bounded size, each with the position of its first text; NULL becomes b''."""
     first, group, size = 0, [], 0
