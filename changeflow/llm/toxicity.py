@@ -9,7 +9,8 @@ the logistic of their sum.
 
 Insults and label weights are learned from labelled documents.  An insult is a
 word or the stem of a word family that occurs, far beyond chance, only in toxic
-documents; stems also match inflections that training never saw.
+documents; one that clean documents use at times is a hint, and several hints
+count as much as an insult.  Stems also match inflections that training never saw.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ SAMPLE_ROWS = 20000
 #: Score from which a document counts as toxic.
 TOXIC = 0.3
 
-#: Symbols: i insult, t threatening verb, y target, n negation, r reporting verb, o other word.
-SYMBOLS = "itynro"
+#: Symbols: i insult, h hint, t threatening verb, y target, n negation, r reporting verb, o other word.
+SYMBOLS = "ihtynro"
 # Function words of the grammar, by symbol.
 WORDS = {
     "t": "kill hurt destroy shoot stab strangle attack beat murder töten schlagen matar golpear tuer frapper".split(),
@@ -38,17 +39,19 @@ WORDS = {
     "n": "not never no isn aren wasn don nicht kein keine nunca jamás pas jamais".split(),
     "r": "said says called calls wrote writes quoted claimed told sagte nannte dijo llamó dit appelé".split(),
 }
-#: Labels of a clause's matches: plain insult, insult with a target, denied, reported, threat.
-LABELS = "iadqT"
+#: Labels of a clause's matches: plain insult, insult with a target, denied, reported, threat, hint.
+LABELS = "iadqTh"
 #: Weights before any label is seen, with the bias last.
-PRIOR = np.array([3.0, 4.0, 1.0, 1.0, 4.0, -3.0])
+PRIOR = np.array([3.0, 4.0, 1.0, 1.0, 4.0, 1.0, -3.0])
 
 WORD = re.compile(r"[^\W_]+")
 CLAUSE = re.compile(r"[.!?;:\n]+")
 #: Lengths of stems that are tried.
-STEM = (4, 10)
-#: Chance that any stem is taken for an insult by accident.
+STEM = (3, 10)
+#: Chance that any pattern is taken into the lexicon by accident.
 RISK = 0.01
+#: Shares of a pattern's matches that lie in toxic documents: of an insult, and of a hint, at least.
+INSULT_SHARE, HINT_SHARE = 0.98, 0.6
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ REPORTED = Transducer({(0, "r"): (1, "r"), (1, "i"): (1, "q"), (1, "t"): (1, "o"
 #: A negation covers the next three words.
 NEGATED = Transducer(
     {(s, "n"): (3, "n") for s in range(4)}
-    | {(s, x): (s - 1, {"i": "d", "t": "o"}.get(x, x)) for s in (1, 2, 3) for x in "ityroq"}
+    | {(s, x): (s - 1, {"i": "d", "t": "o"}.get(x, x)) for s in (1, 2, 3) for x in "ihtyroq"}
 )
 #: An insult after a target in the same clause is an attack.
 TARGETED = Transducer({(0, "y"): (1, "y"), (1, "i"): (1, "a")})
@@ -89,9 +92,9 @@ THREATENED = Transducer({(0, "t"): (1, "o"), (1, "y"): (0, "T")})
 
 @dataclass
 class Grammar:
-    """The composed machine with a lexicon of insults (words end in '$', stems do not)."""
+    """The composed machine with a lexicon: symbols 'i' and 'h' by word (ending in '$') or stem."""
 
-    insults: frozenset[str]
+    lexicon: dict[str, str]
     seen: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -99,8 +102,9 @@ class Grammar:
         self.fixed = {w: s for s, words in WORDS.items() for w in words}
 
     def symbol(self, word: str) -> str:
-        if word + "$" in self.insults or any(word[:k] in self.insults for k in range(STEM[0], min(len(word), STEM[1]) + 1)):
-            return "i"
+        for pattern in (word + "$", *(word[:k] for k in range(STEM[0], min(len(word), STEM[1]) + 1))):
+            if pattern in self.lexicon:
+                return self.lexicon[pattern]
         return self.fixed.get(word, "o")
 
     def labels(self, text: str) -> list[int]:
@@ -112,7 +116,7 @@ class Grammar:
         for w in words.difference(seen):
             seen[w] = self.symbol(w)
         found: Counter[str] = Counter()
-        if any(seen[w] in "it" for w in words):
+        if any(seen[w] in "iht" for w in words):
             for clause in CLAUSE.split(text):
                 state = 0
                 for w in WORD.findall(clause):
@@ -121,22 +125,22 @@ class Grammar:
         return [found[x] for x in LABELS]
 
 
-def label_counts(df: DataFrame, text_col: str, insults: frozenset[str]) -> DataFrame:
+def label_counts(df: DataFrame, text_col: str, lexicon: dict[str, str]) -> DataFrame:
     """``df`` with ``labels``: the matches of each label in every text."""
 
     def make():
-        grammar = Grammar(insults)
+        grammar = Grammar(lexicon)
         return lambda texts: {"labels": [grammar.labels(t.decode("utf-8", "replace")) for t in texts]}
 
     return with_text_columns(df, text_col, make, "labels array<double>")
 
 
-def learn_insults(sample: DataFrame) -> frozenset[str]:
+def learn_lexicon(sample: DataFrame) -> dict[str, str]:
     """Words and stems that mark toxic documents, from a sample with ``text`` and ``label``.
 
     A pattern counts once for each document and word that it matches.  It is taken if
-    at most one match in fifty is in a clean document, and if so many matches in toxic
-    documents only would not happen by accident among all patterns tried.
+    its share of matches in toxic documents is high, and would not arise by accident
+    in any of the patterns tried, by the likelihood ratio against the overall rate.
     """
 
     def make():
@@ -149,38 +153,36 @@ def learn_insults(sample: DataFrame) -> frozenset[str]:
     patterns = patterns.where("pattern is not null").groupBy("pattern").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     rate = sample.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < rate < 1:
-        return frozenset()
-    total = patterns.count()
-    least = np.log(total / RISK) / -np.log(rate)
-    found = patterns.where((F.col("bad") >= float(least)) & (F.col("n") - F.col("bad") <= 0.02 * F.col("bad")))
-    # Patterns share the words of a bounded sample, so there are few; each is a short string.
-    bad = {r.pattern: r.bad for r in found.select("pattern", "bad").toLocalIterator()}
-    taken: set[str] = set()
-    for p in sorted(bad, key=lambda p: (len(p), p)):
-        if any(p[:k] in taken for k in range(STEM[0], len(p))):
-            continue
-        # The longest stem with the same matches is the most careful one.
-        longer = [q for q in bad if q.startswith(p) and q[-1] != "$" and bad[q] == bad[p]]
-        taken.add(max([p, *longer], key=len))
-    return frozenset(taken)
+        return {}
+    total, share = patterns.count(), F.col("bad") / F.col("n")
+    clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
+    evidence = F.col("n") * (share * F.log(share / rate) + clean)
+    found = patterns.where(share >= HINT_SHARE).select("pattern", share.alias("share"), evidence.alias("evidence"))
+    # Few patterns of a bounded sample pass; each is a short string.
+    rows = found.where(F.col("evidence") >= float(np.log(total / RISK))).collect()
+    lexicon: dict[str, str] = {}
+    for r in sorted(rows, key=lambda r: (-r.evidence, r.pattern[-1] == "$", -len(r.pattern), r.pattern)):
+        if not any(r.pattern.startswith(p) or p.startswith(r.pattern) for p in lexicon):
+            lexicon[r.pattern] = "i" if r.share >= INSULT_SHARE else "h"
+    return lexicon
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What training learns: the insults, and the weight of each label with the bias last."""
+    """What training learns: the lexicon, and the weight of each label with the bias last."""
 
-    insults: frozenset[str]
+    lexicon: dict[str, str]
     weights: np.ndarray
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from at most ``rows`` labelled documents; ``labels`` has ``doc_id`` and ``toxic``."""
     sample = labelled_sample(docs, labels, "doc_id", "text", "toxic", rows)
-    insults = learn_insults(sample)
-    counted = label_counts(sample, "text", insults).select("labels", "label").groupBy("labels", "label").count().toPandas()
+    lexicon = learn_lexicon(sample)
+    counted = label_counts(sample, "text", lexicon).select("labels", "label").groupBy("labels", "label").count().toPandas()
     x = np.array(counted["labels"].tolist(), dtype=float).reshape(-1, len(LABELS))
     repeat = np.repeat(np.arange(len(x)), counted["count"].to_numpy(dtype=int))
-    return ToxicityModel(insults, fit_logistic(np.minimum(x, 5)[repeat], counted["label"].to_numpy(dtype=float)[repeat], PRIOR))
+    return ToxicityModel(lexicon, fit_logistic(np.minimum(x, 5)[repeat], counted["label"].to_numpy(dtype=float)[repeat], PRIOR))
 
 
 def score_toxicity(df: DataFrame, text_col: str, model: ToxicityModel, out_col: str = "score") -> DataFrame:
@@ -192,7 +194,7 @@ def score_toxicity(df: DataFrame, text_col: str, model: ToxicityModel, out_col:
     *weights, bias = model.weights.tolist()
 
     def make():
-        grammar = Grammar(model.insults)
+        grammar = Grammar(model.lexicon)
 
         def score(text: bytes) -> float:
             total = sum(w * min(n, 5) for w, n in zip(weights, grammar.labels(text.decode("utf-8", "replace")), strict=True))
