@@ -193,11 +193,12 @@ def linked_classes(grams: DataFrame, sizes: DataFrame, percent: int, stage) -> D
 def similar_documents(
     df: DataFrame, id_col: str, text_col: str, *, words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
-    """Rows ``id_col``, ``n_grams``, ``class`` and ``component_id``, one for each row of ``df``.
+    """Rows ``id_col``, ``n_grams``, ``class``, ``component`` and ``component_id``, one for each row of ``df``.
 
     Two documents are linked when at least ``percent`` of all their distinct
     ``words``-grams are common to both.  ``component_id`` is the smallest id reachable
-    by links, the document's own included.  Words end at white space, and A-Z are read
+    by links, the document's own included; ``component`` tells components apart even if
+    ids repeat.  Words end at white space, and A-Z are read
     as lower case.  A text of fewer words is one gram; NULL, empty or blank texts have
     none and are linked with nothing.  Repeated rows are linked as equal texts.  Rows
     with a NULL id take part, but never name a component unless all its ids are NULL.
@@ -211,9 +212,23 @@ def similar_documents(
     linked = linked_classes(class_grams(named, "text", words), sizes.select("class", "n"), percent, stage)
     named_classes = sizes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     lowest = named_classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    answer = stage(named_classes.join(lowest, "component").select("class", "component_id"))
+    answer = stage(named_classes.join(lowest, "component").select("class", "component", "component_id"))
     out = docs.join(answer, "class", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    return out.select(F.col("id").alias(id_col), "n_grams", "class", "component_id")
+    return out.select(F.col("id").alias(id_col), "n_grams", "class", "component", "component_id")
+
+
+def keep_one_of_similar(df: DataFrame, id_col: str, text_col: str, *, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The row with the smallest id of each component, and all rows without words.
+
+    Repeated rows count as similar, so one of them stays.  Columns are those of ``df``.
+    """
+    found = similar_documents(df, id_col, text_col, words=words, percent=percent).where("class is not null")
+    first = F.min(F.struct(F.coalesce(F.xxhash64(id_col), F.lit(0)).alias("id_hash"), "class"))
+    chosen = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component").agg(first.alias("kept"))
+    named = with_classes(df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(f"`{text_col}`").alias("text")), "text", words)
+    named = named.withColumn("id_hash", F.xxhash64(F.col("row").getField(id_col)))
+    one = named.where("class is not null").join(chosen.select("kept.*"), ["class", "id_hash"]).dropDuplicates(["class", "id_hash"])
+    return one.select("row.*").union(named.where("class is null").select("row.*"))
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
