@@ -26,7 +26,7 @@ from .training import in_training
 SHARE = 1e-6
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x5BD1E995A3C59AC3)
-#: Distinct keys that a task adds up before it sends their counts.
+#: Keys that a task gathers, from slices of texts, before it adds them up and sends their counts.
 PENDING = 1 << 20
 
 
@@ -54,16 +54,21 @@ def count_keys(df: DataFrame, text_col: str, make: Callable[[], Callable[[list[b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = make()
-        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        waiting, size = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))], 0
+
+        def added() -> pa.RecordBatch:
+            keys, place = np.unique(np.concatenate([k for k, _ in waiting]), return_inverse=True)
+            n = np.bincount(place, weights=np.concatenate([n for _, n in waiting]), minlength=len(keys)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
         for batch in batches:
             for _, texts in slices(batch.column(0).to_pylist()):
-                more, n = np.unique(find(texts).view(np.int64), return_counts=True)
-                keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
-                counts = np.bincount(place, weights=np.concatenate([counts, n]), minlength=len(keys)).astype(np.int64)
-                if len(keys) > PENDING:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-                    keys, counts = keys[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+                waiting.append(np.unique(find(texts).view(np.int64), return_counts=True))
+                size += len(waiting[-1][0])
+                if size > PENDING:
+                    yield added()
+                    waiting, size = waiting[:1], 0
+        yield added()
 
     found = df.select(F.col(f"`{text_col}`").cast("binary")).mapInArrow(run, "key long, n long")
     return found.groupBy("key").agg(F.sum("n").alias("n"))

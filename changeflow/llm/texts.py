@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Texts handed to a function at once hold about this many bytes (one longer text is handed over alone).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Words are hashed in runs that cover about this many bytes.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _WHITE = bytes([0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
