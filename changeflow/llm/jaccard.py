@@ -104,8 +104,8 @@ def shared_grams(grams: DataFrame, sizes: DataFrame, percent: int, stage) -> Dat
     the rest are counted once more.
     """
     users = Window.partitionBy("gram")
-    found = grams.withColumn("users", F.count("*").over(users)).where("users > 1").select("gram", "class")
-    found = stage(found).distinct()
+    # Repeated rows of one class go after the first count, which leaves few rows; all of this is one shuffle.
+    found = grams.withColumn("users", F.count("*").over(users)).where("users > 1").select("gram", "class").distinct()
     for _ in range(2):
         counted = found.withColumn("users", F.count("*").over(users)).where("users > 1")
         entry = F.struct(F.col("users").cast("long").alias("users"), "gram")
@@ -116,7 +116,8 @@ def shared_grams(grams: DataFrame, sizes: DataFrame, percent: int, stage) -> Dat
 
 
 def prefixes(kept: DataFrame, percent: int) -> DataFrame:
-    """Prefix entries of each class: ``gram``, ``class``, ``n``, ``place`` in the ordered set, and ``matches`` asked for.
+    """Prefix entries of each class: ``gram``, ``class``, ``n``, ``matches`` asked for, and the gram's
+    ``place`` in the ordered set and ``i`` among the grams that others use.
 
     With ``n`` grams and an overlap of at least ``o``, the first ``n - o + l`` grams of
     both sides share ``l``.  Grams of one class alone come first and need no entry.
@@ -130,19 +131,31 @@ def prefixes(kept: DataFrame, percent: int) -> DataFrame:
     chosen = spread.where("least > 0").withColumn("matches", F.expr(choice))
     entries = F.posexplode(F.expr("slice(shared, 1, greatest(room + matches, 0))"))
     return chosen.select("class", "n", "alone", "matches", entries.alias("i", "entry")).select(
-        F.col("entry.gram").alias("gram"), "class", "n", (F.col("alone") + F.col("i")).alias("place"), "matches"
+        F.col("entry.gram").alias("gram"), "class", "n", "i", (F.col("alone") + F.col("i")).alias("place"), "matches"
     )
 
 
 def _possible(a: str, b: str, percent: int) -> str:
-    """Whether sizes and places allow two classes enough overlap: what follows a shared gram bounds it."""
-    most = f"least({a}.n - {a}.place, {b}.n - {b}.place) + least({a}.place, {b}.place)"
+    """Whether two classes can be similar enough if this is the rarest gram they share.
+
+    Then all that they share stands from this gram on in both sets.  Pairs meet at
+    several grams; this keeps the first and drops most of the others.
+    """
+    most = f"least({a}.n - {a}.place, {b}.n - {b}.place)"
     return (
         f"least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {percent} "
         f"and ({most}) * 100 >= ({a}.n + {b}.n - ({most})) * {percent}"
     )
 
 
+def enough_matches(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose prefixes share as many grams as the less demanding class asks for."""
+    lists = entries.groupBy("class").agg(F.collect_list("gram").alias("prefix"), F.max("matches").alias("asks"))
+    left, right = (lists.select(*[F.col(c).alias(f"{c}_{x}") for c in lists.columns]) for x in "ab")
+    both = pairs.distinct().join(left, F.col("a") == F.col("class_a")).join(right, F.col("b") == F.col("class_b"))
+    return both.where("size(array_intersect(prefix_a, prefix_b)) >= least(asks_a, asks_b)").select("a", "b")
+
+
 def verified(pairs: DataFrame, kept: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     grams = kept.select("class", "n", F.col("shared.gram").alias("grams"))
@@ -175,19 +188,19 @@ def linked_classes(grams: DataFrame, sizes: DataFrame, percent: int, stage) -> D
     """``class`` and ``component`` of every class that is similar to another."""
     kept = shared_grams(grams, sizes, percent, stage)
     entries = stage(prefixes(kept, percent))
-    # The hub of a gram is the class with the fewest rarer grams: the likeliest centre of near copies.
-    hubs = entries.groupBy("gram").agg(F.min(F.struct("place", "class", "n")).alias("hub")).select("gram", "hub.*")
+    # The hub of a gram is the largest class with the fewest grams of its own: the likeliest centre of near copies.
+    centre = F.struct((F.col("place") - F.col("i")).alias("alone"), (-F.col("n")).alias("size"), "class", "n", "i", "place")
+    hubs = entries.groupBy("gram").agg(F.min(centre).alias("hub")).select("gram", "hub.*")
     spokes = entries.alias("x").join(hubs.alias("h"), F.expr("x.gram = h.gram and x.class <> h.class"))
     spokes = spokes.where(_possible("x", "h", percent)).select(F.col("h.class").alias("a"), F.col("x.class").alias("b"))
-    links = stage(verified(spokes.distinct(), kept, percent))
+    links = stage(verified(enough_matches(spokes, entries), kept, percent))
     first = components(links, stage)
     labelled = entries.join(first, "class", "left").withColumn("component", F.coalesce("component", "class"))
     mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = stage(labelled.join(mixed.select("gram"), "gram"))
     pairs = apart.alias("x").join(apart.alias("y"), F.expr("x.gram = y.gram and x.class < y.class and x.component <> y.component"))
-    pairs = pairs.where(_possible("x", "y", percent)).groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("met"), F.min(F.least("x.matches", "y.matches")).alias("asked")).where("met >= asked")
-    return components(links.union(verified(pairs.select("a", "b"), kept, percent)), stage)
+    pairs = pairs.where(_possible("x", "y", percent)).select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+    return components(links.union(verified(enough_matches(pairs, entries), kept, percent)), stage)
 
 
 def similar_documents(
