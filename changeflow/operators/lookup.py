@@ -55,6 +55,13 @@ def lookup_join(
     ``left_semi`` or ``left_anti`` (the fact side is always kept whole).
     """
     keys = list(keys)
+    # NULL keys match nothing; in the join they would all meet in one task.
+    unkeyed, facts = facts.filter(~_all_set(keys)), facts.filter(_all_set(keys))
+    found = _keyed_join(facts, dim, keys, how, hot_rows, max_hot)
+    return found.unionByName(unkeyed, allowMissingColumns=True) if how in ("left", "left_anti") else found
+
+
+def _keyed_join(facts: DataFrame, dim: DataFrame, keys: list[str], how: str, hot_rows: int, max_hot: int) -> DataFrame:
     hot = hot_keys(facts, keys, hot_rows, max_hot)
     if not hot:
         return facts.join(dim, keys, how)

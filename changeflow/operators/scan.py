@@ -11,8 +11,9 @@ single task.  Instead each key's history is cut into chunks of the ordering
 
 All aggregates must be ``max`` or ``min`` (of numbers or structs), which are
 associative and can be combined with ``greatest`` / ``least``.  The raw rows are
-shuffled once, on ``(key, chunk)``; the chunk summaries are computed from the
-same partitioning and are the only other data that moves.
+shuffled on ``(key, chunk)``, once for the windows and once, reduced to the
+aggregated columns, for the chunk summaries; pass staged rows, so that neither
+reads the source again.
 """
 
 from __future__ import annotations

@@ -75,14 +75,15 @@ def doc_change_replay(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def doc_change_outcomes(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Per distinct call: the parsed or generated key and what the replay did."""
-    rp = doc_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "doc_change_outcomes"))
+    rp = doc_replay(spark, base, stage=stage, **kw)
     return rp.results.select("_seq", "_op", F.col("_out_key").alias("out_key"), "outcome")
 
 
 def doc_change_quarantine(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Rejected calls, malformed key text included, with the reason, in their own folder."""
     run = new_run_dir(spark, "doc_change_quarantine")
-    rp = doc_replay(spark, base, **kw)
+    rp = doc_replay(spark, base, stage=staged(spark, run), **kw)
     cols = list(table(spark, base, "doc_changes").columns) + ["reason"]
     write_table(unparse(rp.quarantine()).select(*cols), f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine").select(*cols)
@@ -90,13 +91,15 @@ def doc_change_quarantine(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def doc_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
     """One outbound message per accepted local call of op 0 to 2."""
-    rp = doc_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "doc_outbox"))
+    rp = doc_replay(spark, base, stage=stage, **kw)
     return outbox_feed(rp.results, "doc_register", "out_key")
 
 
 def doc_version_history(spark: SparkSession, base: str, **kw) -> DataFrame:
     """The doc_register row right after each accepted call, as an audit trail."""
-    rp = doc_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "doc_version_history"))
+    rp = doc_replay(spark, base, stage=stage, **kw)
     return rp.versions().select("_seq", *DOC_COLS)
 
 

@@ -10,6 +10,7 @@ rows read back from what they wrote.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +25,18 @@ from ..operators.plain import key_violations, masked_write, table_view
 from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes, outbox_feed
 from ..sources.snapshots import append_batch, new_run_dir, publish_snapshot, staged, write_snapshot, write_table
 from ..sources.tables import table_path
+from ..spec import TableSpec
 from . import params
 from .common import distinct_calls, spec, table
 
 GOODS_COLS = ["id", "name", "unit", "price", "qty", "state", "moddt", "log_user", "moduser"]
 
 
+def goods_spec(spark: SparkSession, base: str) -> TableSpec:
+    """The description of goods; ``log_user`` takes the login whatever its described domain."""
+    return replace(spec(spark, base, "goods"), login_columns=("log_user",))
+
+
 def _ctx(now=None, login=None, author=None):
     return params.context(now, login, author)
 
@@ -56,7 +63,7 @@ def goods_replay(
     t = target if target is not None else table(spark, base, "goods")
     c = changes if changes is not None else table(spark, base, "goods_changes", check=check)
     return apply_changes(
-        t, c, spec(spark, base, "goods"), _ctx(now, login, author), last_key=last_key, reject=desk_op3(), stage=stage
+        t, c, goods_spec(spark, base), _ctx(now, login, author), last_key=last_key, reject=desk_op3(), stage=stage
     )
 
 
@@ -79,14 +86,15 @@ def goods_change_replay(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def goods_change_outcomes(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Per distinct call: the key it addressed (supplied or generated) and the outcome."""
-    rp = goods_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "goods_change_outcomes"))
+    rp = goods_replay(spark, base, stage=stage, **kw)
     return rp.results.select("_seq", "_op", F.col("_out_key").alias("out_id"), "outcome")
 
 
 def goods_change_quarantine(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Rejected calls with their reason, written to their own folder."""
     run = new_run_dir(spark, "goods_change_quarantine")
-    rp = goods_replay(spark, base, **kw)
+    rp = goods_replay(spark, base, stage=staged(spark, run), **kw)
     write_table(rp.quarantine(), f"{run}/quarantine")
     cols = list(table(spark, base, "goods_changes").columns) + ["reason"]
     return spark.read.parquet(f"{run}/quarantine").select(*cols)
@@ -118,7 +126,7 @@ def goods_key_assignment(spark: SparkSession, base: str, *, last_key: int | None
 def goods_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
     """One outbound message per accepted local call of op 0 to 2, appended once per batch."""
     run = new_run_dir(spark, "goods_outbox")
-    rp = goods_replay(spark, base, **kw)
+    rp = goods_replay(spark, base, stage=staged(spark, run), **kw)
     msgs = outbox_feed(rp.results, "goods")
     append_batch(msgs, f"{run}/outbox", "1")
     return spark.read.parquet(f"{run}/outbox").select("table_name", "_seq", "_op", "out_id")
@@ -126,7 +134,8 @@ def goods_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def goods_delta_images(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Full-row images, as op 3, of every key the replay changed, with its last change."""
-    rp = goods_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "goods_delta_images"))
+    rp = goods_replay(spark, base, stage=stage, **kw)
     last = (
         rp.results.filter(F.col("outcome").isin(*EFFECTIVE))
         .groupBy(F.col("_out_key").alias("id"))
@@ -139,14 +148,16 @@ def goods_delta_images(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def goods_version_history(spark: SparkSession, base: str, **kw) -> DataFrame:
     """The key's row right after each call that changed it."""
-    rp = goods_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "goods_version_history"))
+    rp = goods_replay(spark, base, stage=stage, **kw)
     return rp.versions().select("_seq", *GOODS_COLS)
 
 
 def snapshot_diff(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Per key of the replayed table: added, changed or unchanged, and newly deleted."""
     before = table(spark, base, "goods")
-    rp = goods_replay(spark, base, target=before, **kw)
+    stage = staged(spark, new_run_dir(spark, "snapshot_diff"))
+    rp = goods_replay(spark, base, stage=stage, target=before, **kw)
     old = before.select(*[F.col(c).alias(f"o_{c}") for c in GOODS_COLS])
     j = rp.table.join(old, F.col("id") == F.col("o_id"), "left")
     same = F.lit(True)
@@ -204,7 +215,7 @@ def daily_replay_into(spark: SparkSession, base: str, run: str, *, last_key: int
     rp = apply_changes(
         g,
         log,
-        spec(spark, base, "goods"),
+        goods_spec(spark, base),
         _ctx(**kw),
         last_key=int(start),
         order=("_day", "_seq"),
@@ -248,48 +259,48 @@ def daily_snapshot(spark: SparkSession, run: str, base: str, day: _dt.date) -> D
 def goods_audited_insert(spark: SparkSession, base: str, *, last_key=None, **kw) -> DataFrame:
     """Op 0 calls only: generated keys, initial state and stamps; existing keys refused."""
     c = table(spark, base, "goods_changes").filter(F.col("_op") == 0).drop("_op")
-    rp = audited_insert(table(spark, base, "goods"), c, spec(spark, base, "goods"), _ctx(**kw), last_key=last_key)
+    rp = audited_insert(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw), last_key=last_key)
     return rp.table.select(*GOODS_COLS)
 
 
 def goods_patch(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Op 1 calls only, as partial updates in which NULL keeps the stored value."""
     c = table(spark, base, "goods_changes").filter(F.col("_op") == 1).drop("_op")
-    rp = patch_rows(table(spark, base, "goods"), c, spec(spark, base, "goods"), _ctx(**kw))
+    rp = patch_rows(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw))
     return rp.table.select(*GOODS_COLS)
 
 
 def goods_soft_delete(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Op 2 calls only: set the deleted bit and stamp; rows are kept."""
     c = table(spark, base, "goods_changes").filter(F.col("_op") == 2).drop("_op")
-    rp = soft_delete(table(spark, base, "goods"), c, spec(spark, base, "goods"), _ctx(**kw))
+    rp = soft_delete(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw))
     return rp.table.select(*GOODS_COLS)
 
 
 def goods_exchange_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Op 3 images of inbound_feed with a key: the latest per key replaces or adds the row."""
     f = table(spark, base, "inbound_feed").filter((F.col("_op") == 3) & F.col("id").isNotNull()).drop("_op")
-    rp = exchange_upsert(table(spark, base, "goods"), f, spec(spark, base, "goods"))
+    rp = exchange_upsert(table(spark, base, "goods"), f, goods_spec(spark, base))
     return rp.table.select(*GOODS_COLS)
 
 
 def shop_image_replication(spark: SparkSession, base: str) -> DataFrame:
     """Every inbound row as a full image, whatever its code; keyless rows are refused."""
     f = table(spark, base, "inbound_feed").drop("_op")
-    rp = exchange_upsert(table(spark, base, "goods"), f, spec(spark, base, "goods"))
+    rp = exchange_upsert(table(spark, base, "goods"), f, goods_spec(spark, base))
     return rp.table.select(*GOODS_COLS)
 
 
 def goods_masked_write(spark: SparkSession, base: str) -> DataFrame:
     """Combined-call inserts and updates writing only their flagged columns, unstamped."""
     c = distinct_calls(table(spark, base, "goods_changes"))
-    return masked_write(table(spark, base, "goods"), c, spec(spark, base, "goods")).select(*GOODS_COLS)
+    return masked_write(table(spark, base, "goods"), c, goods_spec(spark, base)).select(*GOODS_COLS)
 
 
 def desk_edit_apply(spark: SparkSession, base: str, *, last_key=None, **kw) -> DataFrame:
     """Users' edits (channel desk): editable columns only, audit columns hidden, ops 0-2."""
     c = table(spark, base, "goods_changes").filter(F.col("channel") == "desk")
-    rp = edit(table(spark, base, "goods"), c, spec(spark, base, "goods"), _ctx(**kw), last_key=last_key)
+    rp = edit(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw), last_key=last_key)
     return rp.table.select(*GOODS_COLS)
 
 
@@ -300,7 +311,7 @@ def inbound_replay(
     """The shops' feed applied with each row's own code; ops 0-2 get the receiver's stamps."""
     t = target if target is not None else table(spark, base, "goods")
     f = feed if feed is not None else table(spark, base, "inbound_feed", check=check)
-    return apply_changes(t, f, spec(spark, base, "goods"), _ctx(**kw), last_key=last_key, stage=stage)
+    return apply_changes(t, f, goods_spec(spark, base), _ctx(**kw), last_key=last_key, stage=stage)
 
 
 def inbound_feed_receive(spark: SparkSession, base: str, **kw) -> DataFrame:
@@ -314,14 +325,16 @@ def inbound_feed_receive(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def inbound_quarantine(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Inbound rows the receive job rejects, with the reason, to send back to the shop."""
-    rp = inbound_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "inbound_quarantine"))
+    rp = inbound_replay(spark, base, stage=stage, **kw)
     cols = list(table(spark, base, "inbound_feed").columns) + ["reason"]
     return rp.quarantine().select(*cols)
 
 
 def inbound_acknowledgements(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Per inbound row: what the receive job did with it."""
-    rp = inbound_replay(spark, base, **kw)
+    stage = staged(spark, new_run_dir(spark, "inbound_acknowledgements"))
+    rp = inbound_replay(spark, base, stage=stage, **kw)
     return rp.results.select("shop_id", "batch_no", "_seq", F.col("_out_key").alias("out_id"), "outcome")
 
 
@@ -365,7 +378,7 @@ def exchange_replay(
     return apply_changes(
         t,
         m,
-        spec(spark, base, "goods"),
+        goods_spec(spark, base),
         _ctx(**kw),
         last_key=last_key,
         order=MERGED_ORDER,
@@ -395,7 +408,7 @@ def exchange_cycle(spark: SparkSession, base: str, **kw) -> DataFrame:
 # ------------------------------------------------------------------ reading
 def goods_key_violations(spark: SparkSession, base: str) -> DataFrame:
     """Key values of goods that are NULL or held by more than one row (Parquet enforces no key)."""
-    return key_violations(table(spark, base, "goods"), spec(spark, base, "goods"))
+    return key_violations(table(spark, base, "goods"), goods_spec(spark, base))
 
 
 def goods_view(spark: SparkSession, base: str) -> DataFrame:
@@ -484,9 +497,9 @@ def state_bit_update(spark: SparkSession, base: str) -> DataFrame:
 
     Ops 0 and 3 need no stored row; ops 1 and 2 appear only for stored keys.
     """
-    sp = spec(spark, base, "goods")
+    sp = goods_spec(spark, base)
     c = _valid_calls(spark, base)
-    g = table(spark, base, "goods").select("id", F.col("state").alias("s_state"), F.lit(True).alias("_found"))
-    j = lookup_join(c, g, ["id"], "left")
-    keep = F.col("_op").isin(0, 3) | F.col("_found").isNotNull()
-    return update_state_bits(j.filter(keep), sp, stored="s_state").select("_seq", "_op", "state")
+    g = table(spark, base, "goods").select("id", F.col("state").alias("s_state"))
+    stored = lookup_join(c.filter(F.col("_op").isin(1, 2)), g, ["id"], "inner")
+    j = stored.unionByName(c.filter(F.col("_op").isin(0, 3)), allowMissingColumns=True)
+    return update_state_bits(j, sp, stored="s_state").select("_seq", "_op", "state")

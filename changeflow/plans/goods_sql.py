@@ -20,8 +20,8 @@ _IS_LOGIN = (
     "coalesce((SELECT bool_or(domain_name = 'DUSERNAME') FROM column_specs "
     "WHERE table_name = 'goods' AND lower(col_name) = 'log_user'), FALSE)"
 )
-_LOG_USER = f"CASE WHEN {_IS_LOGIN} THEN (CASE WHEN logloc THEN {_LOGIN} ELSE a_log_user END) ELSE p_log_user END"
-_P_LOG_USER = "arg_max(log_user, _seq) FILTER (WHERE _op <> 2 AND log_user IS NOT NULL) AS p_log_user"
+# The replays stamp the login whatever the described domain.
+_LOG_USER = f"CASE WHEN logloc THEN {_LOGIN} ELSE a_log_user END"
 
 
 def replay_ctes(log: str = "goods_changes", desk_rule: bool = True, target: str = "goods") -> str:
@@ -79,8 +79,7 @@ agg AS (
     coalesce(bool_or(_op IN (0, 1)), FALSE) AS logloc,
     first(moddt) FILTER (WHERE _seq = a_seq) AS a_moddt,
     first(log_user) FILTER (WHERE _seq = a_seq) AS a_log_user,
-    first(moduser) FILTER (WHERE _seq = a_seq) AS a_moduser,
-    {_P_LOG_USER}
+    first(moduser) FILTER (WHERE _seq = a_seq) AS a_moduser
   FROM tail GROUP BY k
 ),
 final AS (
@@ -289,8 +288,7 @@ vagg AS (
     coalesce(bool_or(_op IN (0, 1)), FALSE) AS logloc,
     first(moddt) FILTER (WHERE _seq = v_anchor) AS a_moddt,
     first(log_user) FILTER (WHERE _seq = v_anchor) AS a_log_user,
-    first(moduser) FILTER (WHERE _seq = v_anchor) AS a_moduser,
-    {_P_LOG_USER}
+    first(moduser) FILTER (WHERE _seq = v_anchor) AS a_moduser
   FROM pairs GROUP BY vseq, k
 )
 SELECT vseq AS _seq, k AS id, name, unit, price, qty,

@@ -54,6 +54,8 @@ class TableSpec:
     author_col: str = "moduser"
     deleted_bit: int = 0
     synced_bit: int = 2
+    #: Columns that take the login; None leaves it to the column domains.
+    login_columns: tuple[str, ...] | None = None
 
     # ---- column sets -------------------------------------------------
     def _names(self, pred) -> list[str]:
@@ -105,6 +107,9 @@ class TableSpec:
 
     @property
     def login_cols(self) -> list[str]:
+        if self.login_columns is not None:
+            named = {n.lower() for n in self.login_columns}
+            return self._names(lambda c: c.name.lower() in named)
         return self._names(
             lambda c: c.name.lower() in LOGIN_COLUMN_NAMES and c.domain == LOGIN_DOMAIN
         )
@@ -189,6 +194,7 @@ def load_spec(column_specs: DataFrame, table_name: str, **overrides) -> TableSpe
     The description table holds one row per column (``table_name``, ``col_pos``,
     ``col_name``, ``col_type``, ``domain_name``, ``flags``, ``default_value``).
     Only that table's rows are brought to the driver: a handful of metadata rows.
+    Audit columns are found whatever the case of their names.
     """
     rows = (
         column_specs.filter(F.col("table_name") == table_name)
@@ -209,7 +215,14 @@ def load_spec(column_specs: DataFrame, table_name: str, **overrides) -> TableSpe
         )
         for r in rows
     )
-    return TableSpec(name=table_name, columns=cols, **overrides)
+    return TableSpec(name=table_name, columns=cols, **(_audit_names(cols) | overrides))
+
+
+def _audit_names(cols: tuple[ColumnSpec, ...]) -> dict[str, str]:
+    """The audit columns' names as the description writes them."""
+    written = {c.name.lower(): c.name for c in cols}
+    defaults = {"state_col": "state", "moddt_col": "moddt", "author_col": "moduser"}
+    return {field: written[name] for field, name in defaults.items() if name in written}
 
 
 def spec_from_flags(name: str, cols: list[tuple], **overrides) -> TableSpec:
