@@ -109,25 +109,24 @@ def nodes(text: str) -> list[Node]:
     return found
 
 
-def links(found: list[Node]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Chain links between neighbours, and skip links to the last token of the same name or shape."""
+def links(found: list[Node]) -> tuple[list[tuple[int, int]], ...]:
+    """Chain links between neighbours, and skip links to the last token of the same name, and of the same shape."""
     chain = [(i - 1, i) for i in range(1, len(found)) if found[i].start - found[i - 1].end <= 3]
-    skip, last = [], {}
+    same_name, same_shape, last = [], [], {}
     for i, n in enumerate(found):
-        for key in (("name", n.name), ("shape", n.shape)):
+        for skip, key in ((same_name, ("name", n.name)), (same_shape, ("shape", n.shape))):
             if key in last:
                 skip.append((last[key], i))
             last[key] = i
-    return chain, skip
+    return chain, same_name, same_shape
 
 
 @dataclass(frozen=True)
 class EntityField:
-    """Trained weights: per feature and label, and the potentials of chain and skip links."""
+    """Trained weights: per feature and label, and the potentials of each kind of link."""
 
     weights: dict[str, np.ndarray]
-    chain: np.ndarray
-    skip: np.ndarray
+    potentials: tuple[np.ndarray, ...]
 
     def probabilities(self, docs: list[list[Node]]) -> np.ndarray:
         """Label probabilities of all nodes of several texts, by message passing over all of them at once."""
@@ -135,7 +134,7 @@ class EntityField:
         own = np.array([sum((self.weights.get(f, zero) for f in n.features), zero) for doc in docs for n in doc]).reshape(-1, 3)
         ends, tables, first = [], [], 0
         for doc in docs:
-            for pairs, table in zip(links(doc), (self.chain, self.skip), strict=True):
+            for pairs, table in zip(links(doc), self.potentials, strict=True):
                 ends += [(first + a, first + b) for a, b in pairs]
                 tables += [table] * len(pairs)
             first += len(doc)
@@ -162,12 +161,14 @@ class EntityField:
 
 
 def train_field(texts: list[str], epochs: int = 12, rate: float = 0.3) -> EntityField:
-    """Learn from texts whose labels are the pattern matches."""
+    """Learn from texts whose labels are the pattern matches, and the names of found addresses wherever they stand."""
     docs = [nodes(t) for t in texts]
     labels = []
     for text, doc in zip(texts, docs, strict=True):
         spans = pattern_spans(text)
         labels.append([next((LABEL_OF[k] for s, e, k in spans if s < n.end and n.start < e), 0) for n in doc])
+        names = {n.name for n, y in zip(doc, labels[-1], strict=True) if y == 1}
+        labels[-1] = [1 if n.name in names else y for n, y in zip(doc, labels[-1], strict=True)]
     number = {f: i for i, f in enumerate(sorted({f for doc in docs for n in doc for f in n.features}))}
     rows = np.array([[number[f] for f in n.features] for doc in docs for n in doc], dtype=np.int64).reshape(-1, 9)
     truth = np.eye(3)[[y for ys in labels for y in ys]] if len(rows) else np.zeros((0, 3))
@@ -181,17 +182,18 @@ def train_field(texts: list[str], epochs: int = 12, rate: float = 0.3) -> Entity
         np.add.at(step, rows.ravel(), np.repeat(error, rows.shape[1], axis=0))
         weights += rate * (step / (times + 5) - 0.002 * weights)
 
+    usual = (truth.sum(axis=0) + 5) / (len(truth) + 15)
+
     def potentials(which: int) -> np.ndarray:
-        """How much more often two labels meet on a link than by chance, smoothed."""
-        met = np.full((3, 3), 0.5)
+        """How much more often two labels meet on a link than in any two tokens, smoothed."""
+        met = 0.5 + 5 * np.eye(3)  # linked tokens agree until the texts say otherwise
         for doc, ys in zip(docs, labels, strict=True):
             for a, b in links(doc)[which]:
                 met[ys[a], ys[b]] += 1
                 met[ys[b], ys[a]] += 1
-        share = met / met.sum()
-        return np.clip(np.log(share / np.outer(share.sum(axis=1), share.sum(axis=0))), -2, 2)
+        return np.clip(np.log(met / met.sum() / np.outer(usual, usual)), -4, 4)
 
-    return EntityField({f: weights[i] for f, i in number.items()}, potentials(0), potentials(1))
+    return EntityField({f: weights[i] for f, i in number.items()}, tuple(map(potentials, range(3))))
 
 
 def fit_field(df: DataFrame, text_col: str, rows: int = SAMPLE_ROWS) -> EntityField:
