@@ -163,6 +163,7 @@ def apply_plain_log(
     order: str = "_seq",
     action_col: str = "action",
     chunk_width: int = PLAIN_CHUNK_WIDTH,
+    stage=None,
 ) -> PlainReplay:
     """Replay plain insert / update / delete calls in order.
 
@@ -172,6 +173,9 @@ def apply_plain_log(
     The final group of a key is its stored rows if no delete came (with the last
     update's values), else the first insert after the last delete (with the
     updates that follow it), else nothing.
+
+    ``stage`` optionally writes the scored calls and reads them back, so that the table
+    and the results both start from them.
     """
     spec.require_update()
     kc = spec.key_cols
@@ -208,7 +212,9 @@ def apply_plain_log(
         .when(a == "update", F.when(nonempty, "updated").otherwise("no_match"))
         .otherwise(F.when(nonempty, "deleted").otherwise("no_match"))
     )
-    scored = sc.withColumn("outcome", outcome)
+    scored = sc.select(*calls.columns, "_act", outcome.alias("outcome"))
+    if stage is not None:
+        scored = stage(scored)
     results = scored.select(*calls.columns, "outcome").unionByName(pre)
 
     o = F.col("outcome")

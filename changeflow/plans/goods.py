@@ -58,12 +58,14 @@ def goods_replay(
     target: DataFrame | None = None,
     check: bool = False,
     stage=None,
+    call_cols=None,
 ) -> Replay:
     """The whole goods_changes log replayed onto goods, as lazy outputs."""
     t = target if target is not None else table(spark, base, "goods")
     c = changes if changes is not None else table(spark, base, "goods_changes", check=check)
     return apply_changes(
-        t, c, goods_spec(spark, base), _ctx(now, login, author), last_key=last_key, reject=desk_op3(), stage=stage
+        t, c, goods_spec(spark, base), _ctx(now, login, author), last_key=last_key, reject=desk_op3(), stage=stage,
+        call_cols=call_cols,
     )
 
 

@@ -21,7 +21,7 @@ from ..operators.plain import (
     select_columns,
     update_rows,
 )
-from ..sources.snapshots import new_run_dir, write_snapshot, write_table
+from ..sources.snapshots import new_run_dir, staged, write_snapshot, write_table
 from ..sources.tables import table_path
 from .common import distinct_calls, spec, table
 
@@ -68,17 +68,17 @@ def stock_key_violations(spark: SparkSession, base: str) -> DataFrame:
     return key_violations(table(spark, base, "stock"), spec(spark, base, "stock"))
 
 
-def stock_replay(spark: SparkSession, base: str, *, calls: DataFrame | None = None, target: DataFrame | None = None, check: bool = False):
+def stock_replay(spark: SparkSession, base: str, *, calls: DataFrame | None = None, target: DataFrame | None = None, check: bool = False, stage=None):
     """stock_ops replayed onto stock with the plain rules, as lazy outputs."""
     t = target if target is not None else table(spark, base, "stock")
     c = calls if calls is not None else table(spark, base, "stock_ops", check=check)
-    return apply_plain_log(t, c, spec(spark, base, "stock"))
+    return apply_plain_log(t, c, spec(spark, base, "stock"), stage=stage)
 
 
 def stock_ops_apply(spark: SparkSession, base: str) -> DataFrame:
     """Replay stock_ops in order; write the rejects and the new stock snapshot."""
     run = new_run_dir(spark, "stock_ops_apply")
-    rp = stock_replay(spark, base, check=True)
+    rp = stock_replay(spark, base, check=True, stage=staged(spark, run))
     write_table(rp.rejects(), f"{run}/quarantine")
     snap = write_snapshot(spark, rp.table, f"{run}/stock", source=table_path(base, "stock"))
     return spark.read.parquet(snap.data).select(*STOCK_COLS)

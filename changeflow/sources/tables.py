@@ -14,6 +14,11 @@ _GOODS_PAYLOAD = (
     "moddt TIMESTAMP_NTZ, log_user STRING, moduser BIGINT"
 )
 
+_PARTNER = (
+    "TITLE STRING, CITY STRING, CREDIT_LIMIT DECIMAL(12,2), STATE INT, MODDT TIMESTAMP_NTZ, "
+    "AUSER STRING, MODUSER BIGINT"
+)
+
 # Declared schema of each table, in file column order.
 DECLARED = {
     "shops": "shop_id BIGINT, shop_code STRING, shop_name STRING, city STRING, opened_on DATE, "
@@ -32,6 +37,9 @@ DECLARED = {
     "moddt TIMESTAMP_NTZ",
     "doc_changes": "_seq BIGINT, _op INT, doc_key STRING, doc_no STRING, title STRING, shop_id BIGINT, "
     "state SMALLINT, moddt TIMESTAMP_NTZ, arrived TIMESTAMP_NTZ",
+    "goods_copy": f"line_no BIGINT, {_GOODS_ROW}",
+    "partners": f"ID BIGINT, {_PARTNER}",
+    "partner_changes": f"_seq BIGINT, _op INT, ID BIGINT, {_PARTNER}, arrived TIMESTAMP_NTZ",
 }
 
 

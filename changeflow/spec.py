@@ -226,9 +226,12 @@ def _audit_names(cols: tuple[ColumnSpec, ...]) -> dict[str, str]:
 
 
 def spec_from_flags(name: str, cols: list[tuple], **overrides) -> TableSpec:
-    """Build a spec from ``(name, flags[, domain[, default]])`` tuples, in order."""
+    """Build a spec from ``(name, flags[, domain[, default]])`` tuples, in order.
+
+    Audit columns are found whatever the case of their names.
+    """
     out = []
     for i, c in enumerate(cols):
         c = tuple(c) + (None,) * (4 - len(c))
         out.append(ColumnSpec(name=c[0], pos=i, flags=c[1] or "", domain=c[2], default=c[3]))
-    return TableSpec(name=name, columns=tuple(out), **overrides)
+    return TableSpec(name=name, columns=tuple(out), **(_audit_names(tuple(out)) | overrides))

@@ -7,15 +7,15 @@ safe to repeat:
 
 * every micro-batch is written to its own folder ``batches/<id>/<attempt>/``
   holding the new table (``data``), the per-call results (``results``), the
-  rejected calls (``quarantine``) and, last, ``meta`` with the sequence value
-  reached.  A batch is complete once some attempt has its ``meta`` committed;
+  rejected calls (``quarantine``) and ``meta`` with the sequence value reached.
+  A batch is complete once ``commits`` holds an empty file for it, whose name
+  tells the attempt and the range of the batch's calls: one listing finds them all;
 * a batch id that is already complete is skipped, so a micro-batch that Spark
   runs again after a failure changes nothing;
 * calls that an earlier batch already applied (a file delivered twice, a call
-  repeated across files) are dropped by an anti join against earlier results,
-  read only in the ``_seq`` range of the new batch so that Parquet statistics
-  skip the files of earlier ranges;
-* a failed attempt leaves a folder without ``meta``; it is never read and
+  repeated across files) are dropped by an anti join against the results of
+  those earlier batches whose range of calls overlaps the new one's;
+* a failed attempt leaves a folder that no commit names; it is never read and
   never deleted, and the retry writes a new attempt folder.
 
 Each micro-batch rewrites the whole table, as a snapshot must.  The previous
@@ -74,12 +74,18 @@ class StreamTable:
     def batches(self) -> str:
         return f"{self.root.rstrip('/')}/batches"
 
+    @property
+    def commits(self) -> str:
+        return f"{self.root.rstrip('/')}/commits"
+
 
 @dataclass(frozen=True)
 class Committed:
-    """A micro-batch whose snapshot is complete: its id and the attempt folder that holds it."""
+    """A complete micro-batch: its id, the attempt folder that holds it and the range of its calls (None if it had none)."""
     batch_id: int
     path: str
+    low: int | None
+    high: int | None
     spark: SparkSession
 
     @property
@@ -95,18 +101,6 @@ class Committed:
         return f"{self.path}/results"
 
 
-def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
-    """The first attempt folder of a batch whose ``meta`` is committed, if any."""
-    if not path_exists(spark, batch_dir):
-        return None
-    fs, p = _fs(spark, batch_dir)
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-    for name in names:
-        if path_exists(spark, f"{batch_dir}/{name}/meta/_SUCCESS"):
-            return f"{batch_dir}/{name}"
-    return None
-
-
 def _read_meta(spark: SparkSession, meta_dir: str) -> dict:
     """The JSON line of a committed ``meta`` folder, read through the file system (no Spark job)."""
     fs, p = _fs(spark, meta_dir)
@@ -125,43 +119,49 @@ def _read_meta(spark: SparkSession, meta_dir: str) -> dict:
 
 
 def committed_batches(spark: SparkSession, st: StreamTable) -> list[Committed]:
-    """Complete batches in id order, found by file-system listings alone."""
-    if not path_exists(spark, st.batches):
+    """Complete batches in id order, from one listing; of several commits of a batch the first name counts."""
+    if not path_exists(spark, st.commits):
         return []
-    fs, p = _fs(spark, st.batches)
-    out = []
-    for s in fs.listStatus(p):
-        name = s.getPath().getName()
-        if not name.isdigit():
-            continue
-        attempt = _committed_attempt(spark, f"{st.batches}/{name}")
-        if attempt is not None:
-            out.append(Committed(int(name), attempt, spark))
-    return sorted(out, key=lambda c: c.batch_id)
-
-
-def current_table(spark: SparkSession, st: StreamTable, before: int | None = None) -> tuple[DataFrame, int | None, list[Committed]]:
-    """The table as of the last complete batch (before ``before``), its last key, and the batches."""
-    done = [c for c in committed_batches(spark, st) if before is None or c.batch_id < before]
+    fs, p = _fs(spark, st.commits)
+    found = {}
+    for name in sorted(s.getPath().getName() for s in fs.listStatus(p)):
+        batch, attempt, low, high = name.split("_")
+        span = (int(low), int(high)) if low else (None, None)
+        found.setdefault(int(batch), Committed(int(batch), f"{st.batches}/{batch}/{attempt}", *span, spark))
+    return list(found.values())
+
+
+def _commit(spark: SparkSession, st: StreamTable, batch_id: int, attempt: str, span: tuple) -> Committed:
+    """Mark an attempt of a batch, whose files are all written, as complete."""
+    low, high = ("" if v is None else v for v in span)
+    fs, p = _fs(spark, f"{st.commits}/{batch_id:012d}_{attempt}_{low}_{high}")
+    fs.create(p, False).close()
+    return Committed(batch_id, f"{st.batches}/{batch_id:012d}/{attempt}", *span, spark)
+
+
+def current_table(
+    spark: SparkSession, st: StreamTable, batches: Sequence[Committed], before: int | None = None
+) -> tuple[DataFrame, int | None, list[Committed]]:
+    """The table as of the last complete batch (before ``before``), its last key, and the batches up to it."""
+    done = [c for c in batches if before is None or c.batch_id < before]
     if done:
         last = done[-1]
         return spark.read.schema(st.table_schema).parquet(last.data), last.meta.get("last_key"), done
     return spark.read.schema(st.table_schema).parquet(st.initial), st.initial_last_key, done
 
 
-def unseen_calls(spark: SparkSession, calls: DataFrame, done: Sequence[Committed], st: StreamTable) -> DataFrame:
-    """Drop the calls that an earlier complete batch already took (applied or rejected)."""
-    if not done:
-        return calls
-    rng = calls.agg(F.min(st.order_col).alias("lo"), F.max(st.order_col).alias("hi")).first()
-    if rng is None or rng["lo"] is None:
+def unseen_calls(
+    spark: SparkSession, calls: DataFrame, span: tuple, done: Sequence[Committed], st: StreamTable
+) -> DataFrame:
+    """Drop the calls that an earlier complete batch already took (applied or rejected).
+
+    ``span`` is the range of the calls; only results of batches that overlap it are read.
+    """
+    low, high = span
+    near = [c.results for c in done if low is not None and c.low is not None and c.low <= high and c.high >= low]
+    if not near:
         return calls
-    o = F.col(st.order_col)
-    prior = (
-        spark.read.parquet(*[c.results for c in done])
-        .select(*st.call_cols)
-        .filter(o.between(F.lit(rng["lo"]), F.lit(rng["hi"])))
-    )
+    prior = spark.read.parquet(*near).select(*st.call_cols).filter(F.col(st.order_col).between(low, high))
     return calls.join(prior, list(st.call_cols), "left_anti")
 
 
@@ -173,23 +173,24 @@ def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
 
 def apply_micro_batch(spark: SparkSession, st: StreamTable, calls: DataFrame, batch_id: int) -> Committed | None:
     """Apply one micro-batch and commit its snapshot; skip a batch that is already complete."""
-    batch_dir = f"{st.batches}/{batch_id:012d}"
-    if _committed_attempt(spark, batch_dir) is not None:
+    every = committed_batches(spark, st)
+    if any(c.batch_id == batch_id for c in every):
         return None
-    current, last_key, done = current_table(spark, st, before=batch_id)
-    fresh = unseen_calls(spark, calls, done, st).persist()
+    current, last_key, done = current_table(spark, st, every, before=batch_id)
+    span = tuple(calls.agg(F.min(st.order_col), F.max(st.order_col)).first())
+    fresh = unseen_calls(spark, calls, span, done, st).persist()
     try:
         out = st.apply(current, fresh, last_key)
-        attempt = f"{batch_dir}/{uuid.uuid4().hex}"
-        out.results.write.mode("errorifexists").parquet(f"{attempt}/results")
-        written = spark.read.parquet(f"{attempt}/results")
-        out.rejects(written).write.mode("errorifexists").parquet(f"{attempt}/quarantine")
-        out.table.write.mode("errorifexists").parquet(f"{attempt}/data")
-        meta = {"batch_id": batch_id, "last_key": out.last_key}
-        _write_meta(spark, f"{attempt}/meta", meta)
+        attempt = uuid.uuid4().hex
+        folder = f"{st.batches}/{batch_id:012d}/{attempt}"
+        out.results.write.mode("errorifexists").parquet(f"{folder}/results")
+        written = spark.read.parquet(f"{folder}/results")
+        out.rejects(written).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+        out.table.write.mode("errorifexists").parquet(f"{folder}/data")
+        _write_meta(spark, f"{folder}/meta", {"batch_id": batch_id, "last_key": out.last_key})
     finally:
         fresh.unpersist()
-    return Committed(batch_id, attempt, spark)
+    return _commit(spark, st, batch_id, attempt, span)
 
 
 def run_stream(
@@ -221,4 +222,4 @@ def run_stream(
 
 def latest_table(spark: SparkSession, st: StreamTable) -> DataFrame:
     """The table as the last complete micro-batch left it (the initial table before any)."""
-    return current_table(spark, st)[0]
+    return current_table(spark, st, committed_batches(spark, st))[0]

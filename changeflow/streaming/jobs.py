@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.plain import apply_plain_log
 from ..operators.replay import apply_changes
@@ -22,10 +23,11 @@ from ..spec import AuditContext, TableSpec
 from .batches import BatchOutput, StreamTable, latest_table, run_stream
 
 
-
-def file_stream(spark: SparkSession, landing: str, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Change files of ``log`` as they land in ``landing``, read with the declared schema."""
-    r = spark.readStream.schema(declared_schema(log))
+def file_stream(
+    spark: SparkSession, landing: str, log: str | StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Change files as they land in ``landing``, read with the declared schema of ``log`` or the given one."""
+    r = spark.readStream.schema(log if isinstance(log, StructType) else declared_schema(log))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(landing)
@@ -72,10 +74,12 @@ def stream_goods_changes(
     return _keep_current(spark, file_stream(spark, landing, "goods_changes", max_files_per_trigger), st, available_now)
 
 
-def stream_inbound_feed(
+def stream_described_table(
     spark: SparkSession,
     landing: str,
-    goods_path: str,
+    log_schema: StructType,
+    stored_path: str,
+    stored_schema: StructType,
     spec: TableSpec,
     ctx: AuditContext,
     root: str,
@@ -84,13 +88,32 @@ def stream_inbound_feed(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Receive inbound_feed files into goods, each row with its own operation code."""
+    """Keep any described audited table current from its change files, each call with its own operation code."""
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
         return _audited_output(apply_changes(current, calls, spec, ctx, last_key=lk, stage=_stage(spark, root)))
 
-    st = StreamTable(root, goods_path, declared_schema("goods"), apply, initial_last_key=last_key)
-    return _keep_current(spark, file_stream(spark, landing, "inbound_feed", max_files_per_trigger), st, available_now)
+    st = StreamTable(root, stored_path, stored_schema, apply, initial_last_key=last_key)
+    return _keep_current(spark, file_stream(spark, landing, log_schema, max_files_per_trigger), st, available_now)
+
+
+def stream_inbound_feed(
+    spark: SparkSession,
+    landing: str,
+    goods_path: str,
+    spec: TableSpec,
+    ctx: AuditContext,
+    root: str,
+    *,
+    last_key: int | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Receive inbound_feed files into goods, each row with its own operation code."""
+    return stream_described_table(
+        spark, landing, declared_schema("inbound_feed"), goods_path, declared_schema("goods"), spec, ctx, root,
+        last_key=last_key, max_files_per_trigger=max_files_per_trigger, available_now=available_now,
+    )
 
 
 def stream_doc_changes(
@@ -136,7 +159,7 @@ def stream_stock_ops(
     """Keep stock current from stock_ops files with the plain replay's rules."""
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
-        rp = apply_plain_log(current, calls, spec)
+        rp = apply_plain_log(current, calls, spec, stage=_stage(spark, root))
         return BatchOutput(rp.table, rp.results, _plain_rejects, None)
 
     st = StreamTable(root, stock_path, declared_schema("stock"), apply)

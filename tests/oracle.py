@@ -8,6 +8,7 @@ import duckdb
 
 TABLES = (
     "shops column_specs goods goods_changes inbound_feed stock stock_ops doc_register doc_changes "
+    "goods_copy partners partner_changes "
     "customer orders lineitem events conversations nation region part supplier"
 ).split()
 

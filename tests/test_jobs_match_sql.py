@@ -6,7 +6,9 @@ in which ``log_user`` has no login domain.
 
 import pytest
 
-from changeflow.plans import docs, docs_sql, goods, goods_sql, reports, reports_sql, stock, stock_sql
+from changeflow.plans import (
+    audits, audits_sql, docs, docs_sql, goods, goods_sql, partners, partners_sql, reports, reports_sql, stock, stock_sql,
+)
 
 from .oracle import diff
 
@@ -67,6 +69,10 @@ JOBS = {
     "doc_key_assignment": (docs.doc_key_assignment, docs_sql.DOC_KEY_ASSIGNMENT),
     "doc_key_to_binary": (docs.doc_key_to_binary, docs_sql.DOC_KEY_TO_BINARY),
     "doc_key_to_text": (docs.doc_key_to_text, docs_sql.DOC_KEY_TO_TEXT),
+    "goods_copy_reconcile": (audits.goods_copy_reconcile, audits_sql.GOODS_COPY_RECONCILE),
+    "lost_local_edits": (audits.lost_local_edits, audits_sql.LOST_LOCAL_EDITS),
+    "stock_ops_priced": (audits.stock_ops_priced, audits_sql.STOCK_OPS_PRICED),
+    "partner_receive": (partners.partner_receive, partners_sql.PARTNER_RECEIVE),
 }
 
 # Jobs whose rules depend on the column description or on odd rows; also run on the odd set.
@@ -89,6 +95,10 @@ ODD = (
     "doc_change_outcomes",
     "spec_usability",
     "orphan_stock",
+    "goods_copy_reconcile",
+    "lost_local_edits",
+    "stock_ops_priced",
+    "partner_receive",
 )
 
 CASES = [(name, "sf0.001") for name in JOBS] + [(name, "odd") for name in ODD]

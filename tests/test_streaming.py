@@ -71,6 +71,29 @@ def test_goods_stream_equals_batch_across_restarts_and_redelivery(spark, scratch
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_a_batch_reads_only_results_that_overlap_its_calls(spark, scratch):
+    stock_path = f"{scratch}/stock"
+    spark.createDataFrame([(1, 1, 5, "x")], declared_schema("stock")).write.parquet(stock_path)
+
+    def apply(cur, calls, lk):
+        rp = apply_plain_log(cur, calls, STOCK)
+        return batches.BatchOutput(rp.table, rp.results, lambda r: r.filter("outcome = 'duplicate_key'"), None)
+
+    def ops(*seqs):
+        return spark.createDataFrame([(s, "insert", 1, s, s, None, T) for s in seqs], declared_schema("stock_ops"))
+
+    st = batches.StreamTable(f"{scratch}/state", stock_path, declared_schema("stock"), apply)
+    for i in range(4):
+        batches.apply_micro_batch(spark, st, ops(10 * i + 2, 10 * i + 3), i)
+    done = batches.committed_batches(spark, st)
+    assert [(c.batch_id, c.low, c.high) for c in done] == [(i, 10 * i + 2, 10 * i + 3) for i in range(4)]
+    late = batches.unseen_calls(spark, ops(13, 14), (13, 14), done, st)
+    read = {f.split("/batches/")[1].split("/")[0] for f in late.inputFiles() if "/batches/" in f}
+    assert read == {"000000000001"}
+    assert [r["_seq"] for r in late.collect()] == [14]
+    assert batches.unseen_calls(spark, ops(50), (50, 50), done, st).inputFiles() == []
+
+
 def test_a_completed_batch_is_skipped(spark, scratch):
     stock_path = f"{scratch}/stock"
     spark.createDataFrame([(1, 1, 5, "x")], declared_schema("stock")).write.parquet(stock_path)
