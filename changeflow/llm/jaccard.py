@@ -1,6 +1,10 @@
 """Finds all documents linked by the Jaccard similarity of their word n-grams, exactly.
 
 Documents of equal n-gram sets form one class, and only classes are compared.
+A first pass looks at the beginning of each set in the order of the n-grams' hashes:
+classes that share too little of it with all others together have no partner, and
+most of the corpus ends here, before any full set is shuffled.
+
 Shared n-grams are ordered from rare to common.  Two classes that are similar
 enough share n-grams within the beginnings (prefixes) of their ordered sets, so
 only prefixes are joined.  A prefix may be lengthened: with ``l`` - 1 more n-grams,
@@ -72,8 +76,20 @@ def with_classes(df: DataFrame, text_col: str, words: int) -> DataFrame:
     return with_text_columns(df, text_col, make, "n_grams long, class long")
 
 
-def class_grams(df: DataFrame, text_col: str, words: int) -> DataFrame:
-    """Rows ``gram``, ``class`` for every set; a task sends a class again only after ``REMEMBERED`` others."""
+def opening(n: int, percent: int) -> int:
+    """How many of ``n`` grams, in the order of their hashes, the first pass looks at.
+
+    A partner lacks at most ``100 - percent`` in 100 of the grams.  With as many again,
+    both openings hold that number of common grams, the smaller set's being less.
+    """
+    return n - -(-n * percent // 100) + max(1, -(-n * (100 - percent) // 100))
+
+
+def class_grams(df: DataFrame, text_col: str, words: int, openings: int | None = None) -> DataFrame:
+    """Rows ``gram``, ``class`` for every set, or for its opening at that many percent.
+
+    A task sends a class again only after ``REMEMBERED`` others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, sent = HashedWords(), set()
@@ -84,7 +100,7 @@ def class_grams(df: DataFrame, text_col: str, words: int) -> DataFrame:
                     name = _class_of(g)
                     if name is not None and name not in sent:
                         sent.add(name)
-                        grams.append(g)
+                        grams.append(g if openings is None else g[: opening(len(g), openings)])
                         names.append(name)
                 if len(sent) > REMEMBERED:
                     sent.clear()
@@ -96,6 +112,17 @@ def class_grams(df: DataFrame, text_col: str, words: int) -> DataFrame:
     return df.select(F.col(f"`{text_col}`").cast("binary")).mapInArrow(run, "gram long, class long")
 
 
+def promising_classes(openings: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``sizes`` whose openings share enough grams with other classes to have a partner.
+
+    A partner has at least ``percent`` in 100 as many grams, and its opening asks for as much less.
+    """
+    users = Window.partitionBy("gram")
+    several = openings.withColumn("several", F.min("class").over(users) < F.max("class").over(users)).where("several")
+    seen = several.select("gram", "class").distinct().groupBy("class").agg(F.count("*").alias("seen"))
+    return sizes.join(seen, "class").where(F.col("seen") * 10000 >= F.col("n") * (100 - percent) * percent).drop("seen")
+
+
 def shared_grams(grams: DataFrame, sizes: DataFrame, percent: int, stage) -> DataFrame:
     """Classes that can have a partner: ``class``, ``n`` and ``shared`` (their grams in other such classes, rare first).
 
@@ -222,7 +249,11 @@ def similar_documents(
     named = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     docs = stage(with_classes(named, "text", words).select("id", "n_grams", "class"))
     sizes = docs.where("class is not null").groupBy("class").agg(F.max("n_grams").alias("n"), F.min("id").alias("first_id"))
-    linked = linked_classes(class_grams(named, "text", words), sizes.select("class", "n"), percent, stage)
+    promising = stage(promising_classes(class_grams(named, "text", words, percent), sizes, percent))
+    # One text of each class is enough; its id keeps the copies of one text from meeting in one task.
+    chosen = promising.select(F.col("class").alias("wanted"), "first_id")
+    texts = with_classes(named, "text", words).join(chosen, F.expr("class = wanted and id <=> first_id"), "left_semi")
+    linked = linked_classes(class_grams(texts, "text", words), promising.select("class", "n"), percent, stage)
     named_classes = sizes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     lowest = named_classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     answer = stage(named_classes.join(lowest, "component").select("class", "component", "component_id"))
