@@ -250,9 +250,9 @@ def similar_documents(
     docs = stage(with_classes(named, "text", words).select("id", "n_grams", "class"))
     sizes = docs.where("class is not null").groupBy("class").agg(F.max("n_grams").alias("n"), F.min("id").alias("first_id"))
     promising = stage(promising_classes(class_grams(named, "text", words, percent), sizes, percent))
-    # One text of each class is enough; its id keeps the copies of one text from meeting in one task.
-    chosen = promising.select(F.col("class").alias("wanted"), "first_id")
-    texts = with_classes(named, "text", words).join(chosen, F.expr("class = wanted and id <=> first_id"), "left_semi")
+    # One text of each class is enough. Texts that share its id may come along; their classes drop out by ``promising``.
+    chosen = promising.select(F.col("first_id").alias("id"))
+    texts = named.join(chosen, "id", "left_semi").union(named.where("id is null"))
     linked = linked_classes(class_grams(texts, "text", words), promising.select("class", "n"), percent, stage)
     named_classes = sizes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     lowest = named_classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
