@@ -2,9 +2,9 @@
 
 Every audited call is one branch of the combined dispatcher, so each is the
 ordered replay of :func:`changeflow.operators.replay.apply_changes` over the
-calls of that code.  The plan only contains what the branch needs: a patch-only
-batch has no op 0 rows, so no keys are numbered, and the per-key summary joins
-the touched rows alone.
+calls of that code.  The plan only contains what the branch needs: patches, for
+example, number no keys and fold no images, and the per-key summary joins the
+touched rows alone.
 """
 
 from __future__ import annotations
@@ -23,22 +23,22 @@ HIDDEN_FROM_EDIT = ("moddt", "log_user", "moduser")
 
 def audited_insert(t: DataFrame, rows: DataFrame, spec: TableSpec, ctx: AuditContext, **kw) -> Replay:
     """Op 0: fill missing keys, start the state at 0, stamp and append."""
-    return apply_changes(t, rows.withColumn("_op", F.lit(0)), spec, ctx, **kw)
+    return apply_changes(t, rows.withColumn("_op", F.lit(0)), spec, ctx, allowed_ops=(0,), **kw)
 
 
 def patch_rows(t: DataFrame, rows: DataFrame, spec: TableSpec, ctx: AuditContext, **kw) -> Replay:
     """Op 1: partial update in which NULL keeps the stored value; stamps every patched row."""
-    return apply_changes(t, rows.withColumn("_op", F.lit(1)), spec, ctx, **kw)
+    return apply_changes(t, rows.withColumn("_op", F.lit(1)), spec, ctx, allowed_ops=(1,), **kw)
 
 
 def soft_delete(t: DataFrame, keys: DataFrame, spec: TableSpec, ctx: AuditContext, **kw) -> Replay:
     """Op 2: keep the row, set its deleted bit and stamp it; supplied values are ignored."""
-    return apply_changes(t, keys.withColumn("_op", F.lit(2)), spec, ctx, **kw)
+    return apply_changes(t, keys.withColumn("_op", F.lit(2)), spec, ctx, allowed_ops=(2,), **kw)
 
 
 def exchange_upsert(t: DataFrame, rows: DataFrame, spec: TableSpec, ctx: AuditContext | None = None, **kw) -> Replay:
     """Op 3: insert or replace whole rows, keeping the sender's state and audit values."""
-    return apply_changes(t, rows.withColumn("_op", F.lit(3)), spec, ctx or AuditContext(), **kw)
+    return apply_changes(t, rows.withColumn("_op", F.lit(3)), spec, ctx or AuditContext(), allowed_ops=(3,), **kw)
 
 
 def replicate(t: DataFrame, rows: DataFrame, spec: TableSpec, **kw) -> Replay:

@@ -134,6 +134,16 @@ def _fold_aggregates(spec: TableSpec, row_cols: Sequence[str]) -> list[RunningAg
     return aggs
 
 
+def _fold_per_key(calls: DataFrame, spec: TableSpec, row_cols: Sequence[str], ops: Sequence[int]) -> DataFrame:
+    """One row per key with the fold aggregates; those of codes that are not in ``ops`` are constant NULLs."""
+    aggs = _fold_aggregates(spec, row_cols)
+    source = {"_l3": 3, "_f0": 0, "_m2": 2}  # the rest come from patches
+    used = [a for a in aggs if source.get(a.name, 1) in ops]
+    types = calls.select(*[a.expr.alias(a.name) for a in aggs]).schema
+    per_key = calls.groupBy(KEY).agg(*[a.fn(a.expr).alias(a.name) for a in used])
+    return per_key.withColumns({a.name: F.lit(None).cast(types[a.name].dataType) for a in aggs if a not in used})
+
+
 def _with_anchor(df: DataFrame) -> DataFrame:
     """Add the anchor of each key: its kind (3 image, -1 stored row, 0 first insert,
     NULL when the key holds no row) and, for kinds 3 and 0, its position.
@@ -229,6 +239,10 @@ def apply_changes(
     (default: the largest stored key) or, for a UUID key, keys hashed from
     ``namespace`` and the call.
 
+    Calls with a code outside ``allowed_ops`` are rejected, and the plan holds only
+    what the allowed codes need.  Without inserts no largest key is looked up, so
+    the replay's ``last_key`` is the one given.
+
     ``chunk`` cuts each key's history into ordered pieces for the running scans
     and for key numbering; it must never decrease along ``order``.  By default
     it is the first ordering column in steps of ``chunk_width``.
@@ -271,7 +285,9 @@ def apply_changes(
     keyless = live.filter((op == 0) & F.col(key).isNull())
     keyed = live.filter(F.col(key).isNotNull()).withColumn(KEY, F.col(key))
     new_last = last_key
-    if spec.key_kind == "uuid":
+    if 0 not in allowed_ops:
+        gen = None
+    elif spec.key_kind == "uuid":
         if namespace is None:
             raise ValueError("a UUID key needs a namespace for generated keys")
         gen = assign_uuid_keys(keyless, KEY, namespace, call_cols[-1])
@@ -282,12 +298,11 @@ def apply_changes(
             keyless, KEY, int(last_key), order, max_buckets, bucket=None if chunk is None else F.col(CHUNK)
         )
         gen, new_last = numbered.rows, numbered.last_key
-    valid = keyed.unionByName(gen.select(*keyed.columns))
+    valid = keyed if gen is None else keyed.unionByName(gen.select(*keyed.columns))
     if stage is not None:
         valid = stage(valid)
 
-    aggs = _fold_aggregates(spec, row_cols)
-    per_key = valid.groupBy(KEY).agg(*[a.fn(a.expr).alias(a.name) for a in aggs])
+    per_key = _fold_per_key(valid, spec, row_cols, allowed_ops)
     keys_only = per_key.select(KEY)
     stored = _stored(target, key, row_cols)
     touched = stored.join(keys_only, KEY, "left_semi")

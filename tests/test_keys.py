@@ -18,6 +18,17 @@ def test_sequence_keys_do_not_depend_on_partitioning(spark):
     assert all(r == want for r in runs)
 
 
+def test_many_ranges_are_summed_in_groups(spark):
+    seqs = [*range(0, 60, 3), 61, 62, 62, 1000, 1001, 5000]
+    df = spark.createDataFrame([(s,) for s in seqs], "_seq long")
+    ranges = F.floor(F.col("_seq") / 5)
+    want = [(s, 8 + i) for i, s in enumerate(sorted(set(seqs)))]
+    for limit in (1, 3, 8, 100):
+        out = assign_sequence_keys(df, "id", 7, ["_seq"], max_buckets=limit, bucket=ranges)
+        assert out.rows.columns == ["_seq", "id"]
+        assert sorted({(r["_seq"], r["id"]) for r in out.rows.collect()}) == want
+
+
 def test_uuid_keys_repeat_for_the_same_call_and_differ_across_namespaces(spark):
     df = spark.range(1, 2001).withColumnRenamed("id", "_seq")
     a = {r[0]: r[1] for r in df.select("_seq", uuid_from_name("ns-a", F.col("_seq"))).collect()}

@@ -23,6 +23,16 @@ def test_no_python_or_cross_products(spark, data_dir, job):
         assert bad not in plan, f"{bad} in plan of {job.__name__}"
 
 
+def test_single_code_jobs_fold_only_their_code(spark, data_dir):
+    aggregates = {"_l3": goods.goods_exchange_upsert, "_f0": goods.goods_audited_insert, "_m2": goods.goods_soft_delete}
+    for own, job in aggregates.items():
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        # An aggregate reads "max(...) AS name"; those left out are "null AS name".
+        folds = [line for line in plan.split("\n") if "Aggregate [" in line]
+        assert any(f") AS {own}#" in line for line in folds)
+        assert not any(f") AS {other}#" in line for other in [*aggregates, "_m1"] if other != own for line in folds)
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     df = reports.stale_image_report(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
