@@ -23,7 +23,9 @@ from ..operators.lookup import lookup_join
 from ..operators.ordering import ntz_micros
 from ..operators.plain import key_violations, masked_write, table_view
 from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes, outbox_feed
-from ..sources.snapshots import append_batch, new_run_dir, publish_snapshot, staged, write_snapshot, write_table
+from ..sources.snapshots import (
+    append_batch, content_id, fixed_dir, new_run_dir, publish_snapshot, refuse_same_path, staged, write_snapshot, write_table,
+)
 from ..sources.tables import table_path
 from ..spec import TableSpec
 from . import params
@@ -125,13 +127,18 @@ def goods_key_assignment(spark: SparkSession, base: str, *, last_key: int | None
     return out.rows.dropDuplicates(["_seq"]).select("_seq", "id")
 
 
-def goods_outbox(spark: SparkSession, base: str, **kw) -> DataFrame:
-    """One outbound message per accepted local call of op 0 to 2, appended once per batch."""
+def goods_outbox(spark: SparkSession, base: str, *, outbox: str | None = None, **kw) -> DataFrame:
+    """One outbound message per accepted local call of op 0 to 2, appended once per batch.
+
+    ``outbox`` is the feed's folder (default: a fixed one under the shared work
+    root).  The log names the batch by its content, so replaying it again sends
+    nothing and returns the messages already there.
+    """
     run = new_run_dir(spark, "goods_outbox")
     rp = goods_replay(spark, base, stage=staged(spark, run), **kw)
-    msgs = outbox_feed(rp.results, "goods")
-    append_batch(msgs, f"{run}/outbox", "1")
-    return spark.read.parquet(f"{run}/outbox").select("table_name", "_seq", "_op", "out_id")
+    batch = content_id(table(spark, base, "goods_changes"))
+    sent = append_batch(outbox_feed(rp.results, "goods"), outbox or fixed_dir(spark, "outbox", "goods"), batch)
+    return spark.read.parquet(sent).select("table_name", "_seq", "_op", "out_id")
 
 
 def goods_delta_images(spark: SparkSession, base: str, **kw) -> DataFrame:
@@ -172,13 +179,17 @@ def snapshot_diff(spark: SparkSession, base: str, **kw) -> DataFrame:
     return j.select("id", change.alias("change"), deleted_now.alias("deleted_now"))
 
 
-def goods_snapshot_publish(spark: SparkSession, base: str, **kw) -> DataFrame:
-    """Publish the replayed table as the new current snapshot of goods."""
-    run = new_run_dir(spark, "goods_snapshot_publish")
-    rp = goods_replay(spark, base, stage=staged(spark, run), **kw)
-    snap = publish_snapshot(spark, rp.table, f"{run}/goods", source=table_path(base, "goods"), last_key=rp.last_key)
-    view = table_view(spark.read.parquet(snap.data).select(*GOODS_COLS), "goods_current")
-    return view
+def goods_snapshot_publish(spark: SparkSession, base: str, *, root: str | None = None, **kw) -> DataFrame:
+    """Publish the replayed table as the new current snapshot of goods.
+
+    ``root`` is where readers find the table (see ``current_snapshot``); by default
+    a fixed folder under the shared work root.  It must not overlap the source.
+    """
+    root = root or fixed_dir(spark, "tables", "goods")
+    refuse_same_path(root, table_path(base, "goods"))
+    rp = goods_replay(spark, base, stage=staged(spark, new_run_dir(spark, "goods_snapshot_publish")), **kw)
+    snap = publish_snapshot(spark, rp.table, root, source=table_path(base, "goods"), last_key=rp.last_key)
+    return table_view(spark.read.parquet(snap.data).select(*GOODS_COLS), "goods_current")
 
 
 def daily_chunk(day: str = "_day", seq: str = "_seq", width: int = 1 << 16) -> Column:
@@ -391,8 +402,11 @@ def exchange_replay(
     )
 
 
-def exchange_cycle(spark: SparkSession, base: str, **kw) -> DataFrame:
-    """One full exchange cycle: merged replay, quarantine, outbox and a new snapshot."""
+def exchange_cycle(spark: SparkSession, base: str, *, outbox: str | None = None, **kw) -> DataFrame:
+    """One full exchange cycle: merged replay, quarantine, outbox and a new snapshot.
+
+    Messages go to the feed folder ``outbox`` once per pair of logs, as in :func:`goods_outbox`.
+    """
     run = new_run_dir(spark, "exchange_cycle")
     rp = exchange_replay(spark, base, stage=staged(spark, run), **kw)
     write_table(rp.results, f"{run}/results")
@@ -402,7 +416,8 @@ def exchange_cycle(spark: SparkSession, base: str, **kw) -> DataFrame:
         f"{run}/quarantine",
         partition_by=["_src"],
     )
-    append_batch(outbox_feed(res.filter(F.col("_src") == 1), "goods"), f"{run}/outbox", "1")
+    messages = outbox_feed(res.filter(F.col("_src") == 1), "goods")
+    append_batch(messages, outbox or fixed_dir(spark, "outbox", "exchange"), content_id(merged_log(spark, base)))
     snap = write_snapshot(spark, rp.table, f"{run}/goods", source=table_path(base, "goods"), last_key=rp.last_key)
     return spark.read.parquet(snap.data).select(*GOODS_COLS)
 

@@ -23,6 +23,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -168,15 +169,33 @@ def current_snapshot(spark: SparkSession, table_root: str) -> Snapshot | None:
     return Snapshot(meta["snapshot"], f"{meta['snapshot']}/data", meta.get("last_key"))
 
 
+def fixed_dir(spark: SparkSession, kind: str, name: str) -> str:
+    """The folder under the shared work root where every run keeps the same table or feed."""
+    return f"{work_root(spark)}/changeflow/{kind}/{name}"
+
+
+def content_id(df: DataFrame) -> str:
+    """A name for a batch of rows: the same rows in any order give the same name."""
+    total = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)"))
+    n, s = df.agg(F.count("*"), total).first()
+    return f"rows-{n}-{int(s or 0) & (1 << 64) - 1:016x}"
+
+
 def append_batch(df: DataFrame, folder: str, batch: str) -> str:
-    """Append one batch to a feed folder (outbox, quarantine, purge list).
+    """Append one batch to a feed folder (outbox, purge list), once; returns the batch's folder.
 
-    Each batch lands in its own ``batch=<id>`` sub-folder; a batch id that is
-    already there is refused, so a batch is never sent twice and no earlier
-    output is removed.
+    A batch id that is already there has been sent, so nothing is written then.
+    The rows are written under a name that readers of the feed skip and moved in
+    whole, so a run that dies leaves no part of a batch behind.
     """
+    spark = df.sparkSession
     dest = f"{folder.rstrip('/')}/batch={batch}"
-    df.write.mode("errorifexists").parquet(dest)
+    if not path_exists(spark, dest):
+        fresh = f"{folder.rstrip('/')}/_{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(fresh)
+        fs, written = _fs(spark, fresh)
+        if not fs.rename(written, _fs(spark, dest)[1]):
+            raise OSError(f"could not move {fresh} to {dest}")
     return dest
 
 
