@@ -3,9 +3,10 @@
 A text's runs of ``K`` words are k-mers, and the runs of ``S`` words inside one are
 its s-mers.  A k-mer is a closed syncmer if its smallest s-mer, by hash, is its
 first or its last.  That depends on the k-mer alone, so texts that share a passage
-share all its syncmers, wherever the passage stands.  The fingerprint keeps the
-``KEPT`` smallest syncmer hashes; the share of common hashes among the smallest of
-two fingerprints estimates how much text two documents have in common.
+share all its syncmers, wherever the passage stands.  The fingerprint keeps all of
+them at their word positions, so that a shared passage is seen and can be located in
+texts of any length; the share of common hashes tells how much text two documents
+have in common.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 K, S = 5, 2
-KEPT = 64
 #: Ranges of ids for each shuffle partition.
 RANGES = 4
 
@@ -26,8 +26,13 @@ def _let(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def syncmers(text: Column) -> Column:
-    """Hashes of the closed syncmers of a text, in text order; a text of fewer than ``K`` words has one, an empty one none."""
+def fingerprint(text: Column) -> Column:
+    """For each run of ``K`` words, in text order, its hash if it is a closed syncmer, else NULL.
+
+    An element's place is thus the word position of its run.  A text of fewer than
+    ``K`` words has one hash, of the whole text; an empty or NULL text has none.
+    """
+    text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
 
     def anchors(s_mers: Column) -> Column:
@@ -37,7 +42,7 @@ def syncmers(text: Column) -> Column:
             return F.when((inner >= first) | (inner >= last), F.xxhash64(first, F.get(s_mers, i + 1), last)).cast("long")
 
         runs = F.slice(s_mers, F.lit(1), F.greatest(F.size(s_mers) - (K - S), F.lit(0)))
-        return F.filter(F.transform(runs, pick), lambda x: x.isNotNull())
+        return F.transform(runs, pick)
 
     def of_words(hashes: Column) -> Column:
         pairs = F.transform(
@@ -50,22 +55,23 @@ def syncmers(text: Column) -> Column:
     return _let(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
 
-def fingerprint(text: Column, kept: int = KEPT) -> Column:
-    """The ``kept`` smallest distinct syncmer hashes, as 32-bit numbers in order; NULL text counts as empty."""
-    low = F.transform(syncmers(F.coalesce(text, F.lit(""))), lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF)))
-    return F.slice(F.sort_array(F.array_distinct(low)), 1, kept)
+def syncmers(text: Column) -> Column:
+    """Hashes of the closed syncmers of a text, in text order."""
+    return F.array_compact(fingerprint(text))
+
 
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common syncmers among all different ones of two fingerprints, 0 to 1; two empty texts are alike."""
+    def share(both: Column) -> Column:
+        every = F.size(F.array_union(both.a, both.b))
+        return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(both.a, both.b)) / every).cast("double")
 
-def likeness(a: Column, b: Column, kept: int = KEPT) -> Column:
-    """Estimated share of common syncmers of two fingerprints, 0 to 1; two empty texts are alike."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, kept)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return F.when(F.size(F.array_union(a, b)) == 0, 1.0).otherwise(common / F.size(smallest)).cast("double")
+    return _let(F.struct(F.array_compact(a).alias("a"), F.array_compact(b).alias("b")), share)
 
 
 def as_text(prints: Column) -> Column:
-    """A fingerprint as hexadecimal text, eight digits for each hash."""
-    return F.array_join(F.transform(prints, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    """A fingerprint as hexadecimal hashes between commas, with nothing between them where a run is no syncmer."""
+    return F.array_join(F.transform(prints, lambda h: F.lower(F.hex(h))), ",", "")
 
 
 def with_next(df: DataFrame, id_col: str, tie: Column, cols: list[str], derived: dict[str, Column]) -> DataFrame:
@@ -115,11 +121,14 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(texts, "doc_id", F.xxhash64("text"), ["text"], {"prints": fingerprint(F.col("text"))})
+    paired = with_next(texts, "doc_id", F.xxhash64("text"), ["text"], {})
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
-    changed = paired.select("doc_id", F.length("text").cast("long").alias("n_chars"), "prints", "next_prints", edited.alias("edited"))
-    changed = changed.withColumn("edited_prints", fingerprint(F.col("edited")))
+    # Fingerprints are longer than their texts, so they are made after the shuffle, the next one's a second time.
+    changed = paired.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"),
+        fingerprint(F.col("text")).alias("prints"), fingerprint(F.col("next_text")).alias("next_prints"),
+    ).withColumn("edited_prints", fingerprint(F.col("edited")))
     return changed.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("prints")).alias("fingerprint"), as_text(F.col("edited_prints")).alias("edited_fingerprint"),

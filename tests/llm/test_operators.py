@@ -107,6 +107,16 @@ def test_fingerprints_see_shared_text(docs, spark):
     assert alike[0] > 0.8 and alike[1] == 0 and alike[2] == 1
 
 
+def test_fingerprints_place_a_short_passage_of_long_texts(spark):
+    passage, (a, b) = prose(50, 50), (prose(s, 5000).split() for s in (51, 52))
+    texts = [(" ".join([*a[:700], passage, *a[700:]]), " ".join([*b[:4100], passage, *b[4100:]]))]
+    prints = spark.createDataFrame(texts, "a string, b string").select(*[fingerprints.fingerprint(F.col(c)).alias(c) for c in "ab"])
+    row = prints.select("a", "b", fingerprints.likeness(F.col("a"), F.col("b")).alias("near"), fingerprints.as_text(F.col("a")).alias("t")).first()
+    common = {h for h in row.a if h is not None} & set(row.b)
+    assert len(common) > 10 and row.near > 0 and {row.b.index(h) - row.a.index(h) for h in common} == {3400}
+    assert [i for i, h in enumerate(row.t.split(",")) if h] == [i for i, h in enumerate(row.a) if h is not None]
+
+
 def test_syncmers_match_their_definition(spark):
     words = prose(9, 60).split()
     df = spark.createDataFrame([(" ".join(words),)], "t string")
