@@ -3,9 +3,9 @@
 Markup is stripped to lines of text, one per block element.  The text lengths of
 ``BLOCK`` neighbouring lines are summed; text is kept from the point where that
 sum surges to the point where it dives to nothing.  Elements that by name, role
-or class hold menus, notices, adverts, forms or comments leave empty lines.  If a
-page marks its article, only lines inside it have a length, and each counts as a
-surge, so that short paragraphs are kept.
+or class hold menus, notices, adverts, forms or comments leave empty lines.  An
+article or main element adds weight: inside it any text begins a surge, so that short
+paragraphs are kept, and text outside it goes, unless that is the longer part.
 """
 
 from __future__ import annotations
@@ -110,26 +110,33 @@ class PageLines(HTMLParser):
         if self.depth["aside"] or self.depth["header"] and not self.depth["heading"]:
             return
         self.parts.append(data)
-        if self.depth["link"]:
+        if self.depth["link"] and not (self.depth["article"] and self.depth["heading"]):
             self.linked += len(data.strip())
 
 
-def main_lines(lines: list[tuple[str, int, bool, bool]]) -> list[str]:
-    """The lines between each surge and the next dive of the block sums."""
-    marked = 2 if any(text and art for text, _, art, _ in lines) else 3 if any(text and main for text, _, _, main in lines) else 0
-    if marked:
-        length = [len(line[0]) + SURGE if line[0] and line[marked] else 0 for line in lines]
-    else:
-        length = [line[1] for line in lines]
-    kept, i = [], 0
+def surges(lines: list[tuple[str, int, bool, bool]], inside: list[bool]) -> list[tuple[int, int]]:
+    """First line and end of each run of lines from a surge of the block sums to the next dive, on one side of the marked element."""
+    sums = [sum(line[1] for line in lines[i : i + BLOCK]) for i in range(len(lines))]
+    found, i = [], 0
     while i < len(lines):
-        if length[i] and sum(length[i : i + BLOCK]) >= SURGE:
-            while i < len(lines) and sum(length[i : i + BLOCK]):
-                if lines[i][0] and (length[i] or not marked):
-                    kept.append(lines[i][0])
+        first = i
+        if lines[i][1] and sums[i] >= (1 if inside[i] else SURGE):
+            while i < len(lines) and sums[i] and inside[i] == inside[first]:
                 i += 1
-        i += 1
-    return kept
+            found.append((first, i))
+        else:
+            i += 1
+    return found
+
+
+def main_lines(lines: list[tuple[str, int, bool, bool]]) -> list[str]:
+    """The lines between each surge and the next dive, of the article or main element if it holds most of them."""
+    for mark in (2, 3, None):
+        inside = [mark is not None and line[mark] for line in lines]
+        runs = surges(lines, inside)
+        length = {side: sum(line[1] for a, b in runs if inside[a] == side for line in lines[a:b]) for side in (True, False)}
+        if mark is None or length[True] and length[True] >= length[False]:
+            return [line[0] for a, b in runs if inside[a] or mark is None for line in lines[a:b] if line[0]]
 
 
 def main_text(html: str) -> str:

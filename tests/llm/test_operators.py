@@ -205,6 +205,14 @@ def test_main_text_without_boilerplate():
     assert html.main_text("") == html.main_text("<p") == ""
 
 
+def test_a_small_article_leaves_the_longer_text():
+    story = "A long story stands in the main element, outside of any article, and goes on for a while. " * 3
+    page = f"<main><p>{story}</p><article>Read this too</article></main>"
+    assert html.main_text(page) == f"{story}Read this too"
+    links = "<p><a>Another story</a></p>" * 6
+    assert html.main_text(f"<p>Site news</p><article><h1><a>Title</a></h1><p>{story}</p>{links}</article>") == f"Title {story.strip()}"
+
+
 def test_extraction_keeps_columns(docs, empty):
     out = html.extract_main_text(docs, "text", "spans")
     assert set(out.columns) == set(docs.columns) and out.where("spans is null").count() == 0
