@@ -5,7 +5,8 @@ Markup is stripped to lines of text, one per block element.  The text lengths of
 sum surges to the point where it dives to nothing.  Elements that by name, role
 or class hold menus, notices, adverts, forms or comments leave empty lines.  An
 article or main element adds weight: inside it any text begins a surge, so that short
-paragraphs are kept, and text outside it goes, unless that is the longer part.
+paragraphs are kept, and text outside it goes, unless that is the longer part.  A page
+without any surge keeps all lines that are more than links.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ INLINE = frozenset(
     "s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"<[a-zA-Z/!?][^>]*")
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
@@ -74,7 +77,8 @@ class PageLines(HTMLParser):
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        self.lines.append((text, max(0, len(text) - self.linked), self.depth["article"] > 0, self.depth["main"] > 0))
+        if text or self.depth["aside"]:  # tags that only nest blocks leave no line
+            self.lines.append((text, max(0, len(text) - self.linked), self.depth["article"] > 0, self.depth["main"] > 0))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -141,6 +145,9 @@ def main_lines(lines: list[tuple[str, int, bool, bool]]) -> list[str]:
 
 def main_text(html: str) -> str:
     """Main text of one page; blocks are joined by one space."""
+    short, last = "", html.rfind("<")
+    if CUT_TAG.fullmatch(html, max(0, last)):
+        html = html[:last]
     for by_name in (True, False):  # class names can mislead: without them if they leave nothing
         page = PageLines(by_name)
         page.feed(html)
@@ -148,7 +155,8 @@ def main_text(html: str) -> str:
         page.end_line()
         if kept := main_lines(page.lines):
             return " ".join(kept)
-    return ""
+        short = short or " ".join(line[0] for line in page.lines if line[1])
+    return short
 
 
 def extract_main_text(df: DataFrame, html_col: str, out_col: str = "text") -> DataFrame:

@@ -213,6 +213,12 @@ def test_a_small_article_leaves_the_longer_text():
     assert html.main_text(f"<p>Site news</p><article><h1><a>Title</a></h1><p>{story}</p>{links}</article>") == f"Title {story.strip()}"
 
 
+def test_short_texts_without_an_article_are_kept():
+    assert html.main_text("<nav>Menu</nav><p>One paragraph of forty characters only.</p><p><a>More</a></p>") == "One paragraph of forty characters only."
+    long = "A paragraph that is long enough to begin a surge of text by itself, without any other line."
+    assert html.main_text(f"<div><div><p>{long}</p></div></div><div><p>Short.</p></div>") == f"{long} Short."
+
+
 def test_extraction_keeps_columns(docs, empty):
     out = html.extract_main_text(docs, "text", "spans")
     assert set(out.columns) == set(docs.columns) and out.where("spans is null").count() == 0
