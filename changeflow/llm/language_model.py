@@ -1,218 +1,205 @@
 """Scores texts with an n-gram language model trained on the corpus.
 
-All words of the training documents are counted exactly, in Spark.  Words and
-n-grams that make up at least a fixed share of the corpus go into one compact trie
-(see ``ngram_trie``); a share bounds their number at any corpus size, so the trie can
-be sent to every task.  All other words keep their exact counts in a table, which is
-joined with the texts' rarer words.  The model is a back-off model over both: every
-word has its smoothed share of the corpus as probability without context.
+All words, pairs and triples of words of the training documents are counted exactly;
+none is left out for being rare, at any corpus size.  The texts are dealt to groups,
+and each group sends its different n-grams to the parts, by hash, that add up their
+counts and answer with the sums.  An n-gram is sent once per group, so that a frequent
+one weighs no more than others, and texts that are both learned and scored send theirs
+once for both.
+
+A word's probability mixes its share among the words seen after the two words before
+it with its probability after one word, and that in turn with its smoothed share of
+the corpus.  The rarer a context, the more the shorter one counts.  Each text ends
+with a token of its own, so a context's count is the sum over the words that follow it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..sources.snapshots import new_run_dir, staged
-from .ngram_trie import NgramTrie
-from .texts import HashedWords, slices, with_text_columns
+from .texts import HashedWords, combine, slices
 from .training import in_training
 
-#: A word or n-gram enters the trie if it is at least this share of all training tokens: a million of each order at most.
-SHARE = 1e-6
+SCORES = ("n_tokens", "n_known", "base_score", "score")
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x5BD1E995A3C59AC3)
-#: Keys that a task gathers, from slices of texts, before it adds them up and sends their counts.
-PENDING = 1 << 20
+#: Bytes of text in a group; there are as many parts as groups.
+GROUP_BYTES = 4 << 20
+#: How many sightings of a context the shorter context's probability weighs as much as.
+PRIOR = 100.0
+#: Bits of a key: few enough to be sent in half the bytes, and so many that two n-grams hardly ever share one.
+BITS = 56
 
 
-class Tokens:
-    """Hashed words of texts, each text followed by the end token."""
+class Ngrams:
+    """Keys of the words, pairs and triples that end at each token of some texts; the lowest two bits tell the length, 0 is none."""
 
     def __init__(self):
         self.split = HashedWords()
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Three rows of keys, and where each text's tokens begin (with the total at the end)."""
         words, begins = self.split(texts)
-        return np.insert(words, begins[1:], END), begins + np.arange(len(begins))
+        words, begins = np.insert(words, begins[1:], END), begins + np.arange(len(begins))
+        keys = np.zeros((3, len(words)), dtype=np.uint64)
+        keys[0] = words
+        keys[1, 1:] = combine(words[:-1], words[1:])
+        keys[2, 2:] = combine(keys[1, 1:-1], words[2:])
+        keys = keys >> np.uint64(64 - BITS) & ~np.uint64(3) | np.array([[1], [2], [3]], dtype=np.uint64)
+        second = begins[:-1] + 1
+        keys[1:, begins[:-1]] = 0
+        keys[2, second[second < begins[1:]]] = 0
+        return keys, begins
 
 
-def _numbers(vocabulary: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Place of each token in the sorted vocabulary, or -1."""
-    if not len(vocabulary):
-        return np.full(len(tokens), -1, dtype=np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, tokens), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == tokens, at, -1)
+def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part begins in sorted keys, with the total at the end; parts are equal ranges of all keys."""
+    bounds = np.array([(i << BITS) // parts for i in range(parts)], dtype=np.uint64)
+    return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
-def count_keys(df: DataFrame, text_col: str, make: Callable[[], Callable[[list[bytes]], np.ndarray]]) -> DataFrame:
-    """Exact counts over all texts of the 64-bit keys that a function finds in them: ``key``, ``n``."""
+def _packed(values: np.ndarray) -> bytes:
+    """Integers byte by byte, the lowest bytes of all first, so that leading zeros are compressed away."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = make()
-        waiting, size = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))], 0
 
-        def added() -> pa.RecordBatch:
-            keys, place = np.unique(np.concatenate([k for k, _ in waiting]), return_inverse=True)
-            n = np.bincount(place, weights=np.concatenate([n for _, n in waiting]), minlength=len(keys)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _different(ngrams: Ngrams, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of texts in order, and how often each occurs."""
+    found = [np.unique(ngrams(some)[0], return_counts=True) for _, some in slices(texts)]
+    return _added(np.concatenate([np.zeros(1, np.uint64), *(k for k, _ in found)]), np.concatenate([[0], *(n for _, n in found)]))
 
-        for batch in batches:
-            for _, texts in slices(batch.column(0).to_pylist()):
-                waiting.append(np.unique(find(texts).view(np.int64), return_counts=True))
-                size += len(waiting[-1][0])
-                if size > PENDING:
-                    yield added()
-                    waiting, size = waiting[:1], 0
-        yield added()
 
-    found = df.select(F.col(f"`{text_col}`").cast("binary")).mapInArrow(run, "key long, n long")
-    return found.groupBy("key").agg(F.sum("n").alias("n"))
+def _added(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys above 0 in order, and the sums of their counts."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first][1:], np.add.reduceat(n, first)[1:]
 
 
+def _groups(df: DataFrame) -> int:
+    return 1 + (df.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+
+
+@dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: ``counts`` of all words as a table, and the trie of frequent n-grams."""
-
-    def __init__(self, counts: DataFrame, tokens: int, types: int, vocabulary: np.ndarray, frequent: np.ndarray, trie: tuple):
-        self.counts, self.tokens, self.types = counts, tokens, types
-        self.vocabulary, self.frequent, self.trie = vocabulary, frequent, trie
-        #: log10 of the total that smoothed counts are divided by.
-        self.total = float(np.log10(tokens + types + 1))
-
-
-def train_model(df: DataFrame, text_col: str, share: float = SHARE) -> LanguageModel:
-    """Count all texts of ``df`` and build the trie."""
-    spark = df.sparkSession
-    stage = staged(spark, new_run_dir(spark, "language-model"))
-
-    def words():
-        tokens = Tokens()
-        return lambda texts: tokens(texts)[0]
-
-    counts = stage(count_keys(df, text_col, words))
-    n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2, int(np.ceil(n * share)))
-    head = counts.where(F.col("n") >= least).toArrow()
-    order = np.argsort(head["key"].to_numpy().view(np.uint64))
-    vocabulary, frequent = head["key"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order]
-    size, levels, sent = len(vocabulary), [], spark.sparkContext.broadcast(vocabulary)
-
-    def level(above: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Frequent keys of the next order, given the keys of the order above, if any."""
-        known = None if above is None else spark.sparkContext.broadcast(above)
-
-        def make():
-            tokens, vocabulary = Tokens(), sent.value
-
-            def keys(texts: list[bytes]) -> np.ndarray:
-                found, begins = tokens(texts)
-                at = _numbers(vocabulary, found)
-                within = np.ones(len(at), dtype=bool)
-                within[begins[:-1]] = False
-                if known is None:
-                    ok = np.flatnonzero(within[1:] & (at[:-1] >= 0) & (at[1:] >= 0)) + 1
-                    return at[ok - 1] * size + at[ok]
-                pair = np.where((at[:-2] >= 0) & (at[1:-1] >= 0), at[:-2] * size + at[1:-1], -1)
-                pair = _numbers(known.value, pair)
-                ok = np.flatnonzero(within[1:-1] & within[2:] & (pair >= 0) & (at[2:] >= 0))
-                return pair[ok] * size + at[ok + 2]
-
-            return keys
-
-        found = count_keys(df, text_col, make).where(F.col("n") >= least).toArrow().sort_by("key")
-        return found["key"].to_numpy(), found["n"].to_numpy()
-
-    levels.append(level(None))
-    levels.append(level(levels[0][0]))
-    logs = np.log10(frequent + 1) - np.log10(n + v + 1)
-    return LanguageModel(counts, n, v, vocabulary, frequent, NgramTrie.build(frequent, logs, levels))
-
-
-def _rare_words(df: DataFrame, vocabulary) -> DataFrame:
-    """Rows ``doc``, ``key``, ``times`` for each text's words outside the vocabulary; the end token stands for the text itself."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, known = Tokens(), vocabulary.value
+    """The texts to learn from, and their numbers of all and of different tokens."""
+
+    texts: DataFrame | None
+    tokens: int
+    types: int
+
+    def chances(self, word, last, pair, before, triple) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of a word alone and after two others, from the counts of the word, of the
+        last word before it, of both, of the two words before it, and of all three."""
+        alone = (word + 1.0) / (self.tokens + self.types + 1)
+        after = (pair + PRIOR * alone) / (last + PRIOR)
+        return alone, (triple + PRIOR * after) / (before + PRIOR)
+
+
+def train_model(df: DataFrame, text_col: str) -> LanguageModel:
+    """Count the words of all texts of ``df``; longer n-grams are counted when texts are scored."""
+    # Copies of a text are dealt to different groups if anything else differs.
+    deal = F.xxhash64(*[F.col(f"`{name}`") for name, kind in df.dtypes if "map<" not in kind]).alias("deal")
+    texts = df.select(deal, F.col(f"`{text_col}`").cast("binary").alias("text"))
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams = Ngrams()
         for batch in batches:
-            names = batch.column(0).to_numpy()
-            for first, texts in slices(batch.column(1).to_pylist()):
-                found, begins = tokens(texts)
-                rare = (_numbers(known, found) < 0) | (found == END)
-                keys, docs, times = [], [], []
-                for d in range(len(texts)):
-                    part = slice(begins[d], begins[d + 1])
-                    key, n = np.unique(found[part][rare[part]], return_counts=True)
-                    keys.append(key)
-                    times.append(n)
-                    docs.append(np.full(len(key), names[first + d]))
-                cols = [np.concatenate(docs), np.concatenate(keys).view(np.int64), np.concatenate(times).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in cols], ["doc", "key", "times"])
-
-    return df.select("doc", F.col("text").cast("binary")).mapInArrow(run, "doc long, key long, times int")
-
-
-def score_texts(df: DataFrame, id_col: str, text_col: str, model: LanguageModel) -> DataFrame:
+            found = [ngrams(some)[0][0] for _, some in slices(batch.column(0).to_pylist())]
+            if found:
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    counts = texts.select("text").mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    return LanguageModel(texts, tokens, types)
+
+
+def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Scores of the texts marked ``rate``, by n-gram counts of those marked ``learn``; ``row`` is kept."""
+    parts, chances = _groups(rows), LanguageModel(None, model.tokens, model.types).chances
+    group = F.pmod("deal", F.lit(parts)).cast("int")
+    rows = rows.select(group.alias("group"), "learn", "rate", "row", "text")
+
+    def ask(table: pa.Table) -> pa.Table:
+        ngrams, learn = Ngrams(), table["learn"]
+        known, n = _different(ngrams, table.filter(learn)["text"].to_pylist())
+        other, _ = _different(ngrams, table.filter(pc.invert(learn))["text"].to_pylist())
+        if len(other):
+            known, n = _added(np.concatenate([[np.uint64(0)], known, other]), np.concatenate([[0], n, np.zeros(len(other), np.int64)]))
+        cuts = _cuts(known, parts)
+        some = np.flatnonzero(np.diff(cuts))
+        keys = [_packed(np.diff(known[cuts[p] : cuts[p + 1]], prepend=np.uint64(0))) for p in some]
+        return pa.table({
+            "part": pa.array(some, pa.int32()), "group": pa.array([table["group"][0].as_py()] * len(some), pa.int32()),
+            "keys": pa.array(keys, pa.binary()), "n": pa.array([_packed(n[cuts[p] : cuts[p + 1]]) for p in some], pa.binary()),
+        })
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        ends, keys = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
+        n = np.concatenate([_unpacked(x) for x in table["n"].to_pylist()])
+        order = np.argsort(keys)
+        new = np.append(True, np.diff(keys[order]) != 0)
+        sums = np.add.reduceat(n[order], np.flatnonzero(new))
+        n[order] = sums[np.cumsum(new) - 1]
+        return pa.table({"group": table["group"], "part": table["part"], "n": pa.array(map(_packed, np.split(n, ends[:-1])), pa.binary())})
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        ngrams, texts = Ngrams(), table["text"].to_pylist()
+        keys = np.append(np.uint64(0), _different(ngrams, texts)[0])
+        n = np.concatenate([[0], *(_unpacked(x).astype(np.int64) for x in answers.sort_by("part")["n"].to_pylist())])
+        rated = table.filter(table["rate"])
+        sums = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2]
+        for _, some in slices(rated["text"].to_pylist()):
+            grams, begins = ngrams(some)
+            word, pair, triple = n[np.searchsorted(keys, grams)]
+            last, before = np.append(0, word[:-1]), np.append(0, pair[:-1])
+            last[begins[:-1]] = before[begins[:-1]] = 0
+            alone, after = chances(word, last, pair, before, triple)
+            sums.append([np.diff(begins), *(np.add.reduceat(x, begins[:-1]) for x in ((word > 0).astype(np.int64), np.log10(alone), np.log10(after)))])
+        return pa.table([rated["row"], rated["text"], *(np.concatenate(x) for x in zip(*sums, strict=True))], names=["row", "text", *SCORES])
+
+    asked = rows.groupBy("group").applyInArrow(ask, "part int, group int, keys binary, n binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "group int, part int, n binary")
+    schema = StructType([rows.schema["row"], rows.schema["text"]])
+    for name, kind in zip(SCORES, ("long", "long", "double", "double"), strict=True):
+        schema = schema.add(name, kind)
+    return rows.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(lambda a, b: score(a, b), schema)
+
+
+def score_texts(df: DataFrame, id_col: str, text_col: str, model: LanguageModel, learned: Column | None = None) -> DataFrame:
     """``df`` with ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     Both scores are log10 probabilities of the whole text and its end: the base score
     takes each word alone, the score uses the words before it.  A NULL or empty text is
     its end token.  Equal texts get equal scores.  If nothing was trained on, both
-    scores are 0.  Input columns with these names are replaced.
+    scores are 0.  Input columns with these names are replaced.  If the model's texts
+    are rows of ``df``, ``learned`` may mark them, so that they are read and sent once.
     """
-    spark = df.sparkSession
-    vocabulary = spark.sparkContext.broadcast(model.vocabulary)
-    packed = spark.sparkContext.broadcast((model.frequent, model.trie))  # bounded by the share of the model
-    total = model.total
-
-    def make():
-        tokens, (frequent, trie) = Tokens(), packed.value
-        trie, logs = NgramTrie.mapped(*trie), np.log10(frequent + 1.0)
-
-        def score(texts: list[bytes]) -> dict[str, np.ndarray]:
-            found, begins = tokens(texts)
-            at = _numbers(vocabulary.value, found)
-            last, before = np.full(len(at), -1), np.full(len(at), -1)
-            last[1:], before[2:] = at[:-1], at[:-2]
-            last[begins[:-1]] = before[begins[:-1]] = -1
-            second = begins[:-1] + 1
-            before[second[second < begins[1:]]] = -1
-            # The same few contexts come again and again: each is looked up once.
-            size = len(frequent) + 1
-            same, place = np.unique(((before + 1) * size + last + 1) * size + at + 1, return_inverse=True)
-            chance = trie.log10(same // size // size - 1, same // size % size - 1, same % size - 1)[place] if len(frequent) else np.zeros(len(at))
-            rare = at < 0
-            alone = np.where(rare, 0.0, logs[np.maximum(at, 0)]) if len(frequent) else np.zeros(len(at))
-            sums = [np.add.reduceat(x, begins[:-1]) for x in (alone - total, chance - total * rare, (~rare).astype(np.int64))]
-            return {"n_tokens": np.diff(begins), "n_known": sums[2], "base_score": sums[0], "score": sums[1]}
-
-        return score
-
-    names = ("n_tokens", "n_known", "base_score", "score", "doc")
-    kept = [c for c in df.columns if c.lower() not in names]
-    keyed = df.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
-        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"),
-    ).withColumn("doc", F.xxhash64(F.col("row").getField(id_col), F.col("text")))
-    frequent = with_text_columns(keyed, "text", make, "n_tokens long, n_known long, base_score double, score double")
-    # The end token tells how many equal rows were added up.
-    end = F.col("key") == int(END.astype(np.int64))
-    logs = F.when(~end, F.col("times") * F.log10(F.col("n") + 1.0))
-    rare = _rare_words(keyed, vocabulary).join(model.counts, "key").groupBy("doc").agg(
-        F.sum(F.when(end, F.col("times"))).alias("rows"),
-        F.coalesce(F.sum(logs), F.lit(0.0)).alias("logs"),
-        F.coalesce(F.sum(F.when(~end, F.col("times"))), F.lit(0)).alias("known"),
-    )
-    both = frequent.join(rare, "doc", "left")
-    more, known = (F.coalesce(F.col(c) / F.col("rows"), F.lit(0.0)) for c in ("logs", "known"))
-    end_known = F.lit(0 if END in model.vocabulary or not model.tokens else 1)
-    return both.select(
-        "row.*", "n_tokens", (F.col("n_known") + known.cast("long") + end_known).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"),
-    )
+    kept = [c for c in df.columns if c.lower() not in SCORES]
+    row = F.struct(F.lit(True).alias("__row"), *[F.col(f"`{c}`") for c in kept if c != text_col])
+    learn = F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))
+    deal = F.xxhash64(f"`{id_col}`", f"`{text_col}`").alias("deal")
+    rows = df.select(deal, learn.alias("learn"), F.lit(True).alias("rate"), row.alias("row"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    if learned is None:
+        other = F.lit(None).cast(rows.schema["row"].dataType)
+        rows = rows.unionByName(model.texts.select("deal", F.lit(True).alias("learn"), F.lit(False).alias("rate"), other.alias("row"), "text"))
+    text = F.col("text").cast("string").alias(text_col)
+    return _scored(rows, model).select(*[text if c == text_col else F.col("row").getField(c).alias(c) for c in kept], *SCORES)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -224,7 +211,7 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     training, held_out = in_training("doc_id", 7, 2)
     model = train_model(docs.where(training), "text")
-    return score_texts(docs, "doc_id", "text", model).select(
+    return score_texts(docs, "doc_id", "text", model, training).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -242,13 +242,29 @@ def test_language_model_matches_counting(spark, docs, empty):
 def test_language_model_probabilities_sum_to_one(spark):
     lines = spark.createDataFrame([("a b c a b d a b c",), ("b c a",), ("c c a b",)] * 4, "text string")
     model = language_model.train_model(lines, "text")
-    trie = language_model.NgramTrie.mapped(*model.trie)
-    n = len(model.vocabulary)
-    for before in range(-1, n):
-        for last in range(-1, n):
-            chance = trie.log10(np.full(n, before), np.full(n, last), np.arange(n))
-            unseen = trie.log10(np.array([before]), np.array([last]), np.array([-1]))[0] - model.total
-            assert (10**chance).sum() + 10**unseen == pytest.approx(1, abs=1e-6) or last < 0
+    words = ["a", "b", "c", "d", "unseen"]
+    counts = Counter(tuple(t[i : i + k]) for r in lines.collect() for t in [[*r.text.split(), ""]] for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    for before in words:
+        for last in words:
+            known = [[counts[g] for g in ((w,), (last,), (last, w), (before, last), (before, last, w))] for w in [*words, ""]]
+            alone, after = model.chances(*np.array(known).T)
+            assert alone.sum() == pytest.approx(1) and after.sum() == pytest.approx(1)
+
+
+def test_language_model_keeps_rare_ngrams_of_any_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 1 << 20)  # several parts and groups
+    common = spark.range(3000).select(F.concat(F.lit("the same few words again " * 200), "id").alias("text"))
+    rare = spark.createDataFrame([("heron glides over marsh",)] * 3, "text string")
+    model = language_model.train_model(common.union(rare), "text")
+    texts = [(1, "heron glides over marsh"), (2, "marsh over glides heron")]
+    got = {r.id: r for r in language_model.score_texts(spark.createDataFrame(texts, "id long, text string"), "id", "text", model).collect()}
+    both = spark.createDataFrame([(i, t, i < 3) for i, t in enumerate(["heron glides over marsh"] * 4)], "id long, text string, old boolean")
+    apart, once = (
+        sorted(r.score for r in language_model.score_texts(both, "id", "text", language_model.train_model(both.where("old"), "text"), c).collect())
+        for c in (None, F.col("old"))
+    )
+    assert apart == pytest.approx(once) and len(once) == 4
+    assert model.tokens > 3_000_000 and got[1].base_score == pytest.approx(got[2].base_score) and got[1].score > got[2].score + 5
 
 
 def test_elias_fano_round_trip():
