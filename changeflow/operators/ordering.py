@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 
+#: Rows in a piece of an ordered log.
+PIECE_ROWS = 1 << 17
+
+
 def position(order: Sequence[str]) -> Column:
     """One orderable column for a call's place in the log: the column or a struct."""
     if len(order) == 1:
@@ -16,6 +20,18 @@ def position(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
 
 
+def cut_in_order(rows: DataFrame, order: Sequence[str], stage, size: int = PIECE_ROWS) -> DataFrame:
+    """``rows`` staged with ``_chunk``, the number of a piece of their order.
+
+    The number never decreases along ``order``, and a piece holds about ``size`` rows
+    however unevenly they are spread over time, so no key has more than that in one
+    piece.  Rows that tie on all of ``order`` share a piece.  Range boundaries are
+    sampled anew each time a plan runs, hence ``stage`` must write the rows down.
+    """
+    pieces = max(1, -(-rows.count() // size))
+    return stage(rows.repartitionByRange(pieces, *order).withColumn("_chunk", F.spark_partition_id()))
+
+
 def ntz_micros(c: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
 

@@ -245,7 +245,8 @@ def apply_changes(
 
     ``chunk`` cuts each key's history into ordered pieces for the running scans
     and for key numbering; it must never decrease along ``order``.  By default
-    it is the first ordering column in steps of ``chunk_width``.
+    it is the first ordering column in steps of ``chunk_width``; a log in time
+    order is better cut by :func:`changeflow.operators.ordering.cut_in_order`.
 
     ``stage`` optionally materialises the classified, keyed calls (for example
     by writing them to a run folder and reading them back) so that the table,
@@ -264,6 +265,7 @@ def apply_changes(
     call_cols = tuple(call_cols or order)
     tsch = target.schema
     row_cols = [c for c in target.columns if c != key]
+    call_fields = [c for c in changes.columns if c != CHUNK]
     calls = align_calls(changes, target)
     op = F.col("_op")
     reason = F.when(op.isNull() | ~op.isin(*allowed_ops), F.lit("invalid_op"))
@@ -277,7 +279,7 @@ def apply_changes(
 
     pre = calls.filter(F.col("_reason").isNotNull() | (op.isin(1, 2) & F.col(key).isNull()))
     pre = pre.dropDuplicates(list(call_cols)).select(
-        *changes.columns,
+        *call_fields,
         F.col(key).alias("_out_key"),
         F.coalesce(F.col("_reason"), F.lit("no_match")).alias("outcome"),
     )
@@ -322,7 +324,7 @@ def apply_changes(
     scanned = running_aggregates(
         valid, [KEY], [POS], CHUNK, [creating], dedupe_on=call_cols, per_key=stored_keys
     )
-    scored = scanned.select(*changes.columns, F.col(KEY).alias("_out_key"), _outcome().alias("outcome"))
+    scored = scanned.select(*call_fields, F.col(KEY).alias("_out_key"), _outcome().alias("outcome"))
     results = scored.unionByName(pre)
     replay = Replay(
         table=table,

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.bits import has_bit
-from ..operators.ordering import ntz_micros
+from ..operators.ordering import cut_in_order, ntz_micros
 from ..operators.scan import RunningAgg, running_aggregates
 from ..sources.snapshots import new_run_dir, staged, write_table
 from .common import distinct_calls, table
-from .goods import GOODS_COLS, exchange_replay, goods_replay, merged_chunk_width
+from .goods import GOODS_COLS, exchange_replay, goods_replay
 
 
 def goods_copy_reconcile(spark: SparkSession, base: str) -> DataFrame:
@@ -58,12 +58,9 @@ def lost_local_edits(spark: SparkSession, base: str, **kw) -> DataFrame:
     image = (F.col("_op") == 3) & F.col("outcome").isin("inserted", "replaced")
     edit = (F.col("_src") == 1) & (F.col("_op") < 3) & F.col("outcome").isin("inserted", "patched", "soft_deleted")
     done = exchange_replay(spark, base, stage=stage, **kw).results.where(image | edit)
-    done = stage(done.select(F.col("_out_key").alias("key"), "_src", "_seq", "_op", "_ts", "shop_id", "moddt", "outcome"))
-    back = -ntz_micros(F.col("_ts"))
-    turned = done.withColumns({
-        "_back": F.struct(back.alias("t"), (-F.col("_src")).alias("s"), (-F.col("_seq")).alias("q")),
-        "_chunk": F.floor(back / F.lit(merged_chunk_width(done))),
-    })
+    done = done.select(F.col("_out_key").alias("key"), "_src", "_seq", "_op", "_ts", "shop_id", "moddt", "outcome")
+    back = F.struct((-ntz_micros(F.col("_ts"))).alias("t"), (-F.col("_src")).alias("s"), (-F.col("_seq")).alias("q"))
+    turned = cut_in_order(stage(done.withColumn("_back", back)), ["_back"], stage)
     following = RunningAgg("image", "max", F.when(image, F.struct("_back", "_src", "_seq", "shop_id", "moddt")))
     seen = running_aggregates(turned, ["key"], ["_back"], "_chunk", [following])
     return seen.where(edit & (F.col("image.moddt") < F.col("_ts"))).select(
@@ -99,8 +96,7 @@ def stock_ops_priced(spark: SparkSession, base: str, **kw) -> DataFrame:
     )
     calls = distinct_calls(table(spark, base, "stock_ops")).select("_seq", "shop_id", "good_id", "qty", F.col("logged_at").alias("_ts"))
     named = calls.where("good_id is not null").withColumn("_kind", F.lit(1))
-    events = stage(versions.unionByName(named, allowMissingColumns=True))
-    events = events.withColumn("_chunk", F.floor(ntz_micros(F.col("_ts")) / F.lit(merged_chunk_width(events))))
+    events = cut_in_order(stage(versions.unionByName(named, allowMissingColumns=True)), ["_ts", "_kind", "_seq"], stage)
     latest = RunningAgg("_version", "max", F.when(F.col("_kind") == 0, F.struct("_seq", "price", "state")))
     stored = table(spark, base, "goods").select(F.col("id").alias("good_id"), F.struct("price", "state").alias("_stored"))
     seen = running_aggregates(events, ["good_id"], ["_ts", "_kind", "_seq"], "_chunk", [latest], per_key=stored)

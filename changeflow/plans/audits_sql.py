@@ -19,7 +19,8 @@ SELECT id, coalesce(broken, 'differs') AS problem, copies, CASE WHEN broken IS N
 FROM judged WHERE broken IS NOT NULL OR names <> ''"""
 
 _ROW = "_op, id, name, unit, price, qty, state, moddt, log_user, moduser, shop_id"
-_MERGED = f"""(
+# Inbound images and local calls in one order of time; call_seq is the _seq of the log.
+MERGED_CALLS = f"""(
   SELECT row_number() OVER (ORDER BY ts, src, call_seq) AS _seq, * FROM (
     (SELECT DISTINCT ON (_seq) 0 AS src, _seq AS call_seq, {_ROW}, CAST(NULL AS VARCHAR) AS channel, sent_at AS ts
      FROM inbound_feed)
@@ -27,7 +28,7 @@ _MERGED = f"""(
     (SELECT DISTINCT ON (_seq) 1 AS src, _seq AS call_seq, {_ROW}, channel, arrived AS ts FROM goods_changes)))"""
 
 # Local edits whose next image was made before they arrived.
-LOST_LOCAL_EDITS = replay_ctes(log=_MERGED) + """,
+LOST_LOCAL_EDITS = replay_ctes(log=MERGED_CALLS) + """,
 done AS (SELECT c.src, c.call_seq, c.shop_id, c.ts, c.moddt, o.* FROM calls c JOIN outcomes o USING (_seq)),
 edits AS (
   SELECT * FROM done

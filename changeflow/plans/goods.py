@@ -20,11 +20,11 @@ from ..functions.stamps import stamp_author, stamp_login, stamp_time, typed_lit,
 from ..operators.audited import audited_insert, edit, exchange_upsert, patch_rows, soft_delete
 from ..operators.keys import assign_sequence_keys
 from ..operators.lookup import lookup_join
-from ..operators.ordering import ntz_micros
+from ..operators.ordering import cut_in_order
 from ..operators.plain import key_violations, masked_write, table_view
 from ..operators.replay import ACCEPTED, EFFECTIVE, Replay, apply_changes, outbox_feed
 from ..sources.snapshots import (
-    append_batch, content_id, fixed_dir, new_run_dir, publish_snapshot, refuse_same_path, staged, write_snapshot, write_table,
+    append_batch, fixed_dir, new_run_dir, publish_snapshot, refuse_same_path, staged, write_snapshot, write_table,
 )
 from ..sources.tables import table_path
 from ..spec import TableSpec
@@ -131,13 +131,13 @@ def goods_outbox(spark: SparkSession, base: str, *, outbox: str | None = None, *
     """One outbound message per accepted local call of op 0 to 2, appended once per batch.
 
     ``outbox`` is the feed's folder (default: a fixed one under the shared work
-    root).  The log names the batch by its content, so replaying it again sends
-    nothing and returns the messages already there.
+    root).  The messages name the batch by their content: the same replay again
+    sends nothing and returns the messages already there, while another first key,
+    log or goods table that changes any message makes a new batch.
     """
     run = new_run_dir(spark, "goods_outbox")
     rp = goods_replay(spark, base, stage=staged(spark, run), **kw)
-    batch = content_id(table(spark, base, "goods_changes"))
-    sent = append_batch(outbox_feed(rp.results, "goods"), outbox or fixed_dir(spark, "outbox", "goods"), batch)
+    sent = append_batch(outbox_feed(rp.results, "goods"), outbox or fixed_dir(spark, "outbox", "goods"))
     return spark.read.parquet(sent).select("table_name", "_seq", "_op", "out_id")
 
 
@@ -272,7 +272,8 @@ def daily_snapshot(spark: SparkSession, run: str, base: str, day: _dt.date) -> D
 def goods_audited_insert(spark: SparkSession, base: str, *, last_key=None, **kw) -> DataFrame:
     """Op 0 calls only: generated keys, initial state and stamps; existing keys refused."""
     c = table(spark, base, "goods_changes").filter(F.col("_op") == 0).drop("_op")
-    rp = audited_insert(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw), last_key=last_key)
+    stage = staged(spark, new_run_dir(spark, "goods_audited_insert"))
+    rp = audited_insert(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw), last_key=last_key, stage=stage)
     return rp.table.select(*GOODS_COLS)
 
 
@@ -313,7 +314,8 @@ def goods_masked_write(spark: SparkSession, base: str) -> DataFrame:
 def desk_edit_apply(spark: SparkSession, base: str, *, last_key=None, **kw) -> DataFrame:
     """Users' edits (channel desk): editable columns only, audit columns hidden, ops 0-2."""
     c = table(spark, base, "goods_changes").filter(F.col("channel") == "desk")
-    rp = edit(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw), last_key=last_key)
+    stage = staged(spark, new_run_dir(spark, "desk_edit_apply"))
+    rp = edit(table(spark, base, "goods"), c, goods_spec(spark, base), _ctx(**kw), last_key=last_key, stage=stage)
     return rp.table.select(*GOODS_COLS)
 
 
@@ -370,34 +372,22 @@ def merged_log(spark: SparkSession, base: str, feed: DataFrame | None = None, ch
     return fi.unionByName(ci)
 
 
-def merged_chunk_width(log: DataFrame, calls_per_chunk: int = 1 << 16) -> int:
-    """Width, in microseconds of the merged time order, of pieces holding about
-    ``calls_per_chunk`` calls on average, so that a hot key's history is cut into
-    pieces whose size does not grow with the volume per hour."""
-    r = log.agg(
-        F.min(ntz_micros(F.col("_ts"))).alias("lo"), F.max(ntz_micros(F.col("_ts"))).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if r is None or not r["n"] or r["lo"] is None:
-        return 1
-    return max(1, int((r["hi"] - r["lo"] + 1) * calls_per_chunk // r["n"]))
-
-
 def exchange_replay(
-    spark: SparkSession, base: str, *, last_key=None, log: DataFrame | None = None, target=None, stage=None, **kw
+    spark: SparkSession, base: str, *, stage, last_key=None, log: DataFrame | None = None, target=None, **kw
 ) -> Replay:
     """Inbound images and local calls replayed as one log in merged time order, as lazy outputs."""
     t = target if target is not None else table(spark, base, "goods")
     m = log if log is not None else merged_log(spark, base)
     return apply_changes(
         t,
-        m,
+        cut_in_order(m, MERGED_ORDER, stage),
         goods_spec(spark, base),
         _ctx(**kw),
         last_key=last_key,
         order=MERGED_ORDER,
         call_cols=MERGED_CALL,
         reject=F.when(F.col("_src") == 1, desk_op3()),
-        chunk_width=merged_chunk_width(m),
+        chunk=F.col("_chunk"),
         stage=stage,
     )
 
@@ -405,7 +395,7 @@ def exchange_replay(
 def exchange_cycle(spark: SparkSession, base: str, *, outbox: str | None = None, **kw) -> DataFrame:
     """One full exchange cycle: merged replay, quarantine, outbox and a new snapshot.
 
-    Messages go to the feed folder ``outbox`` once per pair of logs, as in :func:`goods_outbox`.
+    Messages go to the feed folder ``outbox`` once per batch, as in :func:`goods_outbox`.
     """
     run = new_run_dir(spark, "exchange_cycle")
     rp = exchange_replay(spark, base, stage=staged(spark, run), **kw)
@@ -417,7 +407,7 @@ def exchange_cycle(spark: SparkSession, base: str, *, outbox: str | None = None,
         partition_by=["_src"],
     )
     messages = outbox_feed(res.filter(F.col("_src") == 1), "goods")
-    append_batch(messages, outbox or fixed_dir(spark, "outbox", "exchange"), content_id(merged_log(spark, base)))
+    append_batch(messages, outbox or fixed_dir(spark, "outbox", "exchange"))
     snap = write_snapshot(spark, rp.table, f"{run}/goods", source=table_path(base, "goods"), last_key=rp.last_key)
     return spark.read.parquet(snap.data).select(*GOODS_COLS)
 

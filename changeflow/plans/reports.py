@@ -221,7 +221,7 @@ def orphan_stock(spark: SparkSession, base: str) -> DataFrame:
     goods = table(spark, base, "goods").select(
         F.col("id").alias("good_id"), F.lit(True).alias("_good"), F.col("state").alias("_state")
     )
-    j = lookup_join(lookup_join(stock, shops, ["shop_id"], "left"), goods, ["good_id"], "left")
+    j = lookup_join(stock.join(shops, "shop_id", "left"), goods, ["good_id"], "left")
     problem = (
         F.when(F.col("_shop").isNull(), F.lit("unknown_shop"))
         .when(F.col("_good").isNull(), F.lit("no_good"))

@@ -86,12 +86,12 @@ def stock_ops_apply(spark: SparkSession, base: str) -> DataFrame:
 
 def stock_ops_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per distinct stock_ops call: what the plain replay did with it, or why it refused it."""
-    rp = stock_replay(spark, base)
+    rp = stock_replay(spark, base, stage=staged(spark, new_run_dir(spark, "stock_ops_outcomes")))
     return rp.results.select("_seq", "action", "shop_id", "good_id", "outcome")
 
 
 def stock_ops_rejects(spark: SparkSession, base: str) -> DataFrame:
     """The calls the plain replay refuses, with the reason."""
-    rp = stock_replay(spark, base)
+    rp = stock_replay(spark, base, stage=staged(spark, new_run_dir(spark, "stock_ops_rejects")))
     cols = list(table(spark, base, "stock_ops").columns) + ["reason"]
     return rp.rejects().select(*cols)

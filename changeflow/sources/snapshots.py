@@ -181,21 +181,25 @@ def content_id(df: DataFrame) -> str:
     return f"rows-{n}-{int(s or 0) & (1 << 64) - 1:016x}"
 
 
-def append_batch(df: DataFrame, folder: str, batch: str) -> str:
+def append_batch(df: DataFrame, folder: str, batch: str | None = None) -> str:
     """Append one batch to a feed folder (outbox, purge list), once; returns the batch's folder.
 
-    A batch id that is already there has been sent, so nothing is written then.
-    The rows are written under a name that readers of the feed skip and moved in
-    whole, so a run that dies leaves no part of a batch behind.
+    A batch id that is already there has been sent, so nothing is added then.
+    Without an id, the rows written name the batch by their content, so it is sent
+    once whatever led to it.  The rows are written under a name that readers of the
+    feed skip and moved in whole, so a run that dies leaves no part of a batch behind.
     """
-    spark = df.sparkSession
-    dest = f"{folder.rstrip('/')}/batch={batch}"
-    if not path_exists(spark, dest):
-        fresh = f"{folder.rstrip('/')}/_{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(fresh)
-        fs, written = _fs(spark, fresh)
-        if not fs.rename(written, _fs(spark, dest)[1]):
-            raise OSError(f"could not move {fresh} to {dest}")
+    spark, root = df.sparkSession, folder.rstrip("/")
+    if batch is not None and path_exists(spark, f"{root}/batch={batch}"):
+        return f"{root}/batch={batch}"
+    fresh = f"{root}/_{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(fresh)
+    dest = f"{root}/batch={batch or content_id(spark.read.schema(df.schema).parquet(fresh))}"
+    fs, written = _fs(spark, fresh)
+    if path_exists(spark, dest):
+        fs.delete(written, True)  # this run's own copy of a batch that was sent before
+    elif not fs.rename(written, _fs(spark, dest)[1]):
+        raise OSError(f"could not move {fresh} to {dest}")
     return dest
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..operators.ordering import cut_in_order
 from ..operators.plain import apply_plain_log
 from ..operators.replay import apply_changes
 from ..plans.docs import malformed_key, parse_doc_keys, unparse
-from ..plans.goods import GOODS_COLS, MERGED_CALL, MERGED_ORDER, desk_op3, merged_chunk_width
+from ..plans.goods import GOODS_COLS, MERGED_CALL, MERGED_ORDER, desk_op3
 from ..sources.snapshots import staged
 from ..sources.tables import declared_schema
 from ..spec import AuditContext, TableSpec
@@ -198,17 +199,18 @@ def stream_exchange(
     """
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
+        stage = _stage(spark, root)
         rp = apply_changes(
             current,
-            calls,
+            cut_in_order(calls, MERGED_ORDER, stage),
             spec,
             ctx,
             last_key=lk,
             order=MERGED_ORDER,
             call_cols=MERGED_CALL,
             reject=F.when(F.col("_src") == 1, desk_op3()),
-            chunk_width=merged_chunk_width(calls),
-            stage=_stage(spark, root),
+            chunk=F.col("_chunk"),
+            stage=stage,
         )
         return _audited_output(rp)
 

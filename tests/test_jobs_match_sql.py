@@ -7,7 +7,8 @@ in which ``log_user`` has no login domain.
 import pytest
 
 from changeflow.plans import (
-    audits, audits_sql, docs, docs_sql, goods, goods_sql, partners, partners_sql, reports, reports_sql, stock, stock_sql,
+    audits, audits_sql, copies, copies_sql, deliveries, deliveries_sql, docs, docs_sql, goods, goods_sql, history, history_sql,
+    partners, partners_sql, reports, reports_sql, stock, stock_sql,
 )
 
 from .oracle import diff
@@ -73,6 +74,12 @@ JOBS = {
     "lost_local_edits": (audits.lost_local_edits, audits_sql.LOST_LOCAL_EDITS),
     "stock_ops_priced": (audits.stock_ops_priced, audits_sql.STOCK_OPS_PRICED),
     "partner_receive": (partners.partner_receive, partners_sql.PARTNER_RECEIVE),
+    "goods_three_way_merge": (copies.goods_three_way_merge, copies_sql.GOODS_THREE_WAY_MERGE),
+    "goods_range_differences": (copies.goods_range_differences, copies_sql.GOODS_RANGE_DIFFERENCES),
+    "goods_rollback_calls": (history.goods_rollback_calls, history_sql.GOODS_ROLLBACK_CALLS),
+    "goods_value_origins": (history.goods_value_origins, history_sql.GOODS_VALUE_ORIGINS),
+    "reverted_price_changes": (history.reverted_price_changes, history_sql.REVERTED_PRICE_CHANGES),
+    "shop_deliveries": (deliveries.shop_deliveries, deliveries_sql.SHOP_DELIVERIES),
 }
 
 # Jobs whose rules depend on the column description or on odd rows; also run on the odd set.
@@ -99,6 +106,14 @@ ODD = (
     "lost_local_edits",
     "stock_ops_priced",
     "partner_receive",
+    "goods_outbox",
+    "goods_audited_insert",
+    "goods_three_way_merge",
+    "goods_range_differences",
+    "goods_rollback_calls",
+    "goods_value_origins",
+    "reverted_price_changes",
+    "shop_deliveries",
 )
 
 CASES = [(name, "sf0.001") for name in JOBS] + [(name, "odd") for name in ODD]

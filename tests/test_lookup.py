@@ -2,7 +2,7 @@
 
 import pytest
 
-from changeflow.operators.lookup import lookup_join
+from changeflow.operators.lookup import fitting_keys, lookup_join
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -14,3 +14,13 @@ def test_hot_key_split_equals_plain_join(spark, how):
     want = sorted(map(tuple, f.join(d, ["k"], how).collect()), key=repr)
     got = lookup_join(f, d, ["k"], how, hot_rows=50, max_hot=3)
     assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
+def test_hot_rows_are_broadcast_only_within_a_size(spark):
+    # Made-up rows: key 2 alone is larger than the limit.
+    dim = spark.createDataFrame([(1, "x" * 10), (2, "x" * 5000), (3, "x" * 10), (4, None)], "k long, name string")
+    assert fitting_keys(dim, ["k"], [(1,), (3,), (2,), (4,)], 1000) == [(1,), (3,)]
+    assert fitting_keys(dim, ["k"], [(2,), (1,)], 1000) == []
+    facts = spark.createDataFrame([(k, i) for i in range(100) for k in (1, 2)], "k long, v int")
+    joined = lookup_join(facts, dim, ["k"], hot_rows=50, max_bytes=1000)
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, facts.join(dim, ["k"]).collect()))

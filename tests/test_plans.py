@@ -53,7 +53,8 @@ def _unpartitioned_windows(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     "job",
-    [goods.goods_change_outcomes, goods.goods_version_history, docs.doc_change_outcomes, stock.stock_ops_rejects],
+    [goods.goods_change_outcomes, goods.goods_version_history, docs.doc_change_outcomes,
+     lambda spark, base: stock.stock_replay(spark, base).rejects()],
     ids=lambda f: f.__name__,
 )
 def test_only_bounded_windows_lack_partitions(spark, data_dir, job):

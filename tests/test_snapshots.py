@@ -51,6 +51,9 @@ def test_outbox_and_published_table_keep_their_place(spark, data_dir, scratch):
     assert sent > 0
     goods.goods_outbox(spark, base, outbox=outbox)
     assert spark.read.parquet(outbox).count() == sent
+    other = goods.goods_outbox(spark, base, outbox=outbox, last_key=10**9)
+    assert other.where("out_id > 1000000000").count() > 0
+    assert spark.read.parquet(outbox).count() == sent + other.count()
     with pytest.raises(ValueError):
         goods.goods_snapshot_publish(spark, base, root=f"{base}/goods.parquet")
     goods.goods_snapshot_publish(spark, base, root=root)
