@@ -2,10 +2,12 @@
 
 All words, pairs and triples of words of the training documents are counted exactly;
 none is left out for being rare, at any corpus size.  The texts are dealt to groups,
-and each group sends its different n-grams to the parts, by hash, that add up their
-counts and answer with the sums.  An n-gram is sent once per group, so that a frequent
-one weighs no more than others, and texts that are both learned and scored send theirs
-once for both.
+and each group sends its different words and triples to the parts, by the hash of a
+triple's first two words, that add up their counts and answer with the sums.  A pair is
+followed by something wherever it occurs, so its count is the sum over the triples that
+begin with it, which meet in one part; pairs are never sent.  A triple is sent once per
+group, so that a frequent one weighs no more than others, and texts that are both learned
+and scored send theirs once for both.
 
 A word's probability mixes its share among the words seen after the two words before
 it with its probability after one word, and that in turn with its smoothed share of
@@ -31,38 +33,42 @@ from .training import in_training
 SCORES = ("n_tokens", "n_known", "base_score", "score")
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x5BD1E995A3C59AC3)
-#: Bytes of text in a group; there are as many parts as groups.
+#: Bytes of text in a group, and how many groups there are for each part.
 GROUP_BYTES = 4 << 20
+PART_GROUPS = 2
 #: How many sightings of a context the shorter context's probability weighs as much as.
 PRIOR = 100.0
-#: Bits of a key: few enough to be sent in half the bytes, and so many that two n-grams hardly ever share one.
-BITS = 56
+#: Bits of a triple's key that stand for its first two words, and for the word that follows them.
+#: A word has all of these bits, so that no two words share a count; a few rare triples may.
+PAIR_BITS, NEXT_BITS = np.uint64(38), np.uint64(22)
 
 
 class Ngrams:
-    """Keys of the words, pairs and triples that end at each token of some texts; the lowest two bits tell the length, 0 is none."""
+    """Keys of each token of some texts: of the word itself, and of the triple made of it, the word before and the one after.
+
+    After the last token comes a mark of its own.  The first token of a text has no triple, and 0 as its key.
+    """
 
     def __init__(self):
         self.split = HashedWords()
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Three rows of keys, and where each text's tokens begin (with the total at the end)."""
+        """Two rows of keys, and where each text's tokens begin (with the total at the end)."""
         words, begins = self.split(texts)
         words, begins = np.insert(words, begins[1:], END), begins + np.arange(len(begins))
-        keys = np.zeros((3, len(words)), dtype=np.uint64)
-        keys[0] = words
-        keys[1, 1:] = combine(words[:-1], words[1:])
-        keys[2, 2:] = combine(keys[1, 1:-1], words[2:])
-        keys = keys >> np.uint64(64 - BITS) & ~np.uint64(3) | np.array([[1], [2], [3]], dtype=np.uint64)
-        second = begins[:-1] + 1
-        keys[1:, begins[:-1]] = 0
-        keys[2, second[second < begins[1:]]] = 0
+        after = np.append(words[1:], END)
+        after[begins[1:] - 1] = 0
+        keys = np.zeros((2, len(words)), dtype=np.uint64)
+        keys[0] = words >> np.uint64(64) - PAIR_BITS - NEXT_BITS
+        pairs = combine(words[:-1], words[1:]) >> np.uint64(64) - PAIR_BITS
+        keys[1, 1:] = pairs << NEXT_BITS | after[1:] >> np.uint64(64) - NEXT_BITS
+        keys[1, begins[:-1]] = 0
         return keys, begins
 
 
 def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part begins in sorted keys, with the total at the end; parts are equal ranges of all keys."""
-    bounds = np.array([(i << BITS) // parts for i in range(parts)], dtype=np.uint64)
+    """Where each part begins in sorted keys, with the total at the end; parts are equal ranges of all pairs."""
+    bounds = np.array([(i << int(PAIR_BITS)) // parts << int(NEXT_BITS) for i in range(parts)], dtype=np.uint64)
     return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
@@ -71,7 +77,7 @@ def _packed(values: np.ndarray) -> bytes:
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
+def _unpacked(data: bytes | pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
@@ -130,8 +136,8 @@ def train_model(df: DataFrame, text_col: str) -> LanguageModel:
 
 def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
     """Scores of the texts marked ``rate``, by n-gram counts of those marked ``learn``; ``row`` is kept."""
-    parts, chances = _groups(rows), LanguageModel(None, model.tokens, model.types).chances
-    group = F.pmod("deal", F.lit(parts)).cast("int")
+    groups, chances = _groups(rows), LanguageModel(None, model.tokens, model.types).chances
+    parts, group = -(-groups // PART_GROUPS), F.pmod("deal", F.lit(groups)).cast("int")
     rows = rows.select(group.alias("group"), "learn", "rate", "row", "text")
 
     def ask(table: pa.Table) -> pa.Table:
@@ -149,32 +155,43 @@ def _scored(rows: DataFrame, model: LanguageModel) -> DataFrame:
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
-        ends, keys = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
-        n = np.concatenate([_unpacked(x) for x in table["n"].to_pylist()])
+        ends = np.cumsum([x.as_buffer().size // 8 for x in table["keys"]])
+        keys, n = np.empty((2, ends[-1]), dtype=np.uint64)
+        for end, some, counts in zip(ends, table["keys"], table["n"], strict=True):
+            counts = _unpacked(counts.as_buffer())
+            np.cumsum(_unpacked(some.as_buffer()), out=keys[end - len(counts) : end])
+            n[end - len(counts) : end] = counts
         order = np.argsort(keys)
-        new = np.append(True, np.diff(keys[order]) != 0)
-        sums = np.add.reduceat(n[order], np.flatnonzero(new))
-        n[order] = sums[np.cumsum(new) - 1]
-        return pa.table({"group": table["group"], "part": table["part"], "n": pa.array(map(_packed, np.split(n, ends[:-1])), pa.binary())})
+        keys, n, answers, known = keys[order], n[order], {}, np.uint64(0)
+        # How often a pair goes on in other ways is mostly 0, and so takes less room than its count.
+        for name, new in (("n", np.diff(keys) != 0), ("others", np.diff(keys >> NEXT_BITS) != 0)):
+            new = np.append(True, new)
+            sums = np.empty_like(n)
+            sums[order] = np.add.reduceat(n, np.flatnonzero(new))[np.cumsum(new) - 1]
+            answers[name] = pa.array(map(_packed, np.split(sums - known, ends[:-1])), pa.binary())
+            known = sums
+        return pa.table({"group": table["group"], "part": table["part"], **answers})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams, texts = Ngrams(), table["text"].to_pylist()
         keys = np.append(np.uint64(0), _different(ngrams, texts)[0])
-        n = np.concatenate([[0], *(_unpacked(x).astype(np.int64) for x in answers.sort_by("part")["n"].to_pylist())])
+        answers = answers.sort_by("part")
+        n, others = (np.concatenate([[0], *(_unpacked(x).astype(np.int64) for x in answers[k].to_pylist())]) for k in ("n", "others"))
         rated = table.filter(table["rate"])
         sums = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2]
         for _, some in slices(rated["text"].to_pylist()):
             grams, begins = ngrams(some)
-            word, pair, triple = n[np.searchsorted(keys, grams)]
-            last, before = np.append(0, word[:-1]), np.append(0, pair[:-1])
-            last[begins[:-1]] = before[begins[:-1]] = 0
+            at = np.searchsorted(keys, grams)
+            # A token's triple ends with the next one, so the triple that it ends itself is the one of the token before.
+            word, pair, next_triple = n[at[0]], n[at[1]] + others[at[1]], n[at[1]]
+            last, before, triple = (np.append(0, x[:-1]) for x in (word, pair, next_triple))
+            last[begins[:-1]] = before[begins[:-1]] = triple[begins[:-1]] = 0
             alone, after = chances(word, last, pair, before, triple)
             sums.append([np.diff(begins), *(np.add.reduceat(x, begins[:-1]) for x in ((word > 0).astype(np.int64), np.log10(alone), np.log10(after)))])
         return pa.table([rated["row"], rated["text"], *(np.concatenate(x) for x in zip(*sums, strict=True))], names=["row", "text", *SCORES])
 
     asked = rows.groupBy("group").applyInArrow(ask, "part int, group int, keys binary, n binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "group int, part int, n binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "group int, part int, n binary, others binary")
     schema = StructType([rows.schema["row"], rows.schema["text"]])
     for name, kind in zip(SCORES, ("long", "long", "double", "double"), strict=True):
         schema = schema.add(name, kind)
