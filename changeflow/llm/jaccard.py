@@ -1,9 +1,11 @@
 """Finds all documents linked by the Jaccard similarity of their word n-grams, exactly.
 
 Documents of equal n-gram sets form one class, and only classes are compared.
-A first pass looks at the beginning of each set in the order of the n-grams' hashes:
-classes that share too little of it with all others together have no partner, and
-most of the corpus ends here, before any full set is shuffled.
+A first pass puts each set in the order of its hashes and looks at neighbours: pairs of
+n-grams with no other n-gram of the set between them.  Similar sets have most neighbours
+in common.  Others hardly ever do, however large the corpus is, even if each n-gram
+occurs elsewhere.  Classes that share too few neighbours with all others together have
+no partner, and most of the corpus ends here, before any full set is shuffled.
 
 Shared n-grams are ordered from rare to common.  Two classes that are similar
 enough share n-grams within the beginnings (prefixes) of their ordered sets, so
@@ -31,10 +33,16 @@ from .texts import HashedWords, combine, slices, with_text_columns
 
 WORDS = 5
 PERCENT = 80
+#: Neighbours that similar sets share at least at the beginning, in 100 n-grams.
+SHARED_NEIGHBOURS = 5
+#: From this similarity on, sets have enough neighbours in common for the first pass.
+LEAST_NEIGHBOURLY = 60
 #: The longest prefix asks for this many shared n-grams.
 MOST_MATCHES = 6
 #: Cost of verifying a candidate, in n-grams joined.
 VERIFY_COST = 4.0
+#: Up to this many hashes of ids (64 MB) are broadcast to choose texts; beyond, texts and ids are joined by a shuffle.
+BROADCAST_IDS = 1 << 23
 #: Classes already sent by a task are remembered up to this many.
 REMEMBERED = 1 << 20
 
@@ -77,16 +85,23 @@ def with_classes(df: DataFrame, text_col: str, words: int) -> DataFrame:
 
 
 def opening(n: int, percent: int) -> int:
-    """How many of ``n`` grams, in the order of their hashes, the first pass looks at.
+    """How many neighbours of ``n`` grams, in the order of their hashes, the first pass looks at.
 
-    A partner lacks at most ``100 - percent`` in 100 of the grams.  With as many again,
-    both openings hold that number of common grams, the smaller set's being less.
+    A gram that a partner lacks parts two pairs of neighbours, one that only the partner has
+    parts one.  At the similarity asked for, that is at most twice ``100 - percent`` in 100
+    of the grams, so beyond these the rest of an opening is shared.  Of two openings, the one
+    that ends at the lower hash lies within the other.
     """
-    return n - -(-n * percent // 100) + max(1, -(-n * (100 - percent) // 100))
+    return 2 * (100 - percent) * n // 100 + max(1, -(-n * SHARED_NEIGHBOURS // 100))
+
+
+def neighbours(grams: np.ndarray) -> np.ndarray:
+    """Hashes of each gram with the next one of the sorted set, and of the last with none."""
+    return combine(grams, np.append(grams[1:], np.uint64(0)))
 
 
 def class_grams(df: DataFrame, text_col: str, words: int, openings: int | None = None) -> DataFrame:
-    """Rows ``gram``, ``class`` for every set, or for its opening at that many percent.
+    """Rows ``gram``, ``class`` for every set, or for the neighbours in its opening at that many percent.
 
     A task sends a class again only after ``REMEMBERED`` others.
     """
@@ -100,7 +115,7 @@ def class_grams(df: DataFrame, text_col: str, words: int, openings: int | None =
                     name = _class_of(g)
                     if name is not None and name not in sent:
                         sent.add(name)
-                        grams.append(g if openings is None else g[: opening(len(g), openings)])
+                        grams.append(g if openings is None else neighbours(g)[: opening(len(g), openings)])
                         names.append(name)
                 if len(sent) > REMEMBERED:
                     sent.clear()
@@ -113,14 +128,14 @@ def class_grams(df: DataFrame, text_col: str, words: int, openings: int | None =
 
 
 def promising_classes(openings: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``sizes`` whose openings share enough grams with other classes to have a partner.
+    """The rows of ``sizes`` whose openings share enough neighbours with other classes to have a partner.
 
-    A partner has at least ``percent`` in 100 as many grams, and its opening asks for as much less.
+    A partner has at least ``percent`` in 100 as many grams, and its opening shares as much less.
     """
     users = Window.partitionBy("gram")
     several = openings.withColumn("several", F.min("class").over(users) < F.max("class").over(users)).where("several")
     seen = several.select("gram", "class").distinct().groupBy("class").agg(F.count("*").alias("seen"))
-    return sizes.join(seen, "class").where(F.col("seen") * 10000 >= F.col("n") * (100 - percent) * percent).drop("seen")
+    return sizes.join(seen, "class").where(F.col("seen") * 10000 >= F.col("n") * SHARED_NEIGHBOURS * percent).drop("seen")
 
 
 def shared_grams(grams: DataFrame, sizes: DataFrame, percent: int, stage) -> DataFrame:
@@ -249,10 +264,15 @@ def similar_documents(
     named = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     docs = stage(with_classes(named, "text", words).select("id", "n_grams", "class"))
     sizes = docs.where("class is not null").groupBy("class").agg(F.max("n_grams").alias("n"), F.min("id").alias("first_id"))
-    promising = stage(promising_classes(class_grams(named, "text", words, percent), sizes, percent))
-    # One text of each class is enough. Texts that share its id may come along; their classes drop out by ``promising``.
-    chosen = promising.select(F.col("first_id").alias("id"))
-    texts = named.join(chosen, "id", "left_semi").union(named.where("id is null"))
+    if percent >= LEAST_NEIGHBOURLY:
+        promising = stage(promising_classes(class_grams(named, "text", words, percent), sizes, percent))
+    else:
+        promising = stage(sizes)
+    # One text of each class is enough. Texts that share the hash of its id may come along; their classes drop out by ``promising``.
+    chosen = promising.select(F.xxhash64("first_id").alias("id_hash")).distinct()
+    if promising.count() <= BROADCAST_IDS:
+        chosen = F.broadcast(chosen)
+    texts = named.withColumn("id_hash", F.xxhash64("id")).join(chosen, "id_hash", "left_semi")
     linked = linked_classes(class_grams(texts, "text", words), promising.select("class", "n"), percent, stage)
     named_classes = sizes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     lowest = named_classes.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -230,8 +230,17 @@ def test_language_model_matches_counting(spark, docs, empty):
     model = language_model.train_model(training, "text")
     counts = Counter(w for r in training.collect() for w in [*plain_words(r.text), ""])
     tokens, types = sum(counts.values()), len(counts)
+    grams = Counter(tuple(t[i : i + k]) for r in training.collect() for t in [[*plain_words(r.text), ""]] for k in (2, 3) for i in range(len(t) - k + 1))
     for r in language_model.score_texts(docs, "doc_id", "text", model).collect():
         words = [*plain_words(r.text), ""]
+        score = 0
+        for i, w in enumerate(words):
+            last, before = words[i - 1 : i], words[i - 2 : i] if i > 1 else []
+            chance = (counts[w] + 1) / (tokens + types + 1)
+            for context, n in ((last, counts[last[0]] if last else 0), (before, grams[tuple(before)])):
+                chance = (grams[(*context, w)] * bool(context) + language_model.PRIOR * chance) / (n + language_model.PRIOR)
+            score += log10(chance)
+        assert r.score == pytest.approx(score)
         assert r.n_tokens == len(words) and r.n_known == sum(counts[w] > 0 for w in words)
         assert r.base_score == pytest.approx(sum(log10((counts[w] + 1) / (tokens + types + 1)) for w in words))
     untrained = language_model.train_model(empty, "text")
@@ -340,6 +349,24 @@ def test_similar_documents_match_brute_force(spark, docs, empty):
     assert jaccard.keep_one_of_similar(empty, "doc_id", "text").count() == 0
 
 
+def test_similar_sets_share_neighbours_at_the_beginning():
+    """The least similar sets allowed, with grams lacking on either side, still pass the first pass on both sides."""
+    rng = np.random.default_rng(8)
+    for percent in (60, 80, 85, 100):
+        for n in [*range(1, 40), 200, 1000]:
+            grams = rng.integers(1, 1 << 63, 3 * n, dtype=np.uint64)
+            lacking = rng.integers(0, (100 - percent) * n // 100 + 1)
+            more = (n - lacking) * 100 // percent - n
+            # The differences stand at the beginning, where they part the most neighbours.
+            a = np.sort(grams[:n])
+            b = np.sort(np.append(np.delete(a, 2 * np.arange(lacking)), grams[n : n + more]))
+            common = len(np.intersect1d(a, b))
+            assert common * 100 >= (len(a) + len(b) - common) * percent
+            first = [jaccard.neighbours(x)[: jaccard.opening(len(x), percent)] for x in (a, b)]
+            shared = len(np.intersect1d(*first))
+            assert shared and all(shared * 10000 >= len(x) * jaccard.SHARED_NEIGHBOURS * percent for x in (a, b))
+
+
 def test_documents_query_digests(spark, tmp_path):
     rows = [(i, t, "en", "made up", len(t or "")) for i, t in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
