@@ -34,8 +34,9 @@ MOST = 4
 REACH = 2
 #: Words in a leaf of a region's tree.
 LEAF_WORDS = 128
-#: Average words living in a region, and how many sampled words there are for each region at most.
+#: Average number of words living in a region.
 REGION_WORDS = 1 << 13
+#: About this many words of any vocabulary, chosen by hash, decide where regions end.
 SAMPLE = 1 << 16
 #: A task sums up counts of this many words before it sends them.
 WORDS_HELD = 1 << 19
@@ -216,7 +217,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     packed = words.select(F.encode("word", "ISO-8859-1").alias("word"), "n")
     count = words.count()
-    sampled = [r[0] for r in packed.orderBy(F.xxhash64("word"), "word").limit(SAMPLE).select("word").collect()]
+    chosen = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) * count < F.lit(SAMPLE << 30)
+    sampled = [r[0] for r in packed.where(chosen).select("word").collect()]
     sample = np.concatenate([np.zeros((0, COUNTERS), np.int8), *(letter_counts(m) for _, m in by_length([bytes(w) for w in sampled]))])
     boxes = list(regions(sample, max(1, len(sample) * REGION_WORDS // max(1, count))))
 
