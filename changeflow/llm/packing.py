@@ -37,8 +37,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 class Encoder:
     """Token ids of a byte-level BPE vocabulary, read from its tokenizer JSON.
 
-    Ids are those of the ``tokenizers`` library without special tokens; strings
-    that name special tokens are ordinary text.  ``tiktoken`` runs the merges in
+    Ids are those of the ``tokenizers`` library with no special tokens added; a text
+    that names a special token gets that token's id.  ``tiktoken`` runs the merges in
     about a fifth of the time; runs of white space too long for its splitter go
     through ``tokenizers``.
     """
@@ -49,22 +49,20 @@ class Encoder:
         self.path = path
         with open(path, encoding="utf-8") as f:
             vocab = json.load(f)
-        special = {t["content"] for t in vocab.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in vocab.get("added_tokens", [])}
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         shown = {chr(b): b for b in plain}
         shown |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if chr(b) not in shown)}
         ranks = {bytes(map(shown.get, t)): i for t, i in vocab["model"]["vocab"].items() if t not in special}
-        self.fast = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def _part(self, text: str) -> np.ndarray:
         try:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            return self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             from tokenizers import Tokenizer
 
-            slow = Tokenizer.from_file(self.path)
-            slow.encode_special_tokens = True
-            return np.array(slow.encode(text, add_special_tokens=False).ids)
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids)
 
     def __call__(self, text: str) -> np.ndarray:
         """Token ids of a text of any length."""

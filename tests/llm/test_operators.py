@@ -81,8 +81,7 @@ def test_encoder_agrees_with_the_tokenizer(vocabulary):
     from tokenizers import Tokenizer
 
     exact, ours = Tokenizer.from_file(vocabulary), packing.Encoder(vocabulary)
-    exact.encode_special_tokens = True
-    for text in [t or "" for t in TEXTS] + ["a <|endoftext|> b", " " * 3000 + "x", ("word,  " * 70_000) + "\n end"]:
+    for text in [t or "" for t in TEXTS] + ["a <|endoftext|> b", "<|endoftext|>" * 3 + "x", "a <|endoftext|" + " " * 3000 + "<|endoftext|>", " " * 3000 + "x", ("word,  " * 70_000) + "\n end"]:
         assert ours(text).tolist() == exact.encode(text, add_special_tokens=False).ids
 
 
