@@ -95,6 +95,8 @@ class PageLines(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_starttag(tag, attrs)
+        elif tag not in INLINE:
+            self.end_line()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

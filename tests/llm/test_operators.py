@@ -202,6 +202,7 @@ def test_main_text_without_boilerplate():
     plain = f"<body><ul><li><a>Menu</a><li><a>More</a></ul><div><p>{long}</p><p>Short.</p></div><br><br><div><a>Imprint</a></div>"
     assert html.main_text(plain).startswith(f"{long} Short.") and "Menu" not in html.main_text(plain)
     assert html.main_text("") == html.main_text("<p") == ""
+    assert html.main_text(f"<article><p>{long} One<p/>Two <b/>three</p></article>") == f"{long} One Two three"
 
 
 def test_a_small_article_leaves_the_longer_text():
