@@ -32,9 +32,13 @@ TOXIC = 0.3
 
 #: Symbols: i insult, h hint, t threatening verb, y target, n negation, r reporting verb, o other word.
 SYMBOLS = "ihtynro"
+#: Endings of regular English verbs.
+ENDINGS = ("", "s", "ed", "ing")
 # Function words of the grammar, by symbol.
 WORDS = {
-    "t": "kill hurt destroy shoot stab strangle attack beat murder töten schlagen matar golpear tuer frapper".split(),
+    "t": [verb + end for verb in "kill hurt destroy attack murder".split() for end in ENDINGS]
+    + "shoot shooting shot stab stabbed stabbing strangle strangled strangling beat beating beaten".split()
+    + "töten töte schlagen schlage matar mataré golpear golpearé tuer tuerai frapper frapperai".split(),
     "y": "you your yourself he him she her they them du dich euch tú te ustedes tu toi vous".split(),
     "n": "not never no isn aren wasn don nicht kein keine nunca jamás pas jamais".split(),
     "r": "said says called calls wrote writes quoted claimed told sagte nannte dijo llamó dit appelé".split(),
@@ -182,22 +186,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     counted = label_counts(sample, "text", lexicon).select("labels", "label").groupBy("labels", "label").count().toPandas()
     x = np.array(counted["labels"].tolist(), dtype=float).reshape(-1, len(LABELS))
     repeat = np.repeat(np.arange(len(x)), counted["count"].to_numpy(dtype=int))
-    return ToxicityModel(lexicon, fit_logistic(np.minimum(x, 5)[repeat], counted["label"].to_numpy(dtype=float)[repeat], PRIOR))
+    return ToxicityModel(lexicon, fit_logistic(x[repeat], counted["label"].to_numpy(dtype=float)[repeat], PRIOR))
 
 
 def score_toxicity(df: DataFrame, text_col: str, model: ToxicityModel, out_col: str = "score") -> DataFrame:
     """``df`` with the probability that each text is toxic in ``out_col`` (replaced if it exists).
 
-    The whole text is read.  NULL and empty texts match nothing and get the score of
+    The whole text is read, and every match counts.  NULL and empty texts match nothing and get the score of
     the bias alone; equal texts get equal scores.
     """
-    *weights, bias = model.weights.tolist()
+    weights, bias = model.weights[:-1], float(model.weights[-1])
 
     def make():
         grammar = Grammar(model.lexicon)
 
         def score(text: bytes) -> float:
-            total = sum(w * min(n, 5) for w, n in zip(weights, grammar.labels(text.decode("utf-8", "replace")), strict=True))
+            total = weights @ grammar.labels(text.decode("utf-8", "replace"))
             return float(1 / (1 + np.exp(-np.clip(total + bias, -50, 50))))
 
         return lambda texts: {out_col: [score(t) for t in texts]}

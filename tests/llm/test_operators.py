@@ -5,6 +5,7 @@ All texts, names and numbers are made up for the tests.
 
 import hashlib
 import os
+import itertools
 import re
 import zlib
 from collections import Counter
@@ -193,6 +194,45 @@ def test_field_carries_labels_to_repeated_names(spark, docs, empty):
     assert pii.find_personal_data(empty, "text", pii.train_field([])).count() == 0
 
 
+def test_field_equals_exact_inference_without_loops():
+    # Three distant numbers of one shape and two neighbours: no loops, so messages give the exact probabilities.
+    rng = np.random.default_rng(3)
+    texts = ["made 11 of it and then 22 while others took 33", "on a7 b-8", "nothing", "12"]
+    docs = [pii.nodes(t) for t in texts]
+    names = sorted({f for doc in docs for n in doc for f in n.features})
+    tables = tuple(t + t.T for t in rng.normal(size=(3, 3, 3)))
+    field = pii.EntityField({f: rng.normal(size=3) for f in names}, tables)
+    exact = []
+    for doc in docs:
+        pairs_by_kind, shared = pii.links(doc)
+        total = np.zeros((len(doc), 3))
+        for labels in itertools.product(range(3), repeat=len(doc) + len(shared)):
+            weight = sum(field.weights[f][y] for n, y in zip(doc, labels) for f in n.features)
+            weight += sum(t[labels[a], labels[b]] for pairs, t in zip(pairs_by_kind, tables, strict=True) for a, b in pairs)
+            for i in range(len(doc)):
+                total[i, labels[i]] += np.exp(weight)
+        exact += (total / total.sum(axis=1, keepdims=True)).tolist()
+    assert np.allclose(field.probabilities(docs), exact, atol=0.01)
+    alone = np.concatenate([field.probabilities([doc]) for doc in docs])
+    assert np.array_equal(field.probabilities(docs), alone) and len(alone) == 6
+
+
+def test_labels_agree_over_a_long_text():
+    texts = [f"write to user{i}@mail.example.com about order {i} of {i + 3}. then user{i} agreed to lot{i}" for i in range(60)]
+    far = "ask kim77@mail.example.com today. " + "then kim77 was away. " * 300
+    (spans,) = pii.all_spans([far], pii.train_field(texts))
+    assert [k for _, _, k in spans] == ["email"] + ["contact"] * 300
+
+
+def test_every_match_counts_towards_toxicity(spark):
+    model = toxicity.ToxicityModel({"grubl": "i"}, np.array([0.5, 0, 0, 0, 0, 0, -3.0]))
+    texts = spark.createDataFrame([(n, "grubl. " * n) for n in (0, 1, 5, 6, 50)], "n int, text string")
+    scores = [r.score for r in toxicity.score_toxicity(texts, "text", model).orderBy("n").collect()]
+    assert scores == sorted(set(scores))
+    grammar = toxicity.Grammar({})
+    assert all(grammar.labels(t)[4] == 1 for t in ("I am killing you", "he attacks them", "wir schlagen dich"))
+
+
 def test_main_text_without_boilerplate():
     long = "A paragraph of the story that is long enough to count as a surge of text by itself, surely."
     page = f"""<html><head><title>T</title><script>var x="<p>no</p>";</script></head><body><header>Site</header><nav><a>Home</a></nav>
