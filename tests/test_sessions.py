@@ -1,9 +1,10 @@
 """Desk sessions don't depend on the order in which calls land."""
 
 import datetime as dt
+import os
 
 from changeflow.sources.tables import declared_schema
-from changeflow.streaming.sessions import stream_desk_sessions
+from changeflow.streaming.sessions import desk_sessions, stream_desk_sessions
 
 
 def test_late_calls_join_sessions(spark, scratch):
@@ -28,3 +29,20 @@ def test_late_calls_join_sessions(spark, scratch):
     land(2, {4, 5, 6, 7})  # call 4 joins two sessions, call 5 comes again
     land(3, {1, 5}, channel="proc")
     assert found() == [(2, 0, 61, 4, 2), (2, 200, 200, 1, 1), (3, 0, 0, 1, 1), (3, 31, 31, 1, 1)]
+
+
+def test_busy_desks_are_counted_in_slots(spark, scratch):
+    # Made-up calls, one a minute for two days without a pause, each delivered twice.
+    calls = spark.range(2880).selectExpr(
+        "id AS _seq", "1 AS _op", "id % 700 AS id", "2L AS shop_id", "'desk' AS channel",
+        "timestamp_ntz'2024-03-01 08:10:00' + make_dt_interval(0, 0, id) AS arrived",
+    )
+    calls = calls.unionAll(calls)
+    start = dt.datetime(2024, 3, 1, 8, 10)
+    expected = [(2, start, start + dt.timedelta(minutes=2879), 2880, 700)]
+    assert [tuple(r) for r in desk_sessions(calls).collect()] == expected
+
+    calls.write.parquet(f"{scratch}/landing/1")
+    assert [tuple(r) for r in stream_desk_sessions(spark, f"{scratch}/landing/*", f"{scratch}/state").collect()] == expected
+    # No session is held as streaming state, where a call would rewrite all calls of its session.
+    assert not os.path.exists(f"{scratch}/state/_checkpoint/state")
