@@ -11,9 +11,9 @@ single task.  Instead each key's history is cut into chunks of the ordering
 
 All aggregates must be ``max`` or ``min`` (of numbers or structs), which are
 associative and can be combined with ``greatest`` / ``least``.  The raw rows are
-shuffled on ``(key, chunk)``, once for the windows and once, reduced to the
-aggregated columns, for the chunk summaries; pass staged rows, so that neither
-reads the source again.
+shuffled and sorted on ``(key, chunk)`` once, for the windows; the chunk summaries
+are combined before their shuffle.  Pass staged rows, so that neither reads the
+source again.
 """
 
 from __future__ import annotations
@@ -53,22 +53,26 @@ def running_aggregates(
     """Add each aggregate as a column: over earlier rows of the key (and the row
     itself unless ``exclusive``).
 
-    ``dedupe_on`` names columns that identify a call; copies of a call are
-    dropped inside the ``(key, chunk)`` partitioning, without another shuffle.
+    ``dedupe_on`` names columns that identify a call; copies of a call share their
+    place in the order, and all but the first are dropped there, without another
+    shuffle or sort.
     ``per_key`` is an optional frame keyed by ``keys`` whose other columns are
     attached to every row through the chunk table, so a hot key costs one
     lookup per chunk instead of one per row.
     """
     keys, order = list(keys), list(order)
     part = rows.repartition(*[F.col(k) for k in keys], F.col(chunk))
-    if dedupe_on:
-        part = part.dropDuplicates([*keys, chunk, *dedupe_on])
     end = -1 if exclusive else Window.currentRow
-    w_in = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    inner = part.select(
-        "*", *[a.fn(a.expr).over(w_in).alias(f"{a.name}__in") for a in aggs]
-    )
-    chunks = part.groupBy(*keys, chunk).agg(*[a.fn(a.expr).alias(f"{a.name}__ch") for a in aggs])
+    in_order = Window.partitionBy(*keys, chunk).orderBy(*order, *(dedupe_on or []))
+    w_in = in_order.rowsBetween(Window.unboundedPreceding, end)
+    running = [a.fn(a.expr).over(w_in).alias(f"{a.name}__in") for a in aggs]
+    if dedupe_on:
+        call = F.struct(*dedupe_on)
+        inner = part.select("*", *running, call.eqNullSafe(F.lag(call).over(in_order)).alias("__copy"))
+        inner = inner.where(~F.col("__copy")).drop("__copy")
+    else:
+        inner = part.select("*", *running)
+    chunks = rows.groupBy(*keys, chunk).agg(*[a.fn(a.expr).alias(f"{a.name}__ch") for a in aggs])
     w_prev = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
         *keys, chunk, *[a.fn(F.col(f"{a.name}__ch")).over(w_prev).alias(f"{a.name}__pre") for a in aggs]
