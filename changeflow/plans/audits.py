@@ -12,7 +12,7 @@ from ..operators.ordering import cut_in_order, ntz_micros
 from ..operators.scan import RunningAgg, running_aggregates
 from ..sources.snapshots import new_run_dir, staged, write_table
 from .common import distinct_calls, table
-from .goods import GOODS_COLS, exchange_replay, goods_replay
+from .goods import GOODS_COLS, exchange_replay, goods_replay, merged_log
 
 
 def goods_copy_reconcile(spark: SparkSession, base: str) -> DataFrame:
@@ -52,12 +52,14 @@ def lost_local_edits(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Local edits wiped out by the next image of their good, made before the edit arrived.
 
     The merged log is replayed as in an exchange cycle.  Each good's history is then
-    scanned backwards, so that every edit sees the image that follows it.
+    scanned backwards, so that every edit sees the image that follows it.  What a call
+    writes doesn't matter here, so only the columns that decide its outcome are replayed.
     """
     stage = staged(spark, new_run_dir(spark, "lost_local_edits"))
     image = (F.col("_op") == 3) & F.col("outcome").isin("inserted", "replaced")
     edit = (F.col("_src") == 1) & (F.col("_op") < 3) & F.col("outcome").isin("inserted", "patched", "soft_deleted")
-    done = exchange_replay(spark, base, stage=stage, **kw).results.where(image | edit)
+    log = merged_log(spark, base).select("_src", "_seq", "_op", "id", "moddt", "shop_id", "channel", "_ts")
+    done = exchange_replay(spark, base, stage=stage, log=log, **kw).results.where(image | edit)
     done = done.select(F.col("_out_key").alias("key"), "_src", "_seq", "_op", "_ts", "shop_id", "moddt", "outcome")
     back = F.struct((-ntz_micros(F.col("_ts"))).alias("t"), (-F.col("_src")).alias("s"), (-F.col("_seq")).alias("q"))
     turned = cut_in_order(stage(done.withColumn("_back", back)), ["_back"], stage)
