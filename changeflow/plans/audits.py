@@ -90,9 +90,11 @@ def stock_ops_priced(spark: SparkSession, base: str, **kw) -> DataFrame:
 
     The good's versions and the stock calls are put into one order of time and scanned
     once, so that neither a popular good nor a long history is expanded into pairs.
+    Only the columns that decide a good's price and state are replayed.
     """
     stage = staged(spark, new_run_dir(spark, "stock_ops_priced"))
-    replay = goods_replay(spark, base, stage=stage, call_cols=("_seq", "arrived"), **kw)
+    changes = table(spark, base, "goods_changes").select("_seq", "_op", "id", "price", "state", "channel", "arrived")
+    replay = goods_replay(spark, base, stage=stage, changes=changes, call_cols=("_seq", "arrived"), **kw)
     versions = replay.versions().select(
         F.col("id").alias("good_id"), F.col("arrived").alias("_ts"), F.lit(0).alias("_kind"), "_seq", "price", "state"
     )

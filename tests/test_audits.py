@@ -27,3 +27,8 @@ def replayed_columns(spark, folder, monkeypatch, job, replay: str) -> set[str]:
 def test_lost_edits_leave_out_what_calls_write(spark, scratch, monkeypatch):
     columns = replayed_columns(spark, scratch, monkeypatch, audits.lost_local_edits, "exchange_replay")
     assert columns == {"_src", "_seq", "_op", "id", "moddt", "shop_id", "channel", "_ts"}
+
+
+def test_prices_leave_out_other_values(spark, scratch, monkeypatch):
+    columns = replayed_columns(spark, scratch, monkeypatch, audits.stock_ops_priced, "goods_replay")
+    assert columns == {"_seq", "_op", "id", "price", "state", "channel", "arrived"}
