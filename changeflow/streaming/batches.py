@@ -13,8 +13,9 @@ safe to repeat:
 * a batch id that is already complete is skipped, so a micro-batch that Spark
   runs again after a failure changes nothing;
 * calls that an earlier batch already applied (a file delivered twice, a call
-  repeated across files) are dropped by an anti join against the results of
-  those earlier batches whose range of calls overlaps the new one's;
+  repeated across files) are looked up by their identifying columns alone in the
+  results of those earlier batches whose range of calls overlaps the new one's;
+  only if some are found is the micro-batch written anew without them;
 * a failed attempt leaves a folder that no commit names; it is never read and
   never deleted, and the retry writes a new attempt folder.
 
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..sources.snapshots import _fs, path_exists
+from ..sources.snapshots import _fs, path_exists, staged
 
 
 @dataclass
@@ -162,7 +163,9 @@ def unseen_calls(
     if not near:
         return calls
     prior = spark.read.parquet(*near).select(*st.call_cols).filter(F.col(st.order_col).between(low, high))
-    return calls.join(prior, list(st.call_cols), "left_anti")
+    ids = list(st.call_cols)
+    again = calls.select(*ids).join(prior, ids, "left_semi").distinct()
+    return calls if again.isEmpty() else calls.join(again, ids, "left_anti")
 
 
 def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
@@ -178,18 +181,17 @@ def apply_micro_batch(spark: SparkSession, st: StreamTable, calls: DataFrame, ba
         return None
     current, last_key, done = current_table(spark, st, every, before=batch_id)
     span = tuple(calls.agg(F.min(st.order_col), F.max(st.order_col)).first())
-    fresh = unseen_calls(spark, calls, span, done, st).persist()
-    try:
-        out = st.apply(current, fresh, last_key)
-        attempt = uuid.uuid4().hex
-        folder = f"{st.batches}/{batch_id:012d}/{attempt}"
-        out.results.write.mode("errorifexists").parquet(f"{folder}/results")
-        written = spark.read.parquet(f"{folder}/results")
-        out.rejects(written).write.mode("errorifexists").parquet(f"{folder}/quarantine")
-        out.table.write.mode("errorifexists").parquet(f"{folder}/data")
-        _write_meta(spark, f"{folder}/meta", {"batch_id": batch_id, "last_key": out.last_key})
-    finally:
-        fresh.unpersist()
+    fresh = unseen_calls(spark, calls, span, done, st)
+    if fresh is not calls:
+        fresh = staged(spark, f"{st.root.rstrip('/')}/staged")(fresh)
+    out = st.apply(current, fresh, last_key)
+    attempt = uuid.uuid4().hex
+    folder = f"{st.batches}/{batch_id:012d}/{attempt}"
+    out.results.write.mode("errorifexists").parquet(f"{folder}/results")
+    written = spark.read.parquet(f"{folder}/results")
+    out.rejects(written).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    out.table.write.mode("errorifexists").parquet(f"{folder}/data")
+    _write_meta(spark, f"{folder}/meta", {"batch_id": batch_id, "last_key": out.last_key})
     return _commit(spark, st, batch_id, attempt, span)
 
 

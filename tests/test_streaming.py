@@ -92,6 +92,10 @@ def test_a_batch_reads_only_results_that_overlap_its_calls(spark, scratch):
     assert read == {"000000000001"}
     assert [r["_seq"] for r in late.collect()] == [14]
     assert batches.unseen_calls(spark, ops(50), (50, 50), done, st).inputFiles() == []
+    # Calls between those of a batch are new: they pass as they are, without a join of whole rows.
+    wide = batches.Committed(1, done[1].path, 12, 20, spark)
+    fresh = ops(14, 15)
+    assert batches.unseen_calls(spark, fresh, (14, 15), [wide], st) is fresh
 
 
 def test_a_completed_batch_is_skipped(spark, scratch):
