@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar, learned from all labels, does not reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
-    scored = toxicity.score_toxicity(docs.withColumn("row", F.struct("*")).select("row", "text"), "text", model)
-    return scored.where(F.col("score") < toxicity.TOXIC).select("row.*")
+    scored = toxicity.score_toxicity(docs, "text", model, "__toxicity")
+    return scored.where(F.col("__toxicity") < toxicity.TOXIC).drop("__toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
