@@ -70,7 +70,7 @@ def _class_of(grams: np.ndarray) -> int | None:
 
 
 def with_classes(df: DataFrame, text_col: str, words: int) -> DataFrame:
-    """``df`` with ``n_grams`` (size of the text's gram set) and ``class`` (equal for equal sets, NULL if empty)."""
+    """``df`` without its text, but with ``n_grams`` (size of the text's gram set) and ``class`` (equal for equal sets, NULL if empty)."""
 
     def make():
         split = HashedWords()
@@ -81,7 +81,7 @@ def with_classes(df: DataFrame, text_col: str, words: int) -> DataFrame:
 
         return sets
 
-    return with_text_columns(df, text_col, make, "n_grams long, class long")
+    return with_text_columns(df, text_col, make, "n_grams long, class long", keep_text=False)
 
 
 def opening(n: int, percent: int) -> int:
@@ -258,11 +258,16 @@ def similar_documents(
     none and are linked with nothing.  Repeated rows are linked as equal texts.  Rows
     with a NULL id take part, but never name a component unless all its ids are NULL.
     """
+    found = _linked_texts(df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), words, percent)
+    return found.select(F.col("id").alias(id_col), "n_grams", "class", "component", "component_id")
+
+
+def _linked_texts(named: DataFrame, words: int, percent: int) -> DataFrame:
+    """What :func:`similar_documents` returns for rows ``id``, ``text``, and ``text_hash`` to find a row's text again."""
     if not 50 <= percent <= 100 or words < 1:
         raise ValueError("percent must lie between 50 and 100, and words be at least 1")
-    stage = staged(df.sparkSession, new_run_dir(df.sparkSession, "similar-documents"))
-    named = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    docs = stage(with_classes(named, "text", words).select("id", "n_grams", "class"))
+    stage = staged(named.sparkSession, new_run_dir(named.sparkSession, "similar-documents"))
+    docs = stage(with_classes(named.withColumn("text_hash", F.xxhash64("text")), "text", words))
     sizes = docs.where("class is not null").groupBy("class").agg(F.max("n_grams").alias("n"), F.min("id").alias("first_id"))
     if percent >= LEAST_NEIGHBOURLY:
         promising = stage(promising_classes(class_grams(named, "text", words, percent), sizes, percent))
@@ -277,8 +282,7 @@ def similar_documents(
     named_classes = sizes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     lowest = named_classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     answer = stage(named_classes.join(lowest, "component").select("class", "component", "component_id"))
-    out = docs.join(answer, "class", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    return out.select(F.col("id").alias(id_col), "n_grams", "class", "component", "component_id")
+    return docs.join(answer, "class", "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def keep_one_of_similar(df: DataFrame, id_col: str, text_col: str, *, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -286,13 +290,17 @@ def keep_one_of_similar(df: DataFrame, id_col: str, text_col: str, *, words: int
 
     Repeated rows count as similar, so one of them stays.  Columns are those of ``df``.
     """
-    found = similar_documents(df, id_col, text_col, words=words, percent=percent).where("class is not null")
-    first = F.min(F.struct(F.coalesce(F.xxhash64(id_col), F.lit(0)).alias("id_hash"), "class"))
-    chosen = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component").agg(first.alias("kept"))
-    named = with_classes(df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(f"`{text_col}`").alias("text")), "text", words)
-    named = named.withColumn("id_hash", F.xxhash64(F.col("row").getField(id_col)))
-    one = named.where("class is not null").join(chosen.select("kept.*"), ["class", "id_hash"]).dropDuplicates(["class", "id_hash"])
-    return one.select("row.*").union(named.where("class is null").select("row.*"))
+    identity, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    found = _linked_texts(df.select(identity.alias("id"), text.alias("text")), words, percent).where("class is not null")
+    first = F.min(F.struct(F.xxhash64("id").alias("id_hash"), "class", "text_hash"))
+    chosen = found.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(first.alias("kept"))
+    # Rows are found again by hashes of their id and text, so that whole rows never leave Spark for their class.
+    marks = ["id_hash", "text_hash"]
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+    wordy = F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = df.select(row, F.xxhash64(identity).alias("id_hash"), F.xxhash64(text).alias("text_hash"), wordy.alias("wordy"))
+    one = rows.where("wordy").join(chosen.select("kept.id_hash", "kept.text_hash"), marks).dropDuplicates(marks)
+    return one.select("row.*").union(rows.where("not wordy").select("row.*"))
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 #: Texts handed to a function at once hold about this many bytes (one longer text is handed over alone).
 SLICE_BYTES = 1 << 20
@@ -46,21 +46,23 @@ def with_text_columns(
     text_col: str,
     make: Callable[[], Callable[[list[bytes]], dict[str, Sequence]]],
     fields: StructType | str,
+    *,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``df`` with the columns ``fields`` added, computed from the UTF-8 bytes of ``text_col``.
 
     ``make`` runs once per task and returns the function applied to each slice of
     texts; that function returns one sequence per field.  Input columns named
-    like a new column are replaced.
+    like a new column are replaced.  Each text crosses to Python once, and comes back
+    only with ``keep_text``.
     """
     fields = StructType.fromDDL(fields) if isinstance(fields, str) else fields
     new = {f.name.lower() for f in fields}
-    kept = [c for c in df.columns if c.lower() not in new]
+    kept = [c for c in df.columns if c.lower() not in new and (keep_text or c != text_col)]
     types = [(f.name, to_arrow_type(f.dataType)) for f in fields]
-    packed = df.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept], F.lit(True).alias("__row")).alias("row"),
-        F.col(f"`{text_col}`").cast("binary").alias("text"),
-    )
+    row = F.struct(*[F.col(f"`{c}`") for c in kept], F.lit(True).alias("__row")).alias("row")
+    place = kept.index(text_col) if text_col in kept and isinstance(df.schema[text_col].dataType, StringType) else None
+    packed = df.select(row) if place is not None else df.select(row, F.col(f"`{text_col}`").cast("binary").alias("text"))
     schema = StructType().add("row", packed.schema["row"].dataType)
     for f in fields:
         schema = schema.add(f.name, f.dataType)
@@ -69,7 +71,8 @@ def with_text_columns(
         apply = make()
         for batch in batches:
             rows = batch.column(0)
-            for first, group in slices(batch.column(1).to_pylist()):
+            texts = batch.column(1) if place is None else rows.field(place).cast(pa.large_binary())
+            for first, group in slices(texts.to_pylist()):
                 out = apply(group)
                 cols = [v if isinstance(v := out[n], pa.Array) else pa.array(v, type=t) for n, t in types]
                 yield pa.RecordBatch.from_arrays([rows.slice(first, len(group)), *cols], ["row", *[n for n, _ in types]])

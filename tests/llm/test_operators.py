@@ -386,6 +386,7 @@ def test_similar_documents_match_brute_force(spark, docs, empty):
         assert {r.id: (r.n_grams, r.component_id) for r in found.collect()} == brute_components(rows, words, percent)
     kept = jaccard.keep_one_of_similar(docs, "doc_id", "text")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 5, 7, 9, 10, 11, 12, 13, 14]
+    assert "MapInArrow" not in kept._jdf.queryExecution().toString()  # whole rows stay in Spark
     assert jaccard.keep_one_of_similar(empty, "doc_id", "text").count() == 0
 
 
