@@ -226,6 +226,7 @@ def apply_changes(
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     chunk: Column | None = None,
     stage=None,
+    stored: bool = False,
     on_error: str = "quarantine",
 ) -> Replay:
     """Replay ``changes`` onto ``target`` in ``order`` and return the lazy outputs.
@@ -251,7 +252,9 @@ def apply_changes(
     ``stage`` optionally materialises the classified, keyed calls (for example
     by writing them to a run folder and reading them back) so that the table,
     the results and the versions all start from them instead of each repeating
-    the scan, the classification and the key numbering.
+    the scan, the classification and the key numbering.  With ``stored``, the
+    calls come straight from written files, and only those that got a sequence
+    key are staged; the others are read where they are.
 
     ``on_error="quarantine"`` (the default) sets rejected calls aside in the
     results; ``"raise"`` fails at once if any call is rejected, so a caller
@@ -300,6 +303,8 @@ def apply_changes(
             keyless, KEY, int(last_key), order, max_buckets, bucket=None if chunk is None else F.col(CHUNK)
         )
         gen, new_last = numbered.rows, numbered.last_key
+        if stage is not None and stored:
+            gen, stage = stage(gen), None
     valid = keyed if gen is None else keyed.unionByName(gen.select(*keyed.columns))
     if stage is not None:
         valid = stage(valid)

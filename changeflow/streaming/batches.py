@@ -12,6 +12,8 @@ safe to repeat:
   tells the attempt and the range of the batch's calls: one listing finds them all;
 * a batch id that is already complete is skipped, so a micro-batch that Spark
   runs again after a failure changes nothing;
+* the calls of a micro-batch are first written down: Spark hands them over as whole
+  rows that each use would read again in full, while files give only what is asked for;
 * calls that an earlier batch already applied (a file delivered twice, a call
   repeated across files) are looked up by their identifying columns alone in the
   results of those earlier batches whose range of calls overlaps the new one's;
@@ -180,10 +182,12 @@ def apply_micro_batch(spark: SparkSession, st: StreamTable, calls: DataFrame, ba
     if any(c.batch_id == batch_id for c in every):
         return None
     current, last_key, done = current_table(spark, st, every, before=batch_id)
+    stage = staged(spark, f"{st.root.rstrip('/')}/staged")
+    calls = stage(calls)
     span = tuple(calls.agg(F.min(st.order_col), F.max(st.order_col)).first())
     fresh = unseen_calls(spark, calls, span, done, st)
     if fresh is not calls:
-        fresh = staged(spark, f"{st.root.rstrip('/')}/staged")(fresh)
+        fresh = stage(fresh)
     out = st.apply(current, fresh, last_key)
     attempt = uuid.uuid4().hex
     folder = f"{st.batches}/{batch_id:012d}/{attempt}"

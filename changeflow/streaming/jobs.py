@@ -43,8 +43,8 @@ def _audited_output(rp) -> BatchOutput:
 
 
 def _stage(spark: SparkSession, root: str):
-    """Stage each batch's keyed calls under the stream's state folder, so the new table
-    and the results start from them instead of numbering the keys twice."""
+    """Stage what a batch derives from its calls under the stream's state folder, so the new
+    table and the results start from it instead of numbering the keys twice."""
     return staged(spark, f"{root.rstrip('/')}/staged")
 
 
@@ -68,7 +68,7 @@ def stream_goods_changes(
     """Keep goods current from goods_changes files, with the batch replay's rules."""
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
-        rp = apply_changes(current, calls, spec, ctx, last_key=lk, reject=desk_op3(), stage=_stage(spark, root))
+        rp = apply_changes(current, calls, spec, ctx, last_key=lk, reject=desk_op3(), stage=_stage(spark, root), stored=True)
         return _audited_output(rp)
 
     st = StreamTable(root, goods_path, declared_schema("goods"), apply, initial_last_key=last_key)
@@ -92,7 +92,7 @@ def stream_described_table(
     """Keep any described audited table current from its change files, each call with its own operation code."""
 
     def apply(current: DataFrame, calls: DataFrame, lk: int | None) -> BatchOutput:
-        return _audited_output(apply_changes(current, calls, spec, ctx, last_key=lk, stage=_stage(spark, root)))
+        return _audited_output(apply_changes(current, calls, spec, ctx, last_key=lk, stage=_stage(spark, root), stored=True))
 
     st = StreamTable(root, stored_path, stored_schema, apply, initial_last_key=last_key)
     return _keep_current(spark, file_stream(spark, landing, log_schema, max_files_per_trigger), st, available_now)
@@ -211,6 +211,7 @@ def stream_exchange(
             reject=F.when(F.col("_src") == 1, desk_op3()),
             chunk=F.col("_chunk"),
             stage=stage,
+            stored=True,
         )
         return _audited_output(rp)
 

@@ -117,3 +117,18 @@ def test_a_completed_batch_is_skipped(spark, scratch):
     rows = sorted(map(tuple, batches.latest_table(spark, st).collect()), key=repr)
     assert rows == sorted([(1, 1, None, "x"), (1, 2, 7, "none")], key=repr)
     assert spark.read.parquet(second.results).count() == 0
+
+
+def test_a_batch_is_applied_from_written_calls(spark, scratch):
+    stock_path = f"{scratch}/stock"
+    spark.createDataFrame([(1, 1, 5, "x")], declared_schema("stock")).write.parquet(stock_path)
+    read = []
+
+    def apply(cur, calls, lk):
+        read.extend(calls.inputFiles())
+        rp = apply_plain_log(cur, calls, STOCK)
+        return batches.BatchOutput(rp.table, rp.results, lambda r: r.filter("outcome = 'duplicate_key'"), None)
+
+    st = batches.StreamTable(f"{scratch}/state", stock_path, declared_schema("stock"), apply)
+    batches.apply_micro_batch(spark, st, spark.createDataFrame([(1, "insert", 1, 2, 7, None, T)], declared_schema("stock_ops")), 0)
+    assert read and all("/state/staged/" in f for f in read)
