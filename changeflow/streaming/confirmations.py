@@ -3,7 +3,7 @@
 A shop that sends back an image of a good, made after a change, has seen the change.  One
 stream brings the change calls with their outcomes, as the goods stream writes them, the
 other the shops' inbound rows.  Either may run ahead, repeat rows or bring them late: every
-micro-batch adds its events to those stored and publishes the answers for all messages.
+micro-batch stores its own events beside the earlier ones and publishes the answers for all messages.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ordering import ntz_micros
 from ..operators.replay import LOCAL_OUTCOMES
-from ..sources.snapshots import current_snapshot, publish_snapshot
+from ..sources.snapshots import append_batch, current_snapshot, publish_snapshot
 from ..sources.tables import declared_schema
 from .jobs import file_stream
 
@@ -45,15 +45,17 @@ def confirmations(events: DataFrame, limit: _dt.timedelta = LIMIT) -> DataFrame:
     No message is paired with every image: going back in time, the earliest sending among
     the images passed so far is the answer.  A good's events are cut into spans as long as
     the limit, with each image in its own span and the one before, so a busy good is spread
-    over many tasks.
+    over many tasks.  Copies of a message stand side by side there, and the first counts.
     """
     width = limit // _dt.timedelta(microseconds=1)
     span = F.floor(ntz_micros(F.col("known")) / F.lit(width))
     spans = F.when(F.col("message"), F.array(span)).otherwise(F.array(span, span - 1))
-    back = Window.partitionBy("id", "_span").orderBy(F.col("known").desc(), "message")
-    back = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("id", "_span").orderBy(F.col("known").desc(), "message", "_seq")
+    back = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     image = F.when(~F.col("message"), F.struct("at", "_seq", "shop_id"))
-    found = events.withColumn("_span", F.explode(spans)).withColumn("_first", F.min(image).over(back)).where("message")
+    before = F.lag(F.when(F.col("message"), F.col("_seq"))).over(in_order)
+    found = events.withColumn("_span", F.explode(spans)).withColumns({"_first": F.min(image).over(back), "_before": before})
+    found = found.where(F.col("message") & ~F.col("_seq").eqNullSafe(F.col("_before")))
 
     seen = events.agg(F.max(F.when(F.col("message"), F.col("at"))).alias("m"), F.max(F.when(~F.col("message"), F.col("at"))).alias("i"))
     reached = seen.select(F.when(F.col("m").isNotNull() & F.col("i").isNotNull(), F.least("m", "i"))).scalar()
@@ -79,12 +81,11 @@ def stream_confirmations(
     schema = declared_schema("goods_changes").add("outcome", "string").add("_out_key", "long")
 
     def publish(new: DataFrame, batch_id: int) -> None:
-        # A micro-batch that runs again brings events that are already stored, and those count once.
+        # A micro-batch that runs again finds its events stored and adds nothing.
         session = new.sparkSession
-        stored = current_snapshot(session, f"{root}/events")
-        every = new if stored is None else new.unionByName(session.read.schema(new.schema).parquet(stored.data))
-        events = publish_snapshot(session, every.dropDuplicates(["message", "_seq"]), f"{root}/events")
-        publish_snapshot(session, confirmations(session.read.schema(new.schema).parquet(events.data), limit), f"{root}/answers")
+        append_batch(new, f"{root}/events", f"{batch_id:012d}")
+        every = session.read.schema(new.schema).parquet(f"{root}/events").select(*new.columns)
+        publish_snapshot(session, confirmations(every, limit), f"{root}/answers")
 
     events = message_events(file_stream(spark, results, schema)).unionByName(image_events(file_stream(spark, landing, "inbound_feed")))
     writer = events.writeStream.foreachBatch(publish).option("checkpointLocation", f"{root}/_checkpoint")

@@ -60,3 +60,6 @@ def test_streams_may_run_ahead_and_repeat(spark, scratch):
     results(2, (2, 2, "patched"), (4, 20, "no_match"))
     images(2, (1, 1, 3), (3, 4, 20))  # an earlier image comes late
     assert found() == [(1, 1, True), (2, 2, True), (4, None, False)]
+    # Each micro-batch stored its own events only.
+    stored = spark.read.parquet(f"{scratch}/state/events").groupBy("batch").count()
+    assert sorted(r["count"] for r in stored.collect()) == [3, 4]
