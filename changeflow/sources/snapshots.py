@@ -131,11 +131,12 @@ def publish_snapshot(
     *,
     source: str | None = None,
     last_key: int | None = None,
+    extra: dict | None = None,
 ) -> Snapshot:
     """Write ``df`` as a new snapshot under ``table_root`` and make it current."""
     refuse_same_path(table_root, source)
     snap = write_snapshot(
-        spark, df, f"{table_root.rstrip('/')}/snap-{uuid.uuid4().hex}", source=source, last_key=last_key
+        spark, df, f"{table_root.rstrip('/')}/snap-{uuid.uuid4().hex}", source=source, last_key=last_key, extra=extra
     )
     version = _current_version(spark, table_root) + 1
     _write_meta(

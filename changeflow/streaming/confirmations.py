@@ -4,6 +4,7 @@ A shop that sends back an image of a good, made after a change, has seen the cha
 stream brings the change calls with their outcomes, as the goods stream writes them, the
 other the shops' inbound rows.  Either may run ahead, repeat rows or bring them late: every
 micro-batch stores its own events beside the earlier ones and publishes the answers for all messages.
+Messages that are too old for the new events to matter keep the answer they have.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.stamps import typed_lit
 from ..operators.ordering import ntz_micros
 from ..operators.replay import LOCAL_OUTCOMES
-from ..sources.snapshots import append_batch, current_snapshot, publish_snapshot
+from ..sources.snapshots import append_batch, current_snapshot, publish_snapshot, read_meta
 from ..sources.tables import declared_schema
 from .jobs import file_stream
 
@@ -36,12 +38,9 @@ def image_events(feed: DataFrame) -> DataFrame:
     return images.select(F.lit(False).alias("message"), "_seq", "id", "shop_id", F.col("sent_at").alias("at"), known.alias("known"))
 
 
-def confirmations(events: DataFrame, limit: _dt.timedelta = LIMIT) -> DataFrame:
+def first_images(events: DataFrame, limit: _dt.timedelta) -> DataFrame:
     """One row per message with the first image, by time and then ``_seq``, that confirms it within ``limit``.
 
-    ``image_seq``, ``image_shop_id`` and ``confirmed_at`` are NULL without one; ``final``
-    tells that both streams are past the limit, so an unconfirmed message needs a look.
-
     No message is paired with every image: going back in time, the earliest sending among
     the images passed so far is the answer.  A good's events are cut into spans as long as
     the limit, with each image in its own span and the one before, so a busy good is spread
@@ -56,18 +55,52 @@ def confirmations(events: DataFrame, limit: _dt.timedelta = LIMIT) -> DataFrame:
     before = F.lag(F.when(F.col("message"), F.col("_seq"))).over(in_order)
     found = events.withColumn("_span", F.explode(spans)).withColumns({"_first": F.min(image).over(back), "_before": before})
     found = found.where(F.col("message") & ~F.col("_seq").eqNullSafe(F.col("_before")))
-
-    seen = events.agg(F.max(F.when(F.col("message"), F.col("at"))).alias("m"), F.max(F.when(~F.col("message"), F.col("at"))).alias("i"))
-    reached = seen.select(F.when(F.col("m").isNotNull() & F.col("i").isNotNull(), F.least("m", "i"))).scalar()
-    end = F.col("at") + F.lit(limit)
-    first = F.when(F.col("_first.at") <= end, F.col("_first"))
+    first = F.when(F.col("_first.at") <= F.col("at") + F.lit(limit), F.col("_first"))
     return found.select(
         "_seq", F.col("id").alias("out_id"), F.col("at").alias("arrived"), first["_seq"].alias("image_seq"),
         first["shop_id"].alias("image_shop_id"), first["at"].alias("confirmed_at"),
-        F.coalesce(end < reached, F.lit(False)).alias("final"),
     )
 
 
+def reach(new: DataFrame, limit: _dt.timedelta) -> tuple:
+    """From when on the events ``new`` can change answers, and the last time of their messages and of their images.
+
+    An image confirms nothing older than ``limit`` before its sending; one without a time
+    of sending is looked at by the messages of its span and the one before.
+    """
+    at, message = F.col("at"), F.col("message")
+    image = F.coalesce(at - F.lit(limit), F.col("known") - F.lit(2 * limit))
+    return tuple(new.agg(
+        F.coalesce(F.min(F.when(message, at).otherwise(image)), typed_lit(_dt.datetime.max)), F.max(F.when(message, at)), F.max(F.when(~message, at))
+    ).first())
+
+
+def confirmations(
+    events: DataFrame, limit: _dt.timedelta = LIMIT, earlier: DataFrame | None = None, since: _dt.datetime | None = None,
+    reached: _dt.datetime | None = None,
+) -> DataFrame:
+    """One row per message with the first image that confirms it within ``limit``, see :func:`first_images`.
+
+    ``image_seq``, ``image_shop_id`` and ``confirmed_at`` are NULL without one; ``final``
+    tells that both streams are past the limit, so an unconfirmed message needs a look.
+    With the answers ``earlier``, only messages from ``since`` on (see :func:`reach`) or
+    without a time are matched anew.  ``reached`` is the time that both streams have
+    reached; without it, all events are read for it.
+    """
+    if earlier is None:
+        found = first_images(events, limit)
+    else:
+        start = typed_lit(since)
+        recent = events.where(F.col("known").isNull() | (F.col("known") >= start))
+        found = earlier.where(F.col("arrived") < start).drop("final").unionByName(first_images(recent, limit))
+    if reached is None:
+        seen = events.agg(F.max(F.when(F.col("message"), F.col("at"))).alias("m"), F.max(F.when(~F.col("message"), F.col("at"))).alias("i"))
+        end = seen.select(F.when(F.col("m").isNotNull() & F.col("i").isNotNull(), F.least("m", "i"))).scalar()
+    else:
+        end = typed_lit(reached)
+    return found.withColumn("final", F.coalesce(F.col("arrived") + F.lit(limit) < end, F.lit(False)))
+
+
 def stream_confirmations(
     spark: SparkSession, results: str, landing: str, root: str, *, limit: _dt.timedelta = LIMIT, available_now: bool = True
 ):
@@ -83,9 +116,20 @@ def stream_confirmations(
     def publish(new: DataFrame, batch_id: int) -> None:
         # A micro-batch that runs again finds its events stored and adds nothing.
         session = new.sparkSession
-        append_batch(new, f"{root}/events", f"{batch_id:012d}")
-        every = session.read.schema(new.schema).parquet(f"{root}/events").select(*new.columns)
-        publish_snapshot(session, confirmations(every, limit), f"{root}/answers")
+        added = append_batch(new, f"{root}/events", f"{batch_id:012d}")
+        read = session.read.schema(new.schema)
+        every = read.parquet(f"{root}/events").select(*new.columns)
+        last = current_snapshot(session, f"{root}/answers")
+        state = read_meta(session, last.path) if last else {}
+        resumed = state.get("limit") == str(limit)  # answers under another limit are of no use
+        since, *seen = reach(read.parquet(added) if resumed else every, limit)
+        if resumed:
+            before = [_dt.datetime.fromisoformat(t) if t else None for t in state["seen"]]
+            seen = [max(filter(None, times), default=None) for times in zip(seen, before)]
+        earlier = session.read.parquet(last.data) if resumed else None
+        answers = confirmations(every, limit, earlier, since, min(seen) if all(seen) else None)
+        state = {"limit": str(limit), "seen": [t and t.isoformat() for t in seen]}
+        publish_snapshot(session, answers, f"{root}/answers", extra=state)
 
     events = message_events(file_stream(spark, results, schema)).unionByName(image_events(file_stream(spark, landing, "inbound_feed")))
     writer = events.writeStream.foreachBatch(publish).option("checkpointLocation", f"{root}/_checkpoint")

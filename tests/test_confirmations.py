@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from changeflow.sources.tables import declared_schema
-from changeflow.streaming.confirmations import confirmations, stream_confirmations
+from changeflow.streaming.confirmations import confirmations, reach, stream_confirmations
 
 START = dt.datetime(2024, 3, 1)
 LIMIT = dt.timedelta(hours=5)
@@ -37,6 +37,31 @@ def test_first_image_within_the_limit(spark):
     assert alone.image_seq is None and not alone.final
 
 
+def test_new_events_change_only_recent_answers(spark):
+    # Made-up events of two goods, some without a time or a good; a third comes later, a few of it late or for the second time.
+    rng = random.Random(8)
+    known, new = [], []
+    for i in range(240):
+        later = i >= 160
+        at = None if i % 40 == 7 else hour(rng.randrange(60, 100) if later else rng.randrange(70))
+        made = hour(rng.randrange(40, 100) if later else rng.randrange(70))
+        event = (True, i, rng.choice([1, 2, None]), 5, at, at) if i % 2 else (False, i, rng.choice([1, 2]), 3, at, min(made, at or made))
+        (new if later else known).append(event)
+    new += [e for e in known if e[4] and e[4] >= hour(65)]
+    before, added, every = (spark.createDataFrame(rows, EVENT) for rows in (known, new, known + new))
+    since, *last = reach(added, LIMIT)
+    assert last == [max(e[4] for e in new if e[0] is kind and e[4]) for kind in (True, False)]
+    assert hour(20) < since < hour(66)
+    wanted = sorted(map(str, confirmations(every, LIMIT).collect()))
+    answers = confirmations(before, LIMIT).localCheckpoint()
+    assert sorted(map(str, confirmations(every, LIMIT, answers, since).collect())) == wanted
+    # What is older than that isn't matched again: without any older image the answers stay.
+    late = every.where(f"message or known >= timestamp_ntz '{since}'")
+    assert sorted(map(str, confirmations(late, LIMIT, answers, since).collect())) == wanted
+    assert sorted(map(str, confirmations(late, LIMIT).collect())) != wanted
+    assert reach(added.limit(0), LIMIT) == (dt.datetime.max, None, None)
+
+
 def test_streams_may_run_ahead_and_repeat(spark, scratch):
     # Made-up calls and images of good 7: image 1 knows of call 1 only, image 2 of both.
     def results(stage, *calls):
@@ -63,3 +88,6 @@ def test_streams_may_run_ahead_and_repeat(spark, scratch):
     # Each micro-batch stored its own events only.
     stored = spark.read.parquet(f"{scratch}/state/events").groupBy("batch").count()
     assert sorted(r["count"] for r in stored.collect()) == [3, 4]
+    images(3, (4, 21, 22))
+    again = stream_confirmations(spark, f"{scratch}/results/*", f"{scratch}/images/*", f"{scratch}/state", limit=2 * LIMIT)
+    assert sorted((r["_seq"], r["image_seq"]) for r in again.collect()) == [(1, 1), (2, 2), (4, 4)]
