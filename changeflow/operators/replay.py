@@ -253,8 +253,8 @@ def apply_changes(
     by writing them to a run folder and reading them back) so that the table,
     the results and the versions all start from them instead of each repeating
     the scan, the classification and the key numbering.  With ``stored``, the
-    calls come straight from written files, and only those that got a sequence
-    key are staged; the others are read where they are.
+    calls come straight from written files, and only those that get a sequence
+    key are staged, before and after numbering; the others are read where they are.
 
     ``on_error="quarantine"`` (the default) sets rejected calls aside in the
     results; ``"raise"`` fails at once if any call is rejected, so a caller
@@ -299,6 +299,8 @@ def apply_changes(
     else:
         if last_key is None:
             last_key = target.agg(F.max(F.col(key))).first()[0] or 0
+        if stage is not None and stored:
+            keyless = stage(keyless)  # numbering goes over them several times
         numbered = assign_sequence_keys(
             keyless, KEY, int(last_key), order, max_buckets, bucket=None if chunk is None else F.col(CHUNK)
         )

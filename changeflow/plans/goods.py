@@ -389,6 +389,7 @@ def exchange_replay(
         reject=F.when(F.col("_src") == 1, desk_op3()),
         chunk=F.col("_chunk"),
         stage=stage,
+        stored=True,
     )
 
 

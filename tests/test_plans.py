@@ -3,6 +3,7 @@
 import pytest
 
 from changeflow.plans import docs, goods, reports, stock
+from changeflow.sources.snapshots import staged
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -63,3 +64,18 @@ def test_only_bounded_windows_lack_partitions(spark, data_dir, job):
     for spec in _unpartitioned_windows(plan):
         # The key-numbering prefix sum runs over at most max_buckets range counts.
         assert spec.startswith("_nb"), spec
+
+
+def test_exchange_writes_down_its_calls_once(spark, data_dir, scratch):
+    base, written, stage = f"{data_dir}/sf0.001", [], staged(spark, scratch)
+
+    def counted(df):
+        out = stage(df)
+        written.append(out.count())
+        return out
+
+    goods.exchange_replay(spark, base, stage=counted)
+    log = goods.merged_log(spark, base)
+    keyless = log.where("_op = 0 and id is null").count()
+    # The ordered log, then only the calls that get a key: before and after numbering.
+    assert 0 < keyless < log.count() and written == [log.count(), keyless, keyless]
