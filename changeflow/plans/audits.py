lost_local_edits: scan back through the pieces that the log was already cut into

Symptom: after the replay, its results were counted, sampled, shuffled and written once more, only to cut them in the reverse order.
Evidence: on 260,000 calls the job read 3,337,672 rows and shuffled 50 MB.
Fix: the replay's results keep the number of their piece, and the backward scan takes the pieces in reverse.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1154 -> 1045 s, shuffle 6.57 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 4.81 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5507 -> 4407 s, shuffle 41.56 -> 36.25 GB, spill 0.00 -> 0.00 GB, read 47.10 -> 29.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1225 -> 1118 s, shuffle 6.20 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 4.76 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -52,17 +52,22 @@ def lost_local_edits(spark: SparkSession, base: str, **kw) -> DataFrame:
     """Local edits wiped out by the next image of their good, made before the edit arrived.
 
     The merged log is replayed as in an exchange cycle.  Each good's history is then
-    scanned backwards, so that every edit sees the image that follows it.  What a call
-    writes doesn't matter here, so only the columns that decide its outcome are replayed.
+    scanned backwards, through the pieces that the log was cut into for the replay, so that
+    every edit sees the image that follows it.  What a call writes doesn't matter here, so
+    only the columns that decide its outcome are replayed.
     """
     stage = staged(spark, new_run_dir(spark, "lost_local_edits"))
     image = (F.col("_op") == 3) & F.col("outcome").isin("inserted", "replaced")
     edit = (F.col("_src") == 1) & (F.col("_op") < 3) & F.col("outcome").isin("inserted", "patched", "soft_deleted")
     log = merged_log(spark, base).select("_src", "_seq", "_op", "id", "moddt", "shop_id", "channel", "_ts")
-    done = exchange_replay(spark, base, stage=stage, log=log, **kw).results.where(image | edit)
-    done = done.select(F.col("_out_key").alias("key"), "_src", "_seq", "_op", "_ts", "shop_id", "moddt", "outcome")
+    done = exchange_replay(spark, base, stage=stage, log=log, piece="_piece", **kw).results.where(image | edit)
+    # Calls without a time come first in either direction.
+    turned_piece = -F.col("_piece").cast("long") - F.when(F.col("_ts").isNull(), F.lit(1 << 32)).otherwise(0)
+    done = done.select(
+        F.col("_out_key").alias("key"), "_src", "_seq", "_op", "_ts", "shop_id", "moddt", "outcome", turned_piece.alias("_chunk")
+    )
     back = F.struct((-ntz_micros(F.col("_ts"))).alias("t"), (-F.col("_src")).alias("s"), (-F.col("_seq")).alias("q"))
-    turned = cut_in_order(stage(done.withColumn("_back", back)), ["_back"], stage)
+    turned = stage(done.withColumn("_back", back))
     following = RunningAgg("image", "max", F.when(image, F.struct("_back", "_src", "_seq", "shop_id", "moddt")))
     seen = running_aggregates(turned, ["key"], ["_back"], "_chunk", [following])
     return seen.where(edit & (F.col("image.moddt") < F.col("_ts"))).select(

@@ -373,14 +373,18 @@ def merged_log(spark: SparkSession, base: str, feed: DataFrame | None = None, ch
 
 
 def exchange_replay(
-    spark: SparkSession, base: str, *, stage, last_key=None, log: DataFrame | None = None, target=None, **kw
+    spark: SparkSession, base: str, *, stage, last_key=None, log: DataFrame | None = None, target=None, piece: str | None = None, **kw
 ) -> Replay:
-    """Inbound images and local calls replayed as one log in merged time order, as lazy outputs."""
+    """Inbound images and local calls replayed as one log in merged time order, as lazy outputs.
+
+    The results keep the number of each call's piece of that order in the column ``piece``, if named.
+    """
     t = target if target is not None else table(spark, base, "goods")
     m = log if log is not None else merged_log(spark, base)
+    calls = cut_in_order(m, MERGED_ORDER, stage)
     return apply_changes(
         t,
-        cut_in_order(m, MERGED_ORDER, stage),
+        calls.withColumn(piece, F.col("_chunk")) if piece else calls,
         goods_spec(spark, base),
         _ctx(**kw),
         last_key=last_key,

@@ -2,7 +2,8 @@
 
 import pytest
 
-from changeflow.plans import audits
+from changeflow.operators import ordering
+from changeflow.plans import audits, goods
 from changeflow.sources.tables import declared_schema
 
 
@@ -32,3 +33,17 @@ def test_lost_edits_leave_out_what_calls_write(spark, scratch, monkeypatch):
 def test_prices_leave_out_other_values(spark, scratch, monkeypatch):
     columns = replayed_columns(spark, scratch, monkeypatch, audits.stock_ops_priced, "goods_replay")
     assert columns == {"_seq", "_op", "id", "price", "state", "channel", "arrived"}
+
+
+def test_lost_edits_are_found_across_pieces_cut_once(spark, data_dir, monkeypatch):
+    base, cuts = f"{data_dir}/sf0.001", []
+    whole = sorted(map(str, audits.lost_local_edits(spark, base).collect()))
+
+    def small_pieces(rows, order, stage):
+        cuts.append(order)
+        return ordering.cut_in_order(rows, order, stage, size=300)
+
+    for module in (audits, goods):
+        monkeypatch.setattr(module, "cut_in_order", small_pieces)
+    assert whole and sorted(map(str, audits.lost_local_edits(spark, base).collect())) == whole
+    assert cuts == [goods.MERGED_ORDER]
